@@ -146,7 +146,7 @@ def discover_tests_by_suite(
     The story's URI and the version's URI match ignoring case (white space is kept);
     ``uri`` is the tracker's spelling. Versions come from the current catalogue.
     """
-    members = member_uris(tracker, suite, config)
+    members = member_uris(tracker, suite, config).where(F.col("suite").isNotNull())
     current = (
         current_test_cases(cases, as_of, config.catalog_horizon_days)
         .where(F.col("uuid").isNotNull())

@@ -10,8 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from testpulse.config import ReportParams
-from testpulse.plans import catalog, insights, registry_sync, reports
+from testpulse.plans import catalog, insights, registry_sync, reports, risk
+from testpulse.sources import loaders
 from testpulse.sources.tables import TableSource
+from testpulse.streaming import counts, upsert
+from testpulse.streaming.tables import work_folder
 
 
 def _setup(spark: SparkSession, tables_dir: str) -> tuple[TableSource, ReportParams]:
@@ -305,3 +308,56 @@ def run_data_quality_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def arrival_lag_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     t, _ = _setup(spark, tables_dir)
     return insights.arrival_lag_profile(t.test_runs(), t.probe_results())
+
+
+# ----------------------------------------------------------------- model
+
+
+def unsound_risk_scores_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t, p = _setup(spark, tables_dir)
+    return risk.unsound_risk_scores(t.test_runs(), t.registry(), p.config)
+
+
+# ----------------------------------------------------------------- loading and streaming
+#
+# These jobs write. Their outputs and stream checkpoints go to a new folder under the
+# session's shared ``spark.checkpoint.dir`` for every run; a production deployment calls the
+# underlying functions with its own table and checkpoint paths instead.
+
+
+def load_test_runs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t, _ = _setup(spark, tables_dir)
+    work = work_folder(spark, "load_test_runs")
+    return loaders.load_test_runs(spark, t.path("test_runs"), f"{work}/table", f"{work}/quarantine")
+
+
+def load_probe_results_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t, p = _setup(spark, tables_dir)
+    work = work_folder(spark, "load_probe_results")
+    return loaders.load_probe_results(spark, t.path("probe_results"), f"{work}/table", f"{work}/quarantine", p.config)
+
+
+def streaming_run_pass_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    _, p = _setup(spark, tables_dir)
+    work = work_folder(spark, "streaming_run_pass_counts")
+    return counts.stream_run_pass_counts(
+        spark, tables_dir, f"{work}/table", f"{work}/checkpoint", "test_runs.parquet", config=p.config
+    )
+
+
+def streaming_probe_city_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    _, p = _setup(spark, tables_dir)
+    work = work_folder(spark, "streaming_probe_city_counts")
+    return counts.stream_probe_city_counts(
+        spark, tables_dir, f"{work}/table", f"{work}/checkpoint", "probe_results.parquet", config=p.config
+    )
+
+
+def streaming_failure_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    work = work_folder(spark, "streaming_failure_counts")
+    return counts.stream_failure_counts(spark, tables_dir, f"{work}/table", f"{work}/checkpoint", "failure_report.parquet")
+
+
+def current_cases_upsert_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    work = work_folder(spark, "current_cases_upsert")
+    return upsert.stream_current_cases(spark, tables_dir, f"{work}/table", f"{work}/checkpoint", "test_cases.parquet")
