@@ -103,6 +103,59 @@ def _day_range(first: date, last: date) -> list[date]:
     return [first + timedelta(days=i) for i in range((last - first).days + 1)]
 
 
+def discovered_by_day(
+    tracker: Tracker, cases: DataFrame, suite: str, first: date, last: date, config: Config = DEFAULT_CONFIG
+) -> DataFrame:
+    """Distinct ``(added_on, uuid, uri)``: what discovery finds as of each day of a span.
+
+    One pass over the change log: each version row is repeated for the days of the span
+    whose catalogue horizon contains it (at most the span's length, never more), the newest
+    day per ``(uri, as-of day)`` is a grouped maximum, and the suite's story URIs join on
+    their lower-case form, exactly as in :func:`catalog.discover_tests`.
+    """
+    horizon = config.catalog_horizon_days
+    day = F.col("_case_day")
+    rows = (
+        cases.select(
+            F.col("msg.uri").alias("uri"),
+            F.col("msg.uuid").alias("uuid"),
+            "datestr",
+            catalog.flt.event_day("datestr").alias("_case_day"),
+        )
+        .where(catalog.flt.day_between(first - timedelta(days=horizon - 1), last) & F.col("uri").isNotNull())
+        .distinct()
+    )
+    lo = F.greatest(day, F.lit(first))
+    hi = F.least(F.date_add(day, horizon - 1), F.lit(last))
+    spread = rows.where(lo <= hi).select("uri", "uuid", "datestr", F.explode(F.sequence(lo, hi)).alias("added_on"))
+    newest = spread.groupBy("uri", "added_on").agg(F.max("datestr").alias("datestr"))
+    current = (
+        spread.join(newest, ["uri", "added_on", "datestr"], "inner")
+        .where(F.col("uuid").isNotNull())
+        .select("added_on", "uuid", F.lower("uri").alias("_lower_uri"))
+        .distinct()
+    )
+    members = catalog.member_uris(tracker, suite, config).select("test_uri")
+    return (
+        members.join(current, F.lower("test_uri") == F.col("_lower_uri"), "inner")
+        .select("added_on", "uuid", F.col("test_uri").alias("uri"))
+        .distinct()
+    )
+
+
+def backfill_additions(discovered: DataFrame, known_uris: DataFrame) -> DataFrame:
+    """Rows a daily sync adds over the span: ``(uri, uuid, added_on)``.
+
+    A URI unknown at the start is added on the first day it is discovered, with every
+    version discovered that day; once registered it never receives another version.
+    """
+    new = discovered.join(known_uris.select("uri").distinct(), "uri", "left_anti")
+    first_seen = new.groupBy("uri").agg(F.min("added_on").alias("_first"))
+    return new.join(first_seen, "uri", "inner").where(F.col("added_on") == F.col("_first")).select(
+        "uri", "uuid", "added_on"
+    )
+
+
 def registry_backfill(
     spark: SparkSession,
     tracker: Tracker,
@@ -116,33 +169,48 @@ def registry_backfill(
 ) -> DataFrame:
     """Replay a daily sync from ``first`` to ``last`` and report the day each test was added.
 
-    Each day runs discovery as of that day against the registry as left by the days before
-    it. The rows of a day are first written to ``work_path/added_on=<day>`` and then appended
-    to the registry; a marker file records the finished day. After a stop the replay resumes
-    at the first unfinished day: a day whose rows were written is not recomputed, and the
-    registry append only adds rows it does not hold yet, so nothing is lost or doubled.
-    Returns ``(uri, uuid, added_on)`` for every row added over the span.
+    The result equals running :func:`sync_registry` once per day in order, but every day is
+    computed in one pass. Each day's additions are written as their own partition
+    ``work_path/added/added_on=<day>`` and then appended to the registry stamped with that
+    day; a marker per finished day lets a rerun skip finished days and resume at the first
+    unfinished one. Rows that an interrupted attempt already appended are recognised by
+    their presence in the work table, so a rerun neither loses nor doubles them. Returns
+    ``(uri, uuid, added_on)`` for every row added over the span.
     """
     days = _day_range(first, last)
     store.ensure_registry(spark, registry_path)
     work = work_path.rstrip("/")
+    added_path = f"{work}/added"
     with store.writer_lock(spark, registry_path):
-        for day in days:
-            marker = f"{work}/_done/{day.isoformat()}"
-            if store.path_exists(spark, marker):
-                continue
-            day_path = f"{work}/added_on={day.isoformat()}"
-            if not store.path_exists(spark, f"{day_path}/_SUCCESS"):
-                registry = store.read_registry(spark, registry_path, suite)
-                stamp = datetime(day.year, day.month, day.day)
-                rows = sync_rows(tracker, cases, registry, day, stamp, suite, config)
-                rows.write.mode("overwrite").parquet(day_path)
-            written = spark.read.parquet(day_path)
+        todo = [d for d in days if not store.path_exists(spark, f"{work}/_done/{d.isoformat()}")]
+        if todo:
+            start = todo[0]
             registry = store.read_registry(spark, registry_path, suite)
-            pending = written.join(registry.select("suite", "uri", "uuid"), ["suite", "uri", "uuid"], "left_anti")
+            if store.path_exists(spark, f"{added_path}/_SUCCESS"):
+                earlier_attempt = (
+                    spark.read.parquet(added_path)
+                    .where(F.col("added_on") >= F.lit(start))
+                    .select("uri", "uuid")
+                )
+                registry = registry.join(earlier_attempt, ["uri", "uuid"], "left_anti")
+            discovered = discovered_by_day(tracker, cases, suite, start, last, config)
+            additions = backfill_additions(discovered, registry).withColumn("suite", F.lit(suite))
+            additions = additions.checkpoint(eager=True)
+            (
+                additions.select("suite", "uri", "uuid", "added_on")
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy("added_on")
+                .parquet(added_path)
+            )
+            current = store.read_registry(spark, registry_path, suite).select("suite", "uri", "uuid")
+            pending = additions.join(current, ["suite", "uri", "uuid"], "left_anti").select(
+                "suite", "uri", "uuid", F.col("added_on").cast("timestamp_ntz").alias("last_updated")
+            )
             store.append_registry(pending, registry_path)
-            store.create_marker(spark, marker)
-    added = spark.read.option("basePath", work).parquet(*[f"{work}/added_on={d.isoformat()}" for d in days])
+            for d in todo:
+                store.create_marker(spark, f"{work}/_done/{d.isoformat()}")
+    added = spark.read.parquet(added_path).where(F.col("added_on").between(F.lit(first), F.lit(last)))
     return added.select("uri", "uuid", F.col("added_on").cast("date").alias("added_on"))
 
 
