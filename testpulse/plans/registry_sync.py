@@ -12,6 +12,7 @@ from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from testpulse.config import DEFAULT_CONFIG, Config
 from testpulse.operators.joins import registry_uri_map
@@ -19,6 +20,16 @@ from testpulse.plans import catalog
 from testpulse.sources import registry_store as store
 from testpulse.sources.tables import Tracker
 
+# Work table of a backfill: the rows added on each day, partitioned by that day.
+ADDED = StructType(
+    [
+        StructField("suite", StringType()),
+        StructField("uri", StringType()),
+        StructField("uuid", StringType()),
+        StructField("added_on", DateType()),
+    ]
+)
+
 
 def new_registry_rows(discovered: DataFrame, registry: DataFrame, now: datetime) -> DataFrame:
     """Discovered ``(suite, uuid, uri)`` rows whose URI the suite has not registered."""
@@ -186,9 +197,9 @@ def registry_backfill(
         if todo:
             start = todo[0]
             registry = store.read_registry(spark, registry_path, suite)
-            if store.path_exists(spark, f"{added_path}/_SUCCESS"):
+            if store.path_exists(spark, added_path):
                 earlier_attempt = (
-                    spark.read.parquet(added_path)
+                    spark.read.schema(ADDED).parquet(added_path)
                     .where(F.col("added_on") >= F.lit(start))
                     .select("uri", "uuid")
                 )
@@ -210,7 +221,7 @@ def registry_backfill(
             store.append_registry(pending, registry_path)
             for d in todo:
                 store.create_marker(spark, f"{work}/_done/{d.isoformat()}")
-    added = spark.read.parquet(added_path).where(F.col("added_on").between(F.lit(first), F.lit(last)))
+    added = spark.read.schema(ADDED).parquet(added_path).where(F.col("added_on").between(F.lit(first), F.lit(last)))
     return added.select("uri", "uuid", F.col("added_on").cast("date").alias("added_on"))
 
 
