@@ -59,7 +59,7 @@ def cases_df(spark: SparkSession, rows: list) -> DataFrame:
     return spark.createDataFrame(rows, schemas.TEST_CASES)
 
 
-def pipeline(datestr: str, uuid: str, services: list[str] | None):
+def pipeline_event(datestr: str, uuid: str, services: list[str] | None):
     return (datestr, ((uuid, (services,)),))
 
 

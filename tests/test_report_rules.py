@@ -12,7 +12,7 @@ from tests.builders import (
     case,
     cases_df,
     issue,
-    pipeline,
+    pipeline_event,
     pipelines_df,
     probe,
     probes_df,
@@ -208,12 +208,12 @@ def test_change_scoped_counts_every_combination(spark):
         run("2025-06-21", "u1", pipeline="p5"),
     ]
     pipes = pipelines_df(spark, [
-        pipeline("2025-06-21", "p1", ["svc"]),
-        pipeline("2025-06-21", "p1", ["svc"]),
-        pipeline("2025-06-21", "p2", ["svc", "ci-test-only"]),
-        pipeline("2025-06-21", "p3", ["ci-test-only"]),
-        pipeline("2025-06-21", "p4", []),
-        pipeline("2025-06-21", "p5", None),
+        pipeline_event("2025-06-21", "p1", ["svc"]),
+        pipeline_event("2025-06-21", "p1", ["svc"]),
+        pipeline_event("2025-06-21", "p2", ["svc", "ci-test-only"]),
+        pipeline_event("2025-06-21", "p3", ["ci-test-only"]),
+        pipeline_event("2025-06-21", "p4", []),
+        pipeline_event("2025-06-21", "p5", None),
     ])
     cases = spark.createDataFrame([("u1", "test://s/1"), ("u1", "test://s/1")], "uuid string, uri string")
     out = reports.change_scoped_reliability(runs_df(spark, rows), pipes, cases, date(2025, 6, 20),
