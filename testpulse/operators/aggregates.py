@@ -77,3 +77,22 @@ def top_k(df: DataFrame, partition: list[str], order: list[Column], k: int, name
     """
     w = Window.partitionBy(*partition).orderBy(*order)
     return df.withColumn(name, F.row_number().over(w)).where(F.col(name) <= k)
+
+
+def nest_by_failures(rows: DataFrame, key: str, item_cols: list[str], failed_col: str, name: str) -> DataFrame:
+    """Nest per-``key`` rows into a list, most failures first, then by the items' values.
+
+    Only rows with at least one failure are listed; a key without any gets an empty list.
+    The rows are already aggregated (one per key and item), so a list never holds raw events.
+    """
+    item = F.struct(F.col(failed_col).alias("_failed"), *[F.col(c) for c in item_cols])
+    listed = rows.groupBy(key).agg(F.collect_list(F.when(F.col(failed_col) > 0, item)).alias("_items"))
+    ordered = F.array_sort(
+        "_items",
+        lambda a, b: F.when(a["_failed"] > b["_failed"], -1)
+        .when(a["_failed"] < b["_failed"], 1)
+        .when(a[item_cols[0]] < b[item_cols[0]], -1)
+        .when(a[item_cols[0]] > b[item_cols[0]], 1)
+        .otherwise(0),
+    )
+    return listed.select(key, F.transform(ordered, lambda x: F.struct(*[x[c].alias(c) for c in item_cols])).alias(name))

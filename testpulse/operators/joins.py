@@ -69,6 +69,28 @@ def registry_uri_map(registry: DataFrame, suite: str | None = None) -> DataFrame
     )
 
 
+def attach_uri(report: DataFrame, uri_map: DataFrame, key: str, fallback=None, name: str = "test_uri") -> DataFrame:
+    """Add the registry URI of each row's version; rows without one get ``fallback``.
+
+    ``uri_map`` has ``uuid`` and ``uri`` (one row per uuid, e.g. from
+    :func:`registry_uri_map` for one suite). ``fallback`` is a column or literal, such as the
+    version id itself or ``'unknown'``.
+    """
+    m = uri_map.select(F.col("uuid").alias("_map_uuid"), F.col("uri").alias("_map_uri"))
+    joined = report.join(m, F.col(key) == F.col("_map_uuid"), "left")
+    value = F.col("_map_uri") if fallback is None else F.coalesce(F.col("_map_uri"), fallback)
+    return joined.withColumn(name, value).drop("_map_uuid", "_map_uri")
+
+
+def resolve_uris(members: DataFrame, versions: DataFrame, member_key: str = "test_uri") -> DataFrame:
+    """Match tracker URIs to versions ignoring case; the tracker's spelling is kept.
+
+    ``versions`` has ``uuid`` and ``uri``. Case variants fan out, as an inner join does.
+    """
+    v = versions.select("uuid", F.lower("uri").alias("_lower_uri"))
+    return members.join(v, F.lower(member_key) == F.col("_lower_uri"), "inner").drop("_lower_uri")
+
+
 def unregistered_tests(discovered: DataFrame, registry: DataFrame, keys: list[str]) -> DataFrame:
     """Discovered rows whose key (e.g. ``suite, uri``) is absent from the registry."""
     return discovered.join(registry.select(*keys).distinct(), keys, "left_anti")

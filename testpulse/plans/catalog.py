@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from testpulse.config import DEFAULT_CONFIG, Config
 from testpulse.functions.columns import labels_text
 from testpulse.operators import filters as flt
+from testpulse.operators.joins import resolve_uris
 from testpulse.sources.tables import Tracker
 
 
@@ -150,14 +151,10 @@ def discover_tests_by_suite(
     current = (
         current_test_cases(cases, as_of, config.catalog_horizon_days)
         .where(F.col("uuid").isNotNull())
-        .select("uuid", F.lower("uri").alias("_lower_uri"))
-        .distinct()
-    )
-    return (
-        members.join(current, F.lower("test_uri") == F.col("_lower_uri"), "inner")
-        .select("suite", "uuid", F.col("test_uri").alias("uri"))
+        .select("uuid", "uri")
         .distinct()
     )
+    return resolve_uris(members, current).select("suite", "uuid", F.col("test_uri").alias("uri")).distinct()
 
 
 def discover_tests(

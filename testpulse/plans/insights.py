@@ -367,3 +367,59 @@ def top_error_messages(report: DataFrame, k: int = 5) -> DataFrame:
     )
     ranked = top_k(per, ["suite"], [F.col("occurrences").desc(), F.col("headline").asc()], k)
     return ranked.select("suite", "rank", "headline", "occurrences", "tests")
+
+
+def pipeline_service_blame(
+    runs: DataFrame, pipelines: DataFrame, start: date, end: date, config: Config = DEFAULT_CONFIG
+) -> DataFrame:
+    """Per first changed service of a pipeline: counted runs, failures, pass rate, tests.
+
+    Counted runs in ``[start, end]`` pair with every change event of their pipeline in the same
+    range that names a first service (the excluded test-only service included, so its rate can
+    be compared). Runs are counted per ``(pipeline, version)`` and events per pipeline before
+    the join; the counts multiply, as the pairs would.
+    """
+    per_run = _counted(runs, start, end, config).groupBy(
+        F.col("msg.pipelinerun_uuid").alias("_pipeline"), F.col("msg.testcase_uuid").alias("testcase_uuid")
+    ).agg(count_where(_passed(config)).alias("_passed"), F.count(F.lit(1)).alias("_total"))
+    events = (
+        flt.date_range(pipelines, start, end)
+        .select(
+            F.col("msg.pipelinerun.uuid").alias("_pipeline"),
+            flt.first_service("msg.pipelinerun.changeScope.services").alias("service"),
+        )
+        .where(F.col("service").isNotNull())
+        .groupBy("_pipeline", "service")
+        .agg(F.count(F.lit(1)).alias("_events"))
+    )
+    pairs = per_run.join(events, "_pipeline", "inner")
+    out = pairs.groupBy("service").agg(
+        F.sum(F.col("_total") * F.col("_events")).alias("runs"),
+        F.sum(F.col("_passed") * F.col("_events")).alias("passed"),
+        F.count_distinct("testcase_uuid").alias("tests"),
+    )
+    return out.select(
+        "service", "runs", (F.col("runs") - F.col("passed")).alias("failed"), "passed",
+        C.percent("passed", "runs").alias("pass_rate"), "tests",
+    )
+
+
+def suite_flakiness_trend(
+    runs: DataFrame, registry: DataFrame, start: date, end: date, config: Config = DEFAULT_CONFIG
+) -> DataFrame:
+    """Per registered suite and week: versions with counted runs, how many were flagged unsound.
+
+    Weeks start on Monday of the arrival day. ``unsound_share`` is the rounded percentage of
+    the week's active versions with at least one unsound counted run.
+    """
+    unsound = F.col("msg.test_stability_type") == config.unsound_marker
+    per = _counted(runs, start, end, config).groupBy(
+        F.col("msg.testcase_uuid").alias("testcase_uuid"), C.week_start(C.event_day("datestr")).alias("week_start")
+    ).agg(F.max(unsound.cast("int")).alias("_unsound"))
+    return (
+        per.join(_suite_uuids(registry), "testcase_uuid", "inner")
+        .groupBy("suite", "week_start")
+        .agg(F.count(F.lit(1)).alias("active_tests"), F.sum("_unsound").cast("long").alias("unsound_tests"))
+        .select("suite", "week_start", "active_tests", "unsound_tests",
+                C.percent("unsound_tests", "active_tests").alias("unsound_share"))
+    )

@@ -176,6 +176,11 @@ def all_suites_probe_reliability_job(spark: SparkSession, tables_dir: str) -> Da
     return reports.probe_reliability_by_suite(t.probe_results(), t.registry(), p.start, p.end, None, p.config)
 
 
+def probe_city_failure_lists_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t, p = _setup(spark, tables_dir)
+    return reports.probe_city_failure_lists(t.probe_results(), t.registry(), p.suite, p.start, p.end, p.config)
+
+
 def probe_variant_reliability_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     t, p = _setup(spark, tables_dir)
     active = catalog.active_member_uris(t.tracker(), p.suite, p.config)
@@ -310,6 +315,16 @@ def arrival_lag_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return insights.arrival_lag_profile(t.test_runs(), t.probe_results())
 
 
+def pipeline_service_blame_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t, p = _setup(spark, tables_dir)
+    return insights.pipeline_service_blame(t.test_runs(), t.pipeline_runs(), p.start, p.end, p.config)
+
+
+def suite_flakiness_trend_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t, p = _setup(spark, tables_dir)
+    return insights.suite_flakiness_trend(t.test_runs(), t.registry(), p.history_start, p.history_end, p.config)
+
+
 # ----------------------------------------------------------------- model
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from testpulse.config import DEFAULT_CONFIG, Config
 from testpulse.functions import columns as C
 from testpulse.operators import filters as flt
-from testpulse.operators.aggregates import bucket_summary, count_where, numbered, pick, picked
+from testpulse.operators.aggregates import bucket_summary, count_where, nest_by_failures, numbered, pick, picked
 from testpulse.operators.joins import (
     latest_run_rows,
     registered_uris,
@@ -233,6 +233,26 @@ def probe_city_failures(
     return numbered(out, [F.col("failed_count").desc(), F.col("city").asc()], ["test_uri"], "city_rank")
 
 
+def probe_city_failure_lists(
+    probes: DataFrame, registry: DataFrame, suite: str, start: date, end: date, config: Config = DEFAULT_CONFIG
+) -> DataFrame:
+    """Per registered test URI with probes: its failing cities as one list, most failures first.
+
+    Each element carries ``city, failed_count, total_count, failure_rate``; ties on failures
+    order by city. A test whose probes all passed has an empty list. The list is built from
+    per-city counts, so its length is bounded by the number of cities.
+    """
+    per_city = probe_city_counts(probes, start, end, config)
+    uris = registered_uris(registry, suite).select(F.col("uri").alias("test_uri"))
+    rows = per_city.join(uris, "test_uri", "left_semi").withColumn(
+        "failure_rate", C.percent("failed_count", "total_count")
+    )
+    totals = rows.groupBy("test_uri").agg(F.sum("total_count").alias("total_count"))
+    lists = nest_by_failures(rows, "test_uri", ["city", "failed_count", "total_count", "failure_rate"],
+                             "failed_count", "city_failures")
+    return totals.join(lists, "test_uri", "inner").select("test_uri", "total_count", "city_failures")
+
+
 # --------------------------------------------------------------------------- unsound
 
 

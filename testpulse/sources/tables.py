@@ -52,6 +52,11 @@ class Tracker:
         self.projects = projects
 
 
+def read_tracker(spark: SparkSession, root: str) -> "Tracker":
+    """The issue tracker tables under ``root``: issues, custom fields, links and projects."""
+    return TableSource(spark, root).tracker()
+
+
 class TableSource:
     """All input tables under one root folder."""
 
