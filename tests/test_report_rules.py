@@ -274,3 +274,36 @@ def test_latest_versions_by_update_time_keep_ties_and_skip_null(spark):
     ]
     out = sorted(r.uuid for r in catalog.latest_case_versions(cases_df(spark, rows), date(2025, 6, 30), 600).collect())
     assert out == ["a1", "a2", "a2"]
+
+
+def test_city_failure_list_orders_by_failures_then_city(spark):
+    rows = [
+        probe("2025-06-21", "test://s/one/v1", "false", "Bree"),
+        probe("2025-06-21", "test://s/one/v1", "false", "Avalon"),
+        probe("2025-06-21", "test://s/one/v1", "false", "Bree"),
+        probe("2025-06-21", "test://s/one/v1", "true", "Bree"),
+        probe("2025-06-21", "test://s/one/v1", "false", None),
+        probe("2025-06-21", "test://s/two/v1", "true", "Avalon"),
+    ]
+    registry = reg(spark, ("test://s/one", "u1"), ("test://s/two", "u2"))
+    out = {r.test_uri: r for r in reports.probe_city_failure_lists(
+        probes_df(spark, rows), registry, SUITE, date(2025, 6, 20), date(2025, 6, 30)).collect()}
+    one = [(c.city, c.failed_count, c.total_count, c.failure_rate) for c in out["test://s/one"].city_failures]
+    assert one == [("Bree", 2, 3, 66.67), ("Avalon", 1, 1, 100.0), ("unknown", 1, 1, 100.0)]
+    assert out["test://s/one"].total_count == 5
+    assert out["test://s/two"].city_failures == []
+
+
+def test_attach_uri_falls_back_and_resolve_ignores_case(spark):
+    from pyspark.sql import functions as F
+
+    from testpulse.operators.joins import attach_uri, resolve_uris
+
+    report = spark.createDataFrame([("u1",), ("u9",)], "testcase_uuid string")
+    uri_map = spark.createDataFrame([("u1", "test://s/one")], "uuid string, uri string")
+    got = sorted(tuple(r) for r in attach_uri(report, uri_map, "testcase_uuid", F.col("testcase_uuid")).collect())
+    assert got == [("u1", "test://s/one"), ("u9", "u9")]
+    members = spark.createDataFrame([("TEST://S/One",), ("test://s/none",)], "test_uri string")
+    versions = spark.createDataFrame([("v1", "test://s/one"), ("v2", "test://s/ONE")], "uuid string, uri string")
+    got = sorted(tuple(r) for r in resolve_uris(members, versions).collect())
+    assert got == [("TEST://S/One", "v1"), ("TEST://S/One", "v2")]
