@@ -42,6 +42,8 @@ class Config:
     test_uri_prefix: str = "test"
     # Reliability bucket edges: above the first, from the second, from the third.
     bucket_edges: tuple[float, float, float] = (95.0, 90.0, 80.0)
+    # A suite is an epic named with this prefix; a short name (any case) is an alias of it.
+    suite_prefix: str = "suite-"
     # Base URLs of the analytics page and the probe console.
     analytics_link_base: str = "https://dash.example.test/analytics?testUri="
     probe_link_base: str = "https://probes.example.test/v2/?test="
@@ -50,6 +52,19 @@ class Config:
     def final_statuses(self) -> tuple[str, ...]:
         return (self.passed_status, *self.failed_statuses)
 
+    def resolve_suite(self, name: str) -> str:
+        """The epic name of a suite given by its epic name or by its short alias.
+
+        A name that already starts with the prefix, in any case, is an epic name and stays as
+        it is (``Suite-Ledger`` is its own epic); ``checkout`` or ``Checkout`` becomes
+        ``suite-checkout``. Nothing else is substituted: an unknown suite simply has no tests.
+        """
+        if not name:
+            raise ValueError("a suite name is required")
+        if not self.suite_prefix or name.lower().startswith(self.suite_prefix.lower()):
+            return name
+        return self.suite_prefix + name.lower()
+
 
 DEFAULT_CONFIG = Config()
 

@@ -17,14 +17,20 @@ from testpulse.config import DEFAULT_CONFIG, Config
 from testpulse.functions.columns import event_day, has_excluded_label
 
 
-def check_range(start: date | None, end: date | None) -> None:
+def check_range(start: date | None, end: date | None, max_days: int | None = None) -> None:
+    """Reject a reversed range, and one longer than ``max_days`` days when a cap is given."""
     if start is not None and end is not None and start > end:
         raise ValueError(f"start {start} is later than end {end}")
+    if max_days is not None and start is not None and end is not None and (end - start).days > max_days:
+        raise ValueError(f"range {start}..{end} is longer than {max_days} days")
 
 
-def check_days(days: int) -> None:
+def check_days(days: int, max_days: int | None = None) -> None:
+    """Reject a lookback below one day, and one above ``max_days`` when a cap is given."""
     if days is None or int(days) < 1:
         raise ValueError(f"days must be at least 1, got {days}")
+    if max_days is not None and int(days) > max_days:
+        raise ValueError(f"days {days} is more than the allowed {max_days}")
 
 
 def day_between(start: date | None, end: date | None, datestr: str = "datestr") -> Column:

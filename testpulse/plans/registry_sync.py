@@ -17,6 +17,7 @@ from pyspark.sql.types import DateType, StringType, StructField, StructType
 from testpulse.config import DEFAULT_CONFIG, Config
 from testpulse.operators.joins import registry_uri_map
 from testpulse.plans import catalog
+from testpulse.session import checkpoint_folder
 from testpulse.sources import registry_store as store
 from testpulse.sources.tables import Tracker
 
@@ -69,14 +70,17 @@ def sync_registry(
 ) -> DataFrame:
     """Append newly discovered tests to the registry and return the rows added.
 
-    ``suite`` names one epic; ``None`` syncs every suite epic in one job. The new rows are
-    fixed with a reliable checkpoint before the append, so the returned DataFrame does not
+    ``suite`` names one epic (or its short alias); ``None`` syncs every suite epic in one
+    job. The new rows are fixed with a reliable checkpoint before the append, so the returned DataFrame does not
     change once the registry holds them. The optional JSON export is written before the
     append; a rerun after a failure between the two recomputes the same rows.
     """
+    if suite is not None:
+        suite = config.resolve_suite(suite)
     store.ensure_registry(spark, registry_path)
     with store.writer_lock(spark, registry_path):
         registry = store.read_registry(spark, registry_path, suite)
+        checkpoint_folder(spark)
         rows = sync_rows(tracker, cases, registry, as_of, now, suite, config).checkpoint(eager=True)
         if export_path is not None:
             store.export_new_tests(rows, export_path)
@@ -206,6 +210,7 @@ def registry_backfill(
                 registry = registry.join(earlier_attempt, ["uri", "uuid"], "left_anti")
             discovered = discovered_by_day(tracker, cases, suite, start, last, config)
             additions = backfill_additions(discovered, registry).withColumn("suite", F.lit(suite))
+            checkpoint_folder(spark)
             additions = additions.checkpoint(eager=True)
             (
                 additions.select("suite", "uri", "uuid", "added_on")

@@ -113,16 +113,24 @@ def run_reliability_by_suite(
 
 
 def run_reliability(
-    runs: DataFrame, registry: DataFrame, suite: str, start: date, end: date, config: Config = DEFAULT_CONFIG
+    runs: DataFrame,
+    registry: DataFrame,
+    suite: str,
+    start: date,
+    end: date,
+    config: Config = DEFAULT_CONFIG,
+    max_days: int | None = None,
 ) -> DataFrame:
     """Per registered test version of ``suite``: CI pass counts, rate and bucket, worst first.
 
     Counted runs lie in ``[start, end]``, come from the configured runner and ended in a final
     status. Repeated runs count each time. Attributes come from the earliest counted run;
     ``test_uri`` from the newest registry row of the version. A suite with no registered
-    tests gives an empty, typed result.
+    tests gives an empty, typed result. ``suite`` may be a short alias; ``max_days`` optionally
+    caps the length of the range.
     """
-    return _drop_suite(run_reliability_by_suite(runs, registry, start, end, suite, config))
+    flt.check_range(start, end, max_days)
+    return _drop_suite(run_reliability_by_suite(runs, registry, start, end, config.resolve_suite(suite), config))
 
 
 def run_reliability_buckets(report: DataFrame) -> DataFrame:
@@ -204,14 +212,22 @@ def probe_reliability_by_suite(
 
 
 def probe_reliability(
-    probes: DataFrame, registry: DataFrame, suite: str, start: date, end: date, config: Config = DEFAULT_CONFIG
+    probes: DataFrame,
+    registry: DataFrame,
+    suite: str,
+    start: date,
+    end: date,
+    config: Config = DEFAULT_CONFIG,
+    max_days: int | None = None,
 ) -> DataFrame:
     """Per registered test URI of ``suite``: probe pass counts, rate, bucket, failing cities.
 
     A probe belongs to the test its URI names once the last path segment (the variant) is
     removed; the match with the registry is exact. Only the result text ``true`` passes.
+    ``suite`` may be a short alias; ``max_days`` optionally caps the length of the range.
     """
-    return _drop_suite(probe_reliability_by_suite(probes, registry, start, end, suite, config))
+    flt.check_range(start, end, max_days)
+    return _drop_suite(probe_reliability_by_suite(probes, registry, start, end, config.resolve_suite(suite), config))
 
 
 def probe_city_failures(
@@ -292,10 +308,20 @@ def unsound_tests_by_suite(
 
 
 def unsound_tests(
-    runs: DataFrame, registry: DataFrame, suite: str, days: int, as_of: date, config: Config = DEFAULT_CONFIG
+    runs: DataFrame,
+    registry: DataFrame,
+    suite: str,
+    days: int,
+    as_of: date,
+    config: Config = DEFAULT_CONFIG,
+    max_days: int | None = None,
 ) -> DataFrame:
-    """Registered versions of ``suite`` with unsound runs in the last ``days`` days (inclusive)."""
-    return _drop_suite(unsound_tests_by_suite(runs, registry, days, as_of, suite, config))
+    """Registered versions of ``suite`` with unsound runs in the last ``days`` days (inclusive).
+
+    ``suite`` may be a short alias; ``max_days`` optionally caps the lookback.
+    """
+    flt.check_days(days, max_days)
+    return _drop_suite(unsound_tests_by_suite(runs, registry, days, as_of, config.resolve_suite(suite), config))
 
 
 # --------------------------------------------------------------------------- failing
@@ -368,14 +394,22 @@ def failing_tests_by_suite(
 
 
 def failing_tests(
-    runs: DataFrame, registry: DataFrame, suite: str, days: int, as_of: date, config: Config = DEFAULT_CONFIG
+    runs: DataFrame,
+    registry: DataFrame,
+    suite: str,
+    days: int,
+    as_of: date,
+    config: Config = DEFAULT_CONFIG,
+    max_days: int | None = None,
 ) -> DataFrame:
     """Registered versions of ``suite`` that failed in the last ``days`` days (inclusive).
 
     Carries the newest failure's status, stability, tenancy and log links, and
-    ``failed_actions``: each failed step name with its count, sorted by name.
+    ``failed_actions``: each failed step name with its count, sorted by name. ``suite`` may be
+    a short alias; ``max_days`` optionally caps the lookback.
     """
-    return _drop_suite(failing_tests_by_suite(runs, registry, days, as_of, suite, config))
+    flt.check_days(days, max_days)
+    return _drop_suite(failing_tests_by_suite(runs, registry, days, as_of, config.resolve_suite(suite), config))
 
 
 def failing_test_actions_by_suite(

@@ -35,3 +35,24 @@ def build_session(app_name: str = "testpulse", settings: dict[str, str] | None =
     for key, value in {**CLUSTER_SETTINGS, **(settings or {})}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
+
+
+def checkpoint_folder(spark: SparkSession) -> str:
+    """The folder for reliable checkpoints and job state, made active for ``checkpoint()``.
+
+    It is the session's ``spark.checkpoint.dir`` (a folder the whole cluster shares). A local
+    session without one gets a new temporary folder; on a cluster a missing setting is an error,
+    since a machine-local folder would not survive the loss of that machine.
+    """
+    sc = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if not folder:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+        import tempfile
+
+        folder = tempfile.mkdtemp(prefix="testpulse-checkpoint-")
+        spark.conf.set("spark.checkpoint.dir", folder)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(folder)
+    return folder.rstrip("/")

@@ -307,3 +307,21 @@ def test_attach_uri_falls_back_and_resolve_ignores_case(spark):
     versions = spark.createDataFrame([("v1", "test://s/one"), ("v2", "test://s/ONE")], "uuid string, uri string")
     got = sorted(tuple(r) for r in resolve_uris(members, versions).collect())
     assert got == [("TEST://S/One", "v1"), ("TEST://S/One", "v2")]
+
+
+def test_suite_alias_and_optional_caps(spark):
+    from testpulse.config import Config
+
+    cfg = Config()
+    assert cfg.resolve_suite("Checkout") == "suite-checkout"
+    assert cfg.resolve_suite("suite-Ledger") == "suite-Ledger"
+    assert cfg.resolve_suite("Suite-Ledger") == "Suite-Ledger"
+    runs = runs_df(spark, [run("2025-06-21", "u1")])
+    registry = registry_df(spark, [("suite-checkout", "test://s/one", "u1", T0)])
+    by_alias = reports.run_reliability(runs, registry, "checkout", date(2025, 6, 20), date(2025, 6, 30)).collect()
+    assert [r.testcase_uuid for r in by_alias] == ["u1"]
+    with pytest.raises(ValueError):
+        reports.run_reliability(runs, registry, "checkout", date(2025, 6, 1), date(2025, 6, 30), max_days=10)
+    with pytest.raises(ValueError):
+        reports.failing_tests(runs, registry, "checkout", 15, date(2025, 6, 30), max_days=14)
+    assert reports.failing_tests(runs, registry, "checkout", 14, date(2025, 6, 30), max_days=14).count() == 0
