@@ -71,9 +71,10 @@ def sync_registry(
     """Append newly discovered tests to the registry and return the rows added.
 
     ``suite`` names one epic (or its short alias); ``None`` syncs every suite epic in one
-    job. The new rows are fixed with a reliable checkpoint before the append, so the returned DataFrame does not
-    change once the registry holds them. The optional JSON export is written before the
-    append; a rerun after a failure between the two recomputes the same rows.
+    job. The new rows are fixed with a reliable checkpoint before the append, so the
+    returned DataFrame does not change once the registry holds them. The optional JSON
+    export is written before the append; a rerun after a failure between the two recomputes
+    the same rows.
     """
     if suite is not None:
         suite = config.resolve_suite(suite)
