@@ -7,7 +7,7 @@ the registry join; the registry then maps each version to its suites. Top-k list
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -43,15 +43,38 @@ def suite_scorecard(
     as_of: date,
     config: Config = DEFAULT_CONFIG,
 ) -> DataFrame:
-    """One row per registered suite: CI and probe pass rates, unsound and failing test counts."""
-    suites = registry.select("suite").distinct()
+    """One row per registered suite: CI and probe pass rates, unsound and failing test counts.
+
+    The run log is read once: the gated runs of the rate range and of the trailing window are
+    aggregated per version in one pass (pass counts in the range; whether the version had an
+    unsound counted run, or a failed run, in the window), then mapped to suites.
+    """
+    flt.check_range(start, end)
+    flt.check_days(days)
+    in_range = flt.day_between(start, end)
+    in_window = flt.day_between(as_of - timedelta(days=int(days)), as_of)
+    status = F.col("msg.status")
+    final = status.isin(*config.final_statuses)
+    uuid = F.col("msg.testcase_uuid")
+    per_uuid = (
+        runs.where((in_range | in_window) & (F.col("msg.runner") == config.runner) & uuid.isNotNull())
+        .groupBy(uuid.alias("testcase_uuid"))
+        .agg(
+            count_where(in_range & final & (status == config.passed_status)).alias("_passed"),
+            count_where(in_range & final).alias("_total"),
+            F.max(in_window & final & (F.col("msg.test_stability_type") == config.unsound_marker)).alias("_unsound"),
+            F.max(in_window & status.isin(*config.failed_statuses) & (uuid != "")).alias("_failing"),
+        )
+    )
     ci = (
-        reports.run_reliability_by_suite(runs, registry, start, end, None, config)
+        per_uuid.join(_suite_uuids(registry), "testcase_uuid", "inner")
         .groupBy("suite")
         .agg(
-            F.count(F.lit(1)).alias("ci_tests"),
-            F.sum("passed").alias("ci_passed"),
-            F.sum("total").alias("ci_total"),
+            count_where(F.col("_total") > 0).alias("ci_tests"),
+            F.sum("_passed").alias("ci_passed"),
+            F.sum("_total").alias("ci_total"),
+            count_where(F.col("_unsound")).alias("unsound_tests"),
+            count_where(F.col("_failing")).alias("failing_tests"),
         )
     )
     probe = (
@@ -63,20 +86,8 @@ def suite_scorecard(
             F.sum("total_count").alias("_probe_total"),
         )
     )
-    unsound = (
-        reports.unsound_tests_by_suite(runs, registry, days, as_of, None, config)
-        .groupBy("suite")
-        .agg(F.count(F.lit(1)).alias("unsound_tests"))
-    )
-    failing = (
-        reports.failing_tests_by_suite(runs, registry, days, as_of, None, config)
-        .groupBy("suite")
-        .agg(F.count(F.lit(1)).alias("failing_tests"))
-    )
     zero = F.lit(0).cast("long")
-    out = suites.join(ci, "suite", "left").join(probe, "suite", "left").join(unsound, "suite", "left").join(
-        failing, "suite", "left"
-    )
+    out = registry.select("suite").distinct().join(ci, "suite", "left").join(probe, "suite", "left")
     return out.select(
         "suite",
         F.coalesce("ci_tests", zero).alias("ci_tests"),
