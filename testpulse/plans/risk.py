@@ -24,6 +24,7 @@ from testpulse.config import DEFAULT_CONFIG, Config
 from testpulse.functions import columns as C
 from testpulse.operators.aggregates import count_where
 from testpulse.operators.joins import registered_uuids
+from testpulse.session import checkpoint_folder
 
 FEATURES = [
     "runs",
@@ -121,9 +122,11 @@ def unsound_risk_scores(
     Output per ``(suite, testcase_uuid)``: the scored week, its run count and unsound share,
     ``risk`` (model probability of an unsound run next week), ``flagged`` (risk at or above
     ``threshold``) and ``risk_rank`` within the suite. Versions without runs that week are
-    scored on zero activity.
+    scored on zero activity. The weekly feature table is computed once and kept as a
+    reliable checkpoint, since fitting and scoring both read it.
     """
-    features = weekly_features(runs, config)
+    checkpoint_folder(runs.sparkSession)
+    features = weekly_features(runs, config).checkpoint(eager=True)
     week = newest_week(features)
     model = fit_unsound_model(labelled_weeks(features, week))
     regs = registered_uuids(registry, None).withColumnRenamed("uuid", "testcase_uuid")
