@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from testpulse.config import DEFAULT_CONFIG, Config
-from testpulse.operators.filters import date_range
+from testpulse.operators.filters import date_range, exclude_test_only, first_service
 from testpulse.operators.filters import for_suite as _for_suite
 
 
@@ -104,8 +104,6 @@ def runs_with_pipelines(
     Only events whose first changed service exists and is not ``excluded_service`` pair;
     repeated runs or events multiply, as in an inner join.
     """
-    from testpulse.operators.filters import exclude_test_only, first_service
-
     events = exclude_test_only(date_range(pipelines, start, end), excluded_service).select(
         F.col("datestr").alias("event_datestr"),
         F.col("msg.pipelinerun.uuid").alias("_pipeline_uuid"),

@@ -16,6 +16,8 @@ from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from testpulse.config import DEFAULT_CONFIG, Config
 from testpulse.operators.joins import registry_uri_map
+from testpulse.functions.columns import event_day
+from testpulse.operators import filters as flt
 from testpulse.plans import catalog
 from testpulse.session import checkpoint_folder
 from testpulse.sources import registry_store as store
@@ -136,9 +138,9 @@ def discovered_by_day(
             F.col("msg.uri").alias("uri"),
             F.col("msg.uuid").alias("uuid"),
             "datestr",
-            catalog.flt.event_day("datestr").alias("_case_day"),
+            event_day("datestr").alias("_case_day"),
         )
-        .where(catalog.flt.day_between(first - timedelta(days=horizon - 1), last) & F.col("uri").isNotNull())
+        .where(flt.day_between(first - timedelta(days=horizon - 1), last) & F.col("uri").isNotNull())
         .distinct()
     )
     lo = F.greatest(day, F.lit(first))
@@ -292,7 +294,7 @@ def registry_coverage(
         F.count_if(F.col("_d").isNotNull() & F.col("_r").isNull()).cast("long").alias("missing"),
         F.count_if(F.col("_r").isNotNull() & F.col("_d").isNull()).cast("long").alias("orphaned"),
     )
-    epic_names = catalog.flt.issue_attribute(tracker.fields, config.epic_field, "suite")
+    epic_names = flt.issue_attribute(tracker.fields, config.epic_field, "suite")
     suites = (
         epic_names.where(F.col("suite").isNotNull())
         .select("suite")
