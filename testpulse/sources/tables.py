@@ -1,8 +1,10 @@
 """Readers for the input tables.
 
-Each table lives at ``<root>/<name>.parquet``, a Parquet file or a folder of Parquet files
-(possibly partitioned by ``datestr`` or ``suite``). Every read uses the declared schema, so
-Catalyst prunes nested columns and pushes filters on ``datestr`` into the scan.
+Each table lives at ``<root>/<name>.parquet`` or ``<root>/<name>``: a Parquet file or a folder
+of Parquet files, possibly partitioned by ``datestr`` (logs) or ``suite`` (registry). Every
+read uses the declared schema, so Catalyst prunes nested columns and pushes filters on
+``datestr`` into the scan; on a folder partitioned by ``datestr`` those filters prune whole
+day folders before any file is opened.
 """
 
 from __future__ import annotations
@@ -12,6 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from testpulse.sources import schemas
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
+
+
 def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read one table with its declared schema."""
     return spark.read.schema(schemas.TABLE_SCHEMAS[name]).parquet(path)
@@ -65,7 +73,12 @@ class TableSource:
         self.root = root.rstrip("/")
 
     def path(self, name: str) -> str:
-        return f"{self.root}/{name}.parquet"
+        """``<root>/<name>.parquet`` when it exists, else the folder ``<root>/<name>``."""
+        with_suffix = f"{self.root}/{name}.parquet"
+        if _exists(self.spark, with_suffix):
+            return with_suffix
+        bare = f"{self.root}/{name}"
+        return bare if _exists(self.spark, bare) else with_suffix
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.path(name), name)

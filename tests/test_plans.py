@@ -67,3 +67,20 @@ def test_latest_runs_rejoin_is_on_version_and_time(spark):
     text = plan_text(jobs.latest_runs_job(spark, data_dir("sf0.01")))
     join = [p for p in text.split("\n\n") if "Left keys" in p][0]
     assert "ts" in join and "testcase_uuid" in join
+
+
+def test_day_partitioned_tables_give_the_same_report_and_prune_days(spark, scratch_dir):
+    import os
+
+    from testpulse.sources.tables import TableSource
+    from tests.compare import spark_rows
+
+    flat = TableSource(spark, data_dir("sf0.01"))
+    root = os.path.join(scratch_dir, "tables")
+    flat.test_runs().write.partitionBy("datestr").parquet(os.path.join(root, "test_runs"))
+    flat.registry().write.partitionBy("suite").parquet(os.path.join(root, "registry"))
+    partitioned = jobs.run_reliability_job(spark, root)
+    assert spark_rows(partitioned) == spark_rows(jobs.run_reliability_job(spark, data_dir("sf0.01")))
+    text = plan_text(partitioned)
+    part = [p for p in text.split("\n\n") if "Scan parquet" in p and "test_runs" in p][0]
+    assert "PartitionFilters: [isnotnull(datestr" in part and "2025-06-20" in part
