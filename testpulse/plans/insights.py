@@ -432,3 +432,39 @@ def suite_flakiness_trend(
         .select("suite", "week_start", "active_tests", "unsound_tests",
                 C.percent("unsound_tests", "active_tests").alias("unsound_share"))
     )
+
+
+def team_reliability(
+    runs: DataFrame,
+    registry: DataFrame,
+    tracker,
+    start: date,
+    end: date,
+    team_field: str = "Team",
+    config: Config = DEFAULT_CONFIG,
+) -> DataFrame:
+    """Per registered suite and owning team: tests, CI pass counts and pass rate.
+
+    A registered test belongs to the teams named in the ``team_field`` of the tracker issues
+    whose test URI field equals one of its registered URIs exactly; a version with several
+    owning teams counts once for each, and once per team however many URIs lead there. Runs
+    are counted per version first, then mapped to ``(suite, team)`` pairs.
+    """
+    per_uuid = _counted(runs, start, end, config).groupBy(F.col("msg.testcase_uuid").alias("uuid")).agg(
+        count_where(_passed(config)).alias("passed"), F.count(F.lit(1)).alias("total")
+    )
+    tests = registry.select("suite", "uuid", "uri").distinct()
+    uris = flt.issue_attribute(tracker.fields, config.uri_field, "uri").where(F.col("uri").isNotNull())
+    teams = flt.issue_attribute(tracker.fields, team_field, "team").where(F.col("team").isNotNull())
+    owners = uris.join(teams, "issue_id", "inner").select("uri", "team").distinct()
+    owned = tests.join(owners, "uri", "inner").select("suite", "uuid", "team").distinct()
+    return (
+        per_uuid.join(owned, "uuid", "inner")
+        .groupBy("suite", "team")
+        .agg(
+            F.count_distinct("uuid").alias("tests"),
+            F.sum("passed").alias("passed"),
+            F.sum("total").alias("total"),
+        )
+        .select("suite", "team", "tests", "passed", "total", C.percent("passed", "total").alias("pass_rate"))
+    )

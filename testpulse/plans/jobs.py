@@ -325,6 +325,11 @@ def suite_flakiness_trend_job(spark: SparkSession, tables_dir: str) -> DataFrame
     return insights.suite_flakiness_trend(t.test_runs(), t.registry(), p.history_start, p.history_end, p.config)
 
 
+def team_reliability_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t, p = _setup(spark, tables_dir)
+    return insights.team_reliability(t.test_runs(), t.registry(), t.tracker(), p.start, p.end, config=p.config)
+
+
 # ----------------------------------------------------------------- model
 
 
