@@ -446,6 +446,43 @@ def run_failed_actions(runs: DataFrame) -> DataFrame:
     )
 
 
+def current_failure_streaks(
+    runs: DataFrame, registry: DataFrame, suite: str, days: int, as_of: date, config: Config = DEFAULT_CONFIG
+) -> DataFrame:
+    """Registered versions of ``suite`` still failing: failed runs since their last pass.
+
+    Counted gated runs of the trailing window (inclusive) are ordered by ``(datestr, ts,
+    stdout_uri)``, a NULL log link ranking first. The last passing run of a version is a
+    grouped maximum; the streak is the number of failed runs ordered after it (all failed runs
+    when the window has no pass). ``since`` is the day of the first run of the streak,
+    ``last_pass`` the day of the last pass (NULL if none). No window over a version's runs is
+    needed, so a version with a huge history is never ordered in one task.
+    """
+    suite = config.resolve_suite(suite)
+    window = flt.lookback(runs, days, as_of, inclusive=True)
+    counted = flt.counted_runs(window, config).where(_uuid().isNotNull())
+    key = F.struct(F.col("datestr").alias("d"), F.col("ts").alias("t"), F.coalesce("msg.stdout_uri", F.lit("")).alias("o"))
+    last_pass = (
+        counted.where(_is_passed(config))
+        .groupBy(_uuid().alias("_uuid"))
+        .agg(F.max(key).alias("_last_pass"))
+    )
+    failed = counted.where(~_is_passed(config)).select(_uuid().alias("_uuid"), key.alias("_key"))
+    after = failed.join(last_pass, "_uuid", "left").where(
+        F.col("_last_pass").isNull() | (F.col("_key") > F.col("_last_pass"))
+    )
+    streaks = after.groupBy(F.col("_uuid").alias("testcase_uuid")).agg(
+        F.count(F.lit(1)).alias("streak"),
+        F.min("_key.d").alias("since"),
+        F.max(F.col("_last_pass.d")).alias("last_pass"),
+    )
+    uri_map = registry_uri_map(registry, suite).select(F.col("uuid").alias("testcase_uuid"), "uri")
+    out = streaks.join(uri_map, "testcase_uuid", "inner").select(
+        "testcase_uuid", "uri", "streak", "since", "last_pass"
+    )
+    return numbered(out, [F.col("streak").desc(), F.col("testcase_uuid").asc()])
+
+
 # --------------------------------------------------------------------------- catalogue-scoped reports
 
 

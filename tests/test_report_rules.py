@@ -325,3 +325,22 @@ def test_suite_alias_and_optional_caps(spark):
     with pytest.raises(ValueError):
         reports.failing_tests(runs, registry, "checkout", 15, date(2025, 6, 30), max_days=14)
     assert reports.failing_tests(runs, registry, "checkout", 14, date(2025, 6, 30), max_days=14).count() == 0
+
+
+def test_current_failure_streaks(spark):
+    rows = [
+        run("2025-06-24", "u1", status="soft_fail", ts=datetime(2025, 6, 24, 1)),
+        run("2025-06-25", "u1", status="passed", ts=datetime(2025, 6, 25, 1)),
+        run("2025-06-26", "u1", status="soft_fail", ts=datetime(2025, 6, 26, 1)),
+        run("2025-06-27", "u1", status="execution_failed", ts=datetime(2025, 6, 27, 1)),
+        run("2025-06-27", "u1", status="skipped", ts=datetime(2025, 6, 27, 2)),
+        run("2025-06-24", "u2", status="soft_fail"),
+        run("2025-06-24", "u2", status="soft_fail"),
+        run("2025-06-25", "u3", status="soft_fail", ts=datetime(2025, 6, 25, 1)),
+        run("2025-06-26", "u3", status="passed", ts=datetime(2025, 6, 26, 1)),
+        run("2025-06-26", "u4", status="soft_fail"),
+    ]
+    registry = reg(spark, ("test://s/1", "u1"), ("test://s/2", "u2"), ("test://s/3", "u3"))
+    out = [(r.testcase_uuid, r.streak, r.since, r.last_pass, r.position) for r in reports.current_failure_streaks(
+        runs_df(spark, rows), registry, SUITE, 7, date(2025, 6, 30)).collect()]
+    assert sorted(out) == [("u1", 2, "2025-06-26", "2025-06-25", 1), ("u2", 2, "2025-06-24", None, 2)]
