@@ -7,6 +7,8 @@ Tables are read with their declared schemas from ``<tables_dir>/<name>.parquet``
 
 from __future__ import annotations
 
+import dataclasses
+
 from pyspark.sql import DataFrame, SparkSession
 
 from testpulse.config import ReportParams
@@ -18,7 +20,9 @@ from testpulse.streaming.tables import work_folder
 
 
 def _setup(spark: SparkSession, tables_dir: str) -> tuple[TableSource, ReportParams]:
-    return TableSource(spark, tables_dir), ReportParams.from_spark_conf(spark)
+    params = ReportParams.from_spark_conf(spark)
+    params = dataclasses.replace(params, suite=params.config.resolve_suite(params.suite))
+    return TableSource(spark, tables_dir), params
 
 
 # ----------------------------------------------------------------- catalogue
