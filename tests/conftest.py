@@ -24,9 +24,16 @@ TABLES = [
 
 
 def data_dir(scale: str) -> str:
-    """Folder of one scale of the test tables, under ``TEST_DATA_DIR``."""
+    """Folder of one set of test tables under ``TEST_DATA_DIR`` (``sf0.01``, ``odd``, ...).
+
+    The set of odd tables (nulls, repeated rows and keys) is optional; tests that need it are
+    skipped, with the reason shown, when it is not there.
+    """
     root = os.environ["TEST_DATA_DIR"]
-    return os.path.join(root, scale)
+    folder = os.path.join(root, scale)
+    if scale == "odd" and not os.path.isdir(folder):
+        pytest.skip(f"no odd tables under {root}")
+    return folder
 
 
 @pytest.fixture(scope="session")
