@@ -472,3 +472,79 @@ def team_reliability(
         )
         .select("suite", "team", "tests", "passed", "total", C.percent("passed", "total").alias("pass_rate"))
     )
+
+
+def unsound_step_hotspots(
+    runs: DataFrame, registry: DataFrame, days: int, as_of: date, k: int = 10, config: Config = DEFAULT_CONFIG
+) -> DataFrame:
+    """Per registered suite, the ``k`` failed steps most often seen in runs flagged unsound.
+
+    Over the failed gated runs of the trailing window (inclusive), each failed step counts its
+    failures and those in runs whose stability type is the unsound marker; a step failing
+    mostly in unsound runs is flaky rather than broken. ``tests`` counts the versions with the
+    step failing in an unsound run. Steps are counted per version first.
+    """
+    failing = reports.failing_run_rows(runs, days, as_of, config)
+    unsound = F.coalesce(F.col("msg.test_stability_type") == config.unsound_marker, F.lit(False))
+    per = (
+        failing.select(
+            F.col("msg.testcase_uuid").alias("testcase_uuid"),
+            unsound.alias("_unsound"),
+            F.explode(C.failed_actions("msg.test_scopes")).alias("action"),
+        )
+        .groupBy("testcase_uuid", "action")
+        .agg(F.count(F.lit(1)).alias("_failures"), count_where(F.col("_unsound")).alias("_unsound_failures"))
+    )
+    by_suite = (
+        per.join(_suite_uuids(registry), "testcase_uuid", "inner")
+        .groupBy("suite", "action")
+        .agg(
+            F.sum("_failures").alias("failures"),
+            F.sum("_unsound_failures").alias("unsound_failures"),
+            count_where(F.col("_unsound_failures") > 0).alias("tests"),
+        )
+        .where(F.col("unsound_failures") > 0)
+        .withColumn("unsound_share", C.percent("unsound_failures", "failures"))
+    )
+    order = [F.col("unsound_failures").desc(), F.col("failures").desc(), F.col("action").asc()]
+    return top_k(by_suite, ["suite"], order, k).select(
+        "suite", "rank", "action", "unsound_failures", "failures", "unsound_share", "tests"
+    )
+
+
+def probe_city_regressions(
+    probes: DataFrame,
+    registry: DataFrame,
+    start: date,
+    end: date,
+    min_rise: float = 10.0,
+    config: Config = DEFAULT_CONFIG,
+) -> DataFrame:
+    """Per registered suite and city: weeks whose probe failure rate rose by ``min_rise``
+    points or more over the week before.
+
+    Weeks start on Monday of the arrival day. Probes are counted per (parent URI, city, week)
+    before the registry join; consecutive weeks pair by an equi-join on the week shifted by
+    seven days, so no week is compared with more than its predecessor.
+    """
+    flt.check_range(start, end)
+    rows = reports.probe_rows(flt.date_range(probes, start, end), config)
+    per = rows.groupBy("test_uri", F.col("city_key").alias("city"), C.week_start(C.event_day("datestr")).alias("week_start")).agg(
+        F.count(F.lit(1)).alias("_total"), count_where(~F.col("passed")).alias("_failed")
+    )
+    uris = registered_uris(registry, None).withColumnRenamed("uri", "test_uri")
+    weekly = (
+        per.join(uris, "test_uri", "inner")
+        .groupBy("suite", "city", "week_start")
+        .agg(F.sum("_total").alias("probes"), F.sum("_failed").alias("failures"))
+        .withColumn("failure_rate", C.percent("failures", "probes"))
+    )
+    prev = weekly.select(
+        "suite", "city", F.date_add("week_start", 7).alias("week_start"), F.col("failure_rate").alias("prev_failure_rate")
+    )
+    return (
+        weekly.join(prev, ["suite", "city", "week_start"], "inner")
+        .withColumn("rise", C.round2(F.col("failure_rate") - F.col("prev_failure_rate")))
+        .where(F.col("rise") >= min_rise)
+        .select("suite", "city", "week_start", "probes", "failures", "prev_failure_rate", "failure_rate", "rise")
+    )

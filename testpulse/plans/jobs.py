@@ -339,6 +339,17 @@ def team_reliability_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return insights.team_reliability(t.test_runs(), t.registry(), t.tracker(), p.start, p.end, config=p.config)
 
 
+def unsound_step_hotspots_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t, p = _setup(spark, tables_dir)
+    return insights.unsound_step_hotspots(t.test_runs(), t.registry(), p.days, p.as_of, 10, p.config)
+
+
+def probe_city_regressions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t, p = _setup(spark, tables_dir)
+    return insights.probe_city_regressions(t.probe_results(), t.registry(), p.history_start, p.history_end,
+                                           config=p.config)
+
+
 # ----------------------------------------------------------------- model
 
 
