@@ -126,6 +126,11 @@ def current_failure_streaks_job(spark: SparkSession, tables_dir: str) -> DataFra
     return reports.current_failure_streaks(t.test_runs(), t.registry(), p.suite, p.days, p.as_of, p.config)
 
 
+def longest_failure_streaks_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t, p = _setup(spark, tables_dir)
+    return reports.longest_failure_streaks(t.test_runs(), t.registry(), p.suite, p.days, p.as_of, p.config)
+
+
 def run_failed_actions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     t, _ = _setup(spark, tables_dir)
     return reports.run_failed_actions(t.test_runs())

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from testpulse.config import DEFAULT_CONFIG, Config
 from testpulse.functions import columns as C
 from testpulse.operators import filters as flt
+from testpulse.operators import streaks
 from testpulse.operators.aggregates import bucket_summary, count_where, nest_by_failures, numbered, pick, picked
 from testpulse.operators.joins import (
     latest_run_rows,
@@ -486,6 +487,46 @@ def current_failure_streaks(
     return numbered(out, [F.col("streak").desc(), F.col("testcase_uuid").asc()])
 
 
+def longest_failure_streaks(
+    runs: DataFrame, registry: DataFrame, suite: str, days: int, as_of: date, config: Config = DEFAULT_CONFIG
+) -> DataFrame:
+    """Per registered version of ``suite``: longest and current runs of consecutive failures.
+
+    Counted gated runs of the trailing window (inclusive), ordered by ``(datestr, ts,
+    stdout_uri, status)`` with a NULL log link first. ``longest_streak`` is the longest run of
+    consecutive failed runs, ``current_streak`` the failed runs after the last pass, ``runs``
+    all counted runs. Versions with at least one failure are listed, longest streak first.
+    Summaries are built per second, hour and day before the whole history is combined, so no
+    task orders more than one of those pieces.
+    """
+    suite = config.resolve_suite(suite)
+    window = flt.lookback(runs, days, as_of, inclusive=True)
+    counted = flt.counted_runs(window, config).where(_uuid().isNotNull())
+    events = counted.select(
+        _uuid().alias("testcase_uuid"),
+        "datestr",
+        F.date_trunc("hour", "ts").alias("_hour"),
+        F.date_trunc("second", "ts").alias("_second"),
+        "ts",
+        F.coalesce("msg.stdout_uri", F.lit("")).alias("_log"),
+        F.col("msg.status").alias("_status"),
+        *streaks.event_summary(~_is_passed(config)),
+    )
+    seconds = streaks.combine(events, ["testcase_uuid", "datestr", "_hour", "_second"], ["ts", "_log", "_status"])
+    hours = streaks.combine(seconds, ["testcase_uuid", "datestr", "_hour"], ["_second"])
+    day_summaries = streaks.combine(hours, ["testcase_uuid", "datestr"], ["_hour"])
+    history = streaks.combine(day_summaries, ["testcase_uuid"], ["datestr"]).where(F.col("best") > 0)
+    uri_map = registry_uri_map(registry, suite).select(F.col("uuid").alias("testcase_uuid"), "uri")
+    out = history.join(uri_map, "testcase_uuid", "inner").select(
+        "testcase_uuid",
+        "uri",
+        F.col("n").alias("runs"),
+        F.col("best").alias("longest_streak"),
+        F.col("suffix").alias("current_streak"),
+    )
+    return numbered(out, [F.col("longest_streak").desc(), F.col("testcase_uuid").asc()])
+
+
 # --------------------------------------------------------------------------- catalogue-scoped reports
 
 

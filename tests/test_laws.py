@@ -92,3 +92,12 @@ def test_second_sync_adds_nothing_on_real_tables(spark, scratch_dir):
     summary = registry_sync.sync_summary(t.tracker(), t.test_cases(), t.registry(), SUITE, AS_OF).collect()[0]
     assert first == summary.added
     assert registry_sync.sync_registry(spark, *params, date(2025, 7, 2), SUITE).count() == 0
+
+
+def test_current_streaks_agree_between_streak_reports(spark):
+    for scale in ("sf0.01", "odd"):
+        folder = data_dir(scale)
+        longest = jobs.longest_failure_streaks_job(spark, folder).where(F.col("current_streak") > 0).select(
+            "testcase_uuid", F.col("current_streak").alias("streak"))
+        current = jobs.current_failure_streaks_job(spark, folder).select("testcase_uuid", "streak")
+        assert spark_rows(longest) == spark_rows(current)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import pytest
 
@@ -344,3 +344,44 @@ def test_current_failure_streaks(spark):
     out = [(r.testcase_uuid, r.streak, r.since, r.last_pass, r.position) for r in reports.current_failure_streaks(
         runs_df(spark, rows), registry, SUITE, 7, date(2025, 6, 30)).collect()]
     assert sorted(out) == [("u1", 2, "2025-06-26", "2025-06-25", 1), ("u2", 2, "2025-06-24", None, 2)]
+
+
+def test_streak_summaries_combine_like_a_plain_scan(spark):
+    """Random pass/fail sequences split into random segments give the same summary."""
+    import random
+
+    from pyspark.sql import functions as F
+
+    from testpulse.operators import streaks
+
+    rng = random.Random(3)
+    rows, want = [], {}
+    for key in range(40):
+        seq = [rng.random() < 0.6 for _ in range(rng.randint(1, 30))]
+        for i, fail in enumerate(seq):
+            rows.append((key, i // 7, i % 7, i, fail))
+        best = cur = 0
+        for fail in seq:
+            cur = cur + 1 if fail else 0
+            best = max(best, cur)
+        lead = next((i for i, f in enumerate(seq) if not f), len(seq))
+        trail = next((i for i, f in enumerate(reversed(seq)) if not f), len(seq))
+        want[key] = (len(seq), all(seq), lead, trail, best)
+    df = spark.createDataFrame(rows, "k int, seg int, pos int, i int, fail boolean")
+    events = df.select("k", "seg", "pos", *streaks.event_summary(F.col("fail")))
+    segs = streaks.combine(events, ["k", "seg"], ["pos"])
+    whole = streaks.combine(segs, ["k"], ["seg"])
+    got = {r.k: (r.n, r.all_fail, r.prefix, r.suffix, r.best) for r in whole.collect()}
+    assert got == want
+
+
+def test_longest_failure_streaks(spark):
+    base = datetime(2025, 6, 25, 10, 0, 0)
+    statuses = ["soft_fail", "soft_fail", "passed", "soft_fail", "soft_fail", "soft_fail", "passed", "soft_fail"]
+    rows = [run("2025-06-25", "u1", status=s, ts=base + timedelta(minutes=37 * i)) for i, s in enumerate(statuses)]
+    rows += [run("2025-06-26", "u2", status="passed"), run("2025-06-27", "u3", status="soft_fail"),
+             run("2025-06-27", "u3", status="soft_fail")]
+    registry = reg(spark, ("test://s/1", "u1"), ("test://s/2", "u2"), ("test://s/3", "u3"))
+    out = sorted((r.testcase_uuid, r.runs, r.longest_streak, r.current_streak) for r in
+                 reports.longest_failure_streaks(runs_df(spark, rows), registry, SUITE, 7, date(2025, 6, 30)).collect())
+    assert out == [("u1", 8, 3, 1), ("u3", 2, 2, 2)]
