@@ -274,12 +274,23 @@ def approx_distinct_failing_tests(runs: DataFrame, rsd: float = 0.01, config: Co
     )
 
 
-def run_data_quality(runs: DataFrame, registry: DataFrame, config: Config = DEFAULT_CONFIG) -> DataFrame:
+def run_data_quality(
+    runs: DataFrame,
+    registry: DataFrame,
+    config: Config = DEFAULT_CONFIG,
+    start: date | None = None,
+    end: date | None = None,
+) -> DataFrame:
     """Per arrival day: rows, repeated rows, missing ids, non-final statuses, unregistered and late rows.
 
     Identical rows are folded first (NULLs equal), then counted per day and version with
-    their multiplicity, so the registry join sees one row per day and version.
+    their multiplicity, so the registry join sees one row per day and version. Counting
+    repeats exactly means grouping on whole rows, the widest shuffle of the library; a daily
+    job passes ``start`` and ``end`` to profile only the days that arrived, which prunes the
+    scan to those days. Without them every day is profiled.
     """
+    if start is not None or end is not None:
+        runs = runs.where(flt.day_between(start, end))
     folded = runs.groupBy("datestr", "ts", "msg").agg(F.count(F.lit(1)).alias("n"))
     uuid = F.col("msg.testcase_uuid")
     status = F.col("msg.status")

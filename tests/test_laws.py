@@ -101,3 +101,16 @@ def test_current_streaks_agree_between_streak_reports(spark):
             "testcase_uuid", F.col("current_streak").alias("streak"))
         current = jobs.current_failure_streaks_job(spark, folder).select("testcase_uuid", "streak")
         assert spark_rows(longest) == spark_rows(current)
+
+
+def test_data_quality_day_bounds_select_days(spark):
+    from datetime import date as d
+
+    from testpulse.plans import insights
+
+    t = TableSource(spark, data_dir("sf0.01"))
+    whole = {r.datestr: tuple(r) for r in insights.run_data_quality(t.test_runs(), t.registry()).collect()}
+    some = {r.datestr: tuple(r) for r in insights.run_data_quality(
+        t.test_runs(), t.registry(), start=d(2025, 6, 1), end=d(2025, 6, 3)).collect()}
+    assert set(some) == {"2025-06-01", "2025-06-02", "2025-06-03"}
+    assert all(some[k] == whole[k] for k in some)
