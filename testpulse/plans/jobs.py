@@ -406,3 +406,29 @@ def streaming_failure_counts_job(spark: SparkSession, tables_dir: str) -> DataFr
 def current_cases_upsert_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = work_folder(spark, "current_cases_upsert")
     return upsert.stream_current_cases(spark, tables_dir, f"{work}/table", f"{work}/checkpoint", "test_cases.parquet")
+
+
+# ----------------------------------------------------------------- entry points with summaries
+
+
+def run_reliability_with_summary(
+    spark: SparkSession, tables_dir: str, suite: str, start, end, max_days: int | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The CI reliability report of ``suite`` over ``[start, end]`` and its bucket summary.
+
+    Reads the run log and the registry with their declared schemas; rejects a reversed (or,
+    with ``max_days``, too long) range; a suite without registered tests gives an empty
+    report and four zero buckets.
+    """
+    t = TableSource(spark, tables_dir)
+    report = reports.run_reliability(t.test_runs(), t.registry(), suite, start, end, max_days=max_days)
+    return report, reports.run_reliability_buckets(report)
+
+
+def probe_reliability_with_summary(
+    spark: SparkSession, tables_dir: str, suite: str, start, end, max_days: int | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The probe reliability report of ``suite`` over ``[start, end]`` and its bucket summary."""
+    t = TableSource(spark, tables_dir)
+    report = reports.probe_reliability(t.probe_results(), t.registry(), suite, start, end, max_days=max_days)
+    return report, reports.run_reliability_buckets(report)

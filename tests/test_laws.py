@@ -114,3 +114,14 @@ def test_data_quality_day_bounds_select_days(spark):
         t.test_runs(), t.registry(), start=d(2025, 6, 1), end=d(2025, 6, 3)).collect()}
     assert set(some) == {"2025-06-01", "2025-06-02", "2025-06-03"}
     assert all(some[k] == whole[k] for k in some)
+
+
+def test_entry_points_deliver_report_and_summary(spark):
+    import pytest
+
+    report, buckets = jobs.run_reliability_with_summary(spark, data_dir("sf0.01"), "checkout", START, END)
+    assert sum(r["count"] for r in buckets.collect()) == report.count() > 0
+    report, buckets = jobs.probe_reliability_with_summary(spark, data_dir("sf0.01"), "nosuch", START, END)
+    assert report.count() == 0 and [r["count"] for r in buckets.collect()] == [0, 0, 0, 0]
+    with pytest.raises(ValueError):
+        jobs.run_reliability_with_summary(spark, data_dir("sf0.01"), SUITE, END, START)
