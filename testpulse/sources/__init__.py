@@ -1,0 +1 @@
+"""Table schemas, readers, the registry store and the day loaders."""
