@@ -113,15 +113,18 @@ def runs_with_pipelines(
     return r.join(events, F.col("msg.pipelinerun_uuid") == F.col("_pipeline_uuid"), "inner").drop("_pipeline_uuid")
 
 
-def latest_run_rows(runs: DataFrame, floor: date, config: Config = DEFAULT_CONFIG) -> DataFrame:
+def latest_run_rows(
+    runs: DataFrame, floor: date, config: Config = DEFAULT_CONFIG, until: date | None = None
+) -> DataFrame:
     """Every run row (any runner, any day) at the time of its version's newest gated run.
 
     The newest time per version is taken over the counted runner's runs on or after
-    ``floor``. The rejoin is on ``(uuid, ts)`` rather than on the uuid alone, so a version
-    that owns a large share of the log spreads over many join partitions instead of one.
+    ``floor`` (and on or before ``until`` when given, to replay a past day). The rejoin is on
+    ``(uuid, ts)`` rather than on the uuid alone, so a version that owns a large share of the
+    log spreads over many join partitions instead of one.
     """
     newest = (
-        date_range(runs, floor, None)
+        date_range(runs, floor, until)
         .where((F.col("msg.runner") == config.runner) & F.col("msg.testcase_uuid").isNotNull())
         .groupBy(F.col("msg.testcase_uuid").alias("_uuid"))
         .agg(F.max("ts").alias("_ts"))
