@@ -2,8 +2,10 @@
 
 Adaptive execution is what keeps the plans right at any size: it coalesces small shuffle
 partitions, splits skewed join partitions and turns a join into a broadcast only after
-measuring the smaller side. The shuffle partition count is an upper bound for it to coalesce
-from; file splits of 256 MB keep scan tasks few but within executor memory.
+measuring the smaller side. The shuffle partition count is the upper bound it coalesces
+from, so it is sized for the widest shuffle (whole-row grouping of a large run log: tens of
+terabytes at 256 MB per partition); the usual shuffles of partial aggregates coalesce to a
+handful of partitions. File splits of 256 MB keep scan tasks few but within executor memory.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ CLUSTER_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
-    "spark.sql.shuffle.partitions": "4000",
+    "spark.sql.shuffle.partitions": "20000",
     "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.parquet.filterPushdown": "true",
     "spark.sql.optimizer.nestedSchemaPruning.enabled": "true",
