@@ -20,7 +20,8 @@ def available_reports() -> list[str]:
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="testpulse", description=__doc__.splitlines()[0])
-    parser.add_argument("report", choices=available_reports())
+    parser.add_argument("report", choices=available_reports(), metavar="REPORT",
+                        help="the report to run, e.g. run_reliability (a wrong name lists them all)")
     parser.add_argument("tables_dir", help="folder holding <table>.parquet for every input table")
     parser.add_argument("output", help="where to write the report as Parquet")
     parser.add_argument("--set", action="append", default=[], metavar="NAME=VALUE",
