@@ -16,7 +16,7 @@ from testpulse.config import DEFAULT_CONFIG, Config
 from testpulse.functions import columns as C
 from testpulse.operators import filters as flt
 from testpulse.operators.aggregates import count_where, top_k
-from testpulse.operators.joins import registered_uris, registered_uuids
+from testpulse.operators.joins import registered_uris, registered_uuids, registry_uri_map
 from testpulse.plans import reports
 
 
@@ -154,15 +154,40 @@ def ci_vs_probe_gap(
 def flaky_and_failing(
     runs: DataFrame, registry: DataFrame, suite: str, days: int, as_of: date, config: Config = DEFAULT_CONFIG
 ) -> DataFrame:
-    """Registered versions both flagged unsound and failing in the same trailing window."""
+    """Registered versions both flagged unsound and failing in the same trailing window.
+
+    The rules are those of the unsound-tests and failing-tests reports (mean reliability of
+    the unsound counted runs and its bucket; number of failed runs and the newest failure's
+    status), computed in one pass over the window's gated runs instead of two.
+    """
     suite = config.resolve_suite(suite)
-    unsound = reports.unsound_tests(runs, registry, suite, days, as_of, config).select(
-        "testcase_uuid", "test_uri", "avg_reliability", "reliability_bucket"
+    window = flt.lookback(runs, days, as_of, inclusive=True).where(F.col("msg.runner") == config.runner)
+    status, uuid = F.col("msg.status"), F.col("msg.testcase_uuid")
+    unsound = status.isin(*config.final_statuses) & (F.col("msg.test_stability_type") == config.unsound_marker)
+    failed = status.isin(*config.failed_statuses) & uuid.isNotNull() & (uuid != "")
+    newest = F.struct(F.col("datestr"), F.col("ts"), F.col("msg.stdout_uri"), status.alias("status"))
+    per = (
+        window.where(unsound | failed)
+        .groupBy(uuid.alias("testcase_uuid"))
+        .agg(
+            F.max(unsound).alias("_unsound"),
+            F.avg(F.when(unsound, F.col("msg.reliability_pct").cast("decimal(30,12)"))).alias("_mean"),
+            count_where(failed).alias("failed_count"),
+            F.max(F.when(failed, newest)).alias("_newest"),
+        )
+        .where(F.col("_unsound") & (F.col("failed_count") > 0))
+    )
+    names = registry_uri_map(registry, suite).select(F.col("uuid").alias("testcase_uuid"), F.col("uri"))
+    out = per.join(names, "testcase_uuid", "inner").select(
+        "testcase_uuid",
+        F.col("uri").alias("test_uri"),
+        F.coalesce(C.round2(F.col("_mean").cast("double")), F.lit(0.0)).alias("avg_reliability"),
+        "failed_count",
+        F.col("_newest.status").alias("status"),
     )
-    failing = reports.failing_tests(runs, registry, suite, days, as_of, config).select(
-        "testcase_uuid", "failed_count", "status"
+    return out.withColumn("reliability_bucket", C.reliability_bucket("avg_reliability", config)).select(
+        "testcase_uuid", "test_uri", "avg_reliability", "reliability_bucket", "failed_count", "status"
     )
-    return unsound.join(failing, "testcase_uuid", "inner")
 
 
 def tenancy_failure_breakdown(
