@@ -50,7 +50,8 @@ def find_licenses(docs: DataFrame, templates: DataFrame, words: int = 5, contain
     At least ``containment`` of the notice's shingles must lie within one window. A window as long as
     the notice and within half its length of it has a Jaccard similarity of 0.4 or more, so six bands
     miss at most one in twenty, and the copy's other windows are tried as well. Notices shorter than
-    ``words`` words, null and empty texts match nothing. Repeated rows give one result.
+    ``words`` words, null and empty texts match nothing. Repeated rows give one result. Notices that differ in one word,
+    such as a version, can both match; the greater ``containment`` tells which one is there.
     """
     listed = stored(templates.select("license", _shingles(F.col("notice"), words).alias("notice")).where("size(notice) > 0").withColumn(
         "width", F.size("notice")), "notices")

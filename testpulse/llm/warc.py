@@ -5,7 +5,7 @@ and ``spark.read.format("warc").load(folder)``. A folder's archives are those th
 lists name; a list is written when a job commits, so files of failed attempts are never read. Each
 archive is one partition. Filters on header fields (record type, id, URI, digest) are answered from
 headers alone: payloads of other records are skipped, never read or decompressed, and so are all of
-them with the option ``payload=false``. Folders can be paths or URIs of any store that Arrow knows.
+them with the option ``payload=false``. Reading needs ``spark.sql.python.filterPushdown.enabled``. Folders can be paths or URIs of any store that Arrow knows.
 """
 
 from __future__ import annotations
