@@ -40,8 +40,9 @@ def _shingles(text: Column, words: int) -> Column:
 
 
 def _bands(window: Column, bands: int) -> Column:
-    return F.array(*[F.struct(F.lit(b).alias("band"), F.array_min(F.transform(window, lambda x: F.xxhash64(x, F.lit(b)))).alias("low"))
-                     for b in range(bands)])
+    """Per band, the shingle with the smallest hash; each band hashes in its own way."""
+    return F.array(*[F.struct(F.lit(b).alias("band"), F.array_min(F.transform(
+        window, lambda x: F.struct(F.xxhash64(x, F.lit(b)).alias("hash"), x.alias("low"))))["low"].alias("low")) for b in range(bands)])
 
 
 def find_licenses(docs: DataFrame, templates: DataFrame, words: int = 5, containment: float = 0.8, bands: int = 6) -> DataFrame:
@@ -57,15 +58,19 @@ def find_licenses(docs: DataFrame, templates: DataFrame, words: int = 5, contain
         "width", F.size("notice")), "notices")
     widths = sorted(r[0] for r in listed.select("width").distinct().collect())
     keys = listed.select("license", "notice", "width", F.inline(_bands(F.col("notice"), bands)))
-    texts = docs.select("doc_id", _shingles(F.col("text"), words).alias("grams")).where("size(grams) > 0")
+    # A window can only share a min-hash that it holds, so all others are dropped before any is hashed.
+    marks = F.array(*[F.lit(r[0]) for r in keys.select("low").distinct().collect()]).cast("array<bigint>")
+    # As the output of explode, the shingles are computed once, not again in each place that uses them.
+    texts = docs.select("doc_id", F.explode(F.array(_shingles(F.col("text"), words))).alias("grams")).where(
+        F.arrays_overlap("grams", marks))
 
     def windows(width: int) -> Column:
         step = max(1, width // 4)
         return F.transform(F.sequence(F.lit(1), F.size("grams"), F.lit(step)), lambda i: F.struct(
             F.lit(width).alias("width"), F.slice("grams", i, width).alias("window")))
 
-    cut = texts.select("doc_id", F.explode(F.concat(*map(windows, widths)) if widths else F.array().cast(
-        "array<struct<width:int,window:array<bigint>>>")).alias("w")).select("doc_id", "w.*")
+    cut = texts.select("doc_id", F.explode(F.filter(F.concat(*map(windows, widths)) if widths else F.array().cast(
+        "array<struct<width:int,window:array<bigint>>>"), lambda w: F.arrays_overlap(w["window"], marks))).alias("w")).select("doc_id", "w.*")
     hits = cut.select("doc_id", "width", "window", F.inline(_bands(F.col("window"), bands))).join(keys, ["width", "band", "low"])
     share = F.size(F.array_intersect("notice", "window")) / F.size(F.array_distinct("notice"))
     return hits.select("doc_id", "license", share.alias("containment")).where(F.col("containment") >= containment).groupBy(
