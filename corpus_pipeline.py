@@ -18,8 +18,7 @@ TOXIC_FROM = 0.5
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents whose toxicity score is below ``TOXIC_FROM``, learned from all labels."""
     model = toxicity.train(docs, spark.read.parquet(f"{folder}/labels.parquet"))
-    toxic = toxicity.score(docs, model).where(F.col("score") >= TOXIC_FROM).select("doc_id").distinct()
-    return docs.join(toxic, "doc_id", "left_anti").select(docs.columns)
+    return docs.where(toxicity.scores(model)(F.col("text"))["score"] < TOXIC_FROM)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

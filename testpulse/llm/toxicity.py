@@ -7,26 +7,39 @@ one of its sentences is (noisy-or). Training therefore finds out by itself which
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+import zlib
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from testpulse.llm.hashing import word_hashes
-
 _TOKEN = re.compile(r"[^\W_]+|[.!?\n]")
-_SENTENCE_END = word_hashes([b".", b"!", b"?", b"\n"])
 FEATURES = 1 << 18
+_REMEMBERED_WORDS = 1_000_000
+
+
+class _Features(dict):
+    """The feature of each word seen so far; a sentence's end is -1."""
+
+    def __missing__(self, word: str) -> int:
+        if len(self) >= _REMEMBERED_WORDS:
+            self.clear()
+        self[word] = feature = -1 if word in ".!?\n" else zlib.crc32(word.encode("utf-8", "replace")) % FEATURES
+        return feature
+
+
+_FEATURES = _Features()
 
 
 def sentence_words(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     """The feature of each word of a text, and the number of its sentence."""
-    hashes = word_hashes([token.encode() for token in _TOKEN.findall((text or "").lower())])
-    ends = np.isin(hashes, _SENTENCE_END)
-    return (hashes[~ends] % np.uint64(FEATURES)).astype(np.int32), np.cumsum(ends, dtype=np.int32)[~ends]
+    found = np.array([_FEATURES[word] for word in _TOKEN.findall((text or "").lower())], np.int32)
+    ends = found < 0
+    return found[~ends], np.cumsum(ends, dtype=np.int32)[~ends]
 
 
 @dataclass
@@ -102,28 +115,22 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = 8000) -> Model:
                np.array(rows["toxic"], np.int64))
 
 
-def _score(model: Model):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            scores, worst = [], []
-            for text in batch.column(1):
-                by_sentence = model.sentence_scores(*sentence_words(text.as_py()))
-                scores.append(float(-np.expm1(np.log1p(-by_sentence).sum())))
-                worst.append(int(by_sentence.argmax()))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores, pa.float64()), pa.array(worst, pa.int32())],
-                                             ["doc_id", "score", "worst_sentence"])
-
-    return run
-
-
-def score(docs: DataFrame, model: Model) -> DataFrame:
-    """``doc_id``, ``score`` (0 to 1) and ``worst_sentence`` of every document.
+def scores(model: Model) -> Callable[[Column], Column]:
+    """A function from a text column to a struct of ``score`` (0 to 1) and ``worst_sentence``.
 
     ``worst_sentence`` counts the sentence ends (``.``, ``!``, ``?``, new line) before the sentence
     that offends most. Null and empty texts score like one sentence of unknown words.
     """
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(_score(model), f"doc_id {id_type}, score double, worst_sentence int")
+
+    @F.pandas_udf("score double, worst_sentence int")
+    def run(texts: pd.Series) -> pd.DataFrame:
+        rows = []
+        for text in texts:
+            by_sentence = model.sentence_scores(*sentence_words(text))
+            rows.append((float(-np.expm1(np.log1p(-by_sentence).sum())), int(by_sentence.argmax())))
+        return pd.DataFrame(rows, columns=["score", "worst_sentence"])
+
+    return run
 
 
 def held_out(doc_id: Column) -> Column:
@@ -134,5 +141,6 @@ def held_out(doc_id: Column) -> Column:
 def score_held_out(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -> DataFrame:
     """Scores of all documents from labels outside the held-out quarter, and the decision taken."""
     model = train(docs, labels.where(~held_out(F.col("doc_id"))))
-    return score(docs, model).select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
-                                     (F.col("score") >= threshold).cast("int").alias("predicted"), "worst_sentence")
+    return docs.select("doc_id", scores(model)(F.col("text")).alias("found")).select(
+        "doc_id", held_out(F.col("doc_id")).alias("held_out"), "found.score",
+        (F.col("found.score") >= threshold).cast("int").alias("predicted"), "found.worst_sentence")
