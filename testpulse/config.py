@@ -75,7 +75,7 @@ _CONF_PREFIX = "spark.testpulse."
 class ReportParams:
     """Parameters of one scheduled run of the reports.
 
-    The defaults are the standard dashboard window: the last eleven days of June 2025 for
+    The defaults are the standard reporting window: the last eleven days of June 2025 for
     range reports, a seven-day lookback for trailing reports, and the whole May-June period
     for trends. A scheduled job overrides any of them with Spark settings named
     ``spark.testpulse.<field>``, for example ``--conf spark.testpulse.suite=suite-ledger``.

@@ -59,8 +59,8 @@ def city_or_unknown(city) -> Column:
 def round2(value) -> Column:
     """Round a double to two places by its exact binary value, ties to even.
 
-    Java's ``DecimalFormat`` rounds the exact binary expansion half-even, which is what the
-    dashboards always showed (1/32 of 100 gives 3.12, 1/4000 gives 0.03). Negative zero is
+    Java's ``DecimalFormat`` rounds the exact binary expansion half-even, the rounding
+    that published reports use (1/32 of 100 gives 3.12, 1/4000 gives 0.03). Negative zero is
     normalised to zero.
     """
     v = F.call_function("format_number", _col(value), F.lit("0.00")).cast("double")

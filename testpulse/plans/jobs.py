@@ -420,9 +420,9 @@ def probe_city_regressions_job(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def unsound_risk_scores_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Score every registered version for the week after the newest week of run history."""
+    """Score every registered version for the week after the last whole week by ``as_of``."""
     t, p = _setup(spark, tables_dir)
-    return risk.unsound_risk_scores(t.test_runs(), t.registry(), p.config)
+    return risk.unsound_risk_scores(t.test_runs(), t.registry(), p.as_of, p.config)
 
 
 # ----------------------------------------------------------------- loading and streaming

@@ -622,18 +622,16 @@ def currently_unsound(
     days: int,
     as_of: date,
     config: Config = DEFAULT_CONFIG,
-    stop_at_as_of: bool = False,
 ) -> DataFrame:
     """Suite tests whose latest gated run is flagged unsound and lies in the trailing window.
 
     ``current_cases`` holds ``(uuid, asset_uuid, uri)``; ``members`` the suite's tracker URIs
     (column ``test_uri``). The latest run is found first; the window and the unsound filter
-    apply to the rows at that time, so a test that recovered is not reported. The search for
-    the latest run looks at all later days unless ``stop_at_as_of`` bounds it by ``as_of``,
-    which makes a replay of a past day see the log as it was then.
+    apply to the rows at that time, so a test that recovered is not reported. Runs that arrived
+    after ``as_of`` count nowhere, so a replay of a past day sees the log as it was then.
     """
     cases = current_cases.select("uuid", "asset_uuid", "uri").distinct()
-    latest = latest_run_rows(runs, config.run_history_floor, config, as_of if stop_at_as_of else None)
+    latest = latest_run_rows(runs, config.run_history_floor, config, as_of)
     window = flt.lookback(latest, days, as_of, inclusive=False)
     candidates = flt.unsound_runs(window, config).select(
         _uuid().alias("uuid"),

@@ -101,6 +101,12 @@ def newest_week(features: DataFrame) -> date:
     return features.agg(F.max("week_start")).first()[0]
 
 
+def last_whole_week(as_of: date) -> date:
+    """The Monday of the last week whose Sunday is not after ``as_of``."""
+    tomorrow = as_of + timedelta(days=1)
+    return tomorrow - timedelta(days=tomorrow.weekday() + 7)
+
+
 def fit_unsound_model(training: DataFrame, reg_param: float = 0.01) -> PipelineModel:
     """Fit the feature assembler and a logistic regression on labelled weeks."""
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
@@ -115,9 +121,11 @@ def area_under_roc(model: PipelineModel, labelled: DataFrame) -> float:
 
 
 def unsound_risk_scores(
-    runs: DataFrame, registry: DataFrame, config: Config = DEFAULT_CONFIG, threshold: float = 0.5
+    runs: DataFrame, registry: DataFrame, as_of: date, config: Config = DEFAULT_CONFIG, threshold: float = 0.5
 ) -> DataFrame:
-    """Score every registered version for the week after the newest week of run history.
+    """Score every registered version on the last whole week that ended by ``as_of``, for the week after it.
+
+    Runs of later weeks are left out, whatever their time says.
 
     Output per ``(suite, testcase_uuid)``: the scored week, its run count and unsound share,
     ``risk`` (model probability of an unsound run next week), ``flagged`` (risk at or above
@@ -126,9 +134,9 @@ def unsound_risk_scores(
     reliable checkpoint, since fitting and scoring both read it.
     """
     checkpoint_folder(runs.sparkSession)
-    features = weekly_features(runs, config).checkpoint(eager=True)
-    week = newest_week(features)
-    model = fit_unsound_model(labelled_weeks(features, week))
+    week = last_whole_week(as_of)
+    features = weekly_features(runs, config).where(F.col("week_start") <= F.lit(week)).checkpoint(eager=True)
+    model = fit_unsound_model(labelled_weeks(features, week + timedelta(days=7)))
     regs = registered_uuids(registry, None).withColumnRenamed("uuid", "testcase_uuid")
     current = regs.withColumn("week_start", F.lit(week))
     latest = current.join(features, ["testcase_uuid", "week_start"], "left")

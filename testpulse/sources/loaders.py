@@ -1,12 +1,14 @@
 """Load the raw nested logs into flat, typed tables partitioned by day.
 
 Rows whose ``datestr`` is not a valid ``YYYY-MM-DD`` day cannot be placed in a day
-partition; they go, unchanged and nested, to a quarantine folder. Writes use dynamic
+partition; they go, unchanged and nested, to a quarantine folder per source. Writes use dynamic
 partition overwrite, so loading a day again replaces that day only and leaves the others.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, StringType, StructField, StructType, TimestampNTZType
@@ -46,8 +48,10 @@ def _write_by_day(flat: DataFrame, table_path: str) -> None:
     flat.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(table_path)
 
 
-def _quarantine(raw: DataFrame, quarantine_path: str) -> None:
-    raw.where(~F.coalesce(valid_day(), F.lit(False))).write.mode("overwrite").parquet(quarantine_path)
+def _quarantine(raw: DataFrame, source_path: str, quarantine_path: str) -> None:
+    """Each source has its own partition, which only a new load of that source replaces."""
+    source = hashlib.sha256(source_path.encode()).hexdigest()
+    raw.where(~F.coalesce(valid_day(), F.lit(False))).write.mode("overwrite").parquet(f"{quarantine_path}/source={source}")
 
 
 def flat_test_runs(raw: DataFrame) -> DataFrame:
@@ -77,7 +81,7 @@ def flat_probe_results(raw: DataFrame, config: Config = DEFAULT_CONFIG) -> DataF
 def load_test_runs(spark: SparkSession, source_path: str, table_path: str, quarantine_path: str) -> DataFrame:
     """Load the nested run log into a flat table by day; returns the loaded table."""
     raw = read_test_runs(spark, source_path)
-    _quarantine(raw, quarantine_path)
+    _quarantine(raw, source_path, quarantine_path)
     _write_by_day(flat_test_runs(raw), table_path)
     out = spark.read.schema(FLAT_TEST_RUNS).parquet(table_path)
     return out.select("day", "datestr", "ts", *[f.name for f in schemas.TEST_RUN_MSG.fields])
@@ -88,7 +92,7 @@ def load_probe_results(
 ) -> DataFrame:
     """Load the nested probe log into a flat table by day; returns the loaded table."""
     raw = read_probe_results(spark, source_path)
-    _quarantine(raw, quarantine_path)
+    _quarantine(raw, source_path, quarantine_path)
     _write_by_day(flat_probe_results(raw, config), table_path)
     out = spark.read.schema(FLAT_PROBE_RESULTS).parquet(table_path)
     return out.select("day", "datestr", "starttime", "test", "test_uri", "city", "city_key", "result", "passed")

@@ -9,6 +9,7 @@ the same on local disk, HDFS and object stores with atomic create.
 from __future__ import annotations
 
 import contextlib
+import time
 import uuid as _uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,6 +37,18 @@ def create_marker(spark: SparkSession, path: str) -> bool:
     return bool(fs.createNewFile(p))
 
 
+def take_over_marker(spark: SparkSession, path: str, older_than_s: float) -> bool:
+    """Renew a marker that its owner left behind; only one caller wins, the others get False."""
+    fs, p = _fs_path(spark, path)
+    if not fs.exists(p):
+        return create_marker(spark, path)
+    made = fs.getFileStatus(p).getModificationTime()
+    if time.time() * 1000 - made < older_than_s * 1000 or not create_marker(spark, f"{path}.{made}"):
+        return False
+    fs.create(p, True).close()
+    return True
+
+
 def remove_marker(spark: SparkSession, path: str) -> None:
     fs, p = _fs_path(spark, path)
     fs.delete(p, False)
@@ -67,15 +80,15 @@ def export_new_tests(rows: DataFrame, path: str) -> None:
 
 
 @contextlib.contextmanager
-def writer_lock(spark: SparkSession, registry_path: str):
+def writer_lock(spark: SparkSession, registry_path: str, abandoned_after_s: float = 6 * 3600):
     """Hold the registry's writer lock for the duration of the block.
 
     The lock is a file created with an atomic create-if-absent. If another writer holds it,
-    this raises instead of waiting. A lock left by a crashed writer must be removed by hand
-    once that writer is known to be gone.
+    this raises instead of waiting. A lock older than ``abandoned_after_s`` was left by a crashed
+    writer and is taken over, so choose a time that no sync reaches.
     """
     lock = f"{registry_path.rstrip('/')}/_writer.lock"
-    if not create_marker(spark, lock):
+    if not create_marker(spark, lock) and not take_over_marker(spark, lock, abandoned_after_s):
         raise RuntimeError(f"registry {registry_path} is locked by another writer ({lock})")
     token = _uuid.uuid4().hex
     try:

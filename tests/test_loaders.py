@@ -56,3 +56,12 @@ def test_load_counts_match_input_per_day(spark, scratch_dir):
     got = {r.datestr: r["count"] for r in out.groupBy("datestr").count().collect()}
     assert got == want
     assert out.where(F.col("day").isNull()).count() == 0
+
+
+def test_quarantine_keeps_the_rows_of_every_source(spark, scratch_dir):
+    table, bad = os.path.join(scratch_dir, "t"), os.path.join(scratch_dir, "q")
+    for name in ("a", "b"):
+        runs_df(spark, [run("junk", name, ts=datetime(2025, 6, 3)), run("2025-06-01", name)]).write.parquet(f"{scratch_dir}/{name}")
+    for name in ("a", "b", "a"):
+        loaders.load_test_runs(spark, f"{scratch_dir}/{name}", table, bad)
+    assert sorted(r.msg.testcase_uuid for r in spark.read.parquet(bad).collect()) == ["a", "b"]

@@ -84,6 +84,16 @@ def test_writer_lock_refuses_a_second_writer(spark, scratch_dir):
                                        SUITE).count() == 3
 
 
+def test_abandoned_lock_is_taken_over_once(spark, scratch_dir):
+    path = seeded_registry(spark, scratch_dir)
+    lock = f"{path}/_writer.lock"
+    assert store.create_marker(spark, lock)  # as left by a writer that died
+    assert not store.take_over_marker(spark, lock, 3600)
+    with store.writer_lock(spark, path, abandoned_after_s=0):
+        assert store.path_exists(spark, lock)
+    assert not store.path_exists(spark, lock)
+
+
 def test_sync_summary_counts(spark):
     registry = registry_df(spark, [(SUITE, "test://s/known", "k1", datetime(2025, 1, 1)),
                                    (SUITE, "test://s/known", "k1", datetime(2025, 1, 1))])

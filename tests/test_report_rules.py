@@ -387,7 +387,7 @@ def test_longest_failure_streaks(spark):
     assert out == [("u1", 8, 3, 1), ("u3", 2, 2, 2)]
 
 
-def test_currently_unsound_replay_can_stop_at_as_of(spark):
+def test_currently_unsound_ignores_runs_after_as_of(spark):
     unsound = "TEST_STABILITY_TYPE_UNSOUND"
     rows = [
         run("2025-06-25", "u1", stability=unsound, ts=datetime(2025, 6, 25, 1), pct=40.0),
@@ -396,6 +396,5 @@ def test_currently_unsound_replay_can_stop_at_as_of(spark):
     current = cases_df(spark, [case("2025-06-01", "u1", "test://s/u1")]).select("msg.uuid", "msg.asset_uuid", "msg.uri")
     members = spark.createDataFrame([("test://s/u1",)], "test_uri string")
     df = runs_df(spark, rows)
-    assert reports.currently_unsound(df, current, members, 7, date(2025, 6, 30)).count() == 0
-    replay = reports.currently_unsound(df, current, members, 7, date(2025, 6, 30), stop_at_as_of=True).collect()
+    replay = reports.currently_unsound(df, current, members, 7, date(2025, 6, 30)).collect()
     assert [(r.uri, r.reliability_pct) for r in replay] == [("test://s/u1", 40.0)]
