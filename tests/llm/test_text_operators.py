@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import numpy as np
 
-from testpulse.llm import embedding_dedup, jaccard_join, repeated_text, sharding, url_filter
+from testpulse.llm import embedding_dedup, jaccard_join, licenses, packing, repeated_text, sharding, toxicity, url_filter
+from testpulse.llm.queries import tokenizer_file
 
 DOCS = "doc_id bigint, text string"
 WORDS = " ".join(f"word{i}" for i in range(60))
@@ -60,3 +61,33 @@ def test_embeddings_without_direction_link_with_nothing(spark):
     got = {r.vec_id: (r.n_links, r.component_id) for r in embedding_dedup.near_duplicates(
         spark.createDataFrame(rows, "vec_id bigint, embedding array<float>")).collect()}
     assert got == {1: (2, 1), 2: (2, 1), 7: (2, 1), **{i: (0, i) for i in (3, 4, 5, 6)}}
+
+
+def test_licence_notice_is_found_inside_a_text(spark):
+    noted = f"{WORDS} Released under the MIT License. {WORDS}"  # made up for the test
+    docs = spark.createDataFrame([(100, noted), (100, noted), *ROWS], DOCS)
+    got = licenses.find_licenses(docs, licenses.notices(spark)).collect()
+    assert [(r.doc_id, r.license, r.containment) for r in got] == [(100, "MIT", 1.0)]
+
+
+def test_one_offending_sentence_makes_a_text_toxic(spark):
+    model = toxicity.Model(np.zeros(toxicity.FEATURES), -6.0)
+    model.weights[toxicity.sentence_words("idiot")[0]] = 12.0
+    texts = ["All is well. You IDIOT! Bye.", "All is well.", "", None]  # made up for the test
+    found = spark.createDataFrame([(t,) for t in texts], "text string").select("text", toxicity.scores(model)("text").alias("s")).collect()
+    got = {r.text: r.s for r in found}
+    assert got[texts[0]].score > 0.9 and got[texts[0]].worst_sentence == 1
+    assert all(got[t].score < 0.01 for t in texts[1:])
+
+
+def test_packed_pieces_cover_each_document_once(spark):
+    pieces = packing.pack(spark.createDataFrame(ROWS, DOCS), tokenizer_file(), window=64).collect()
+    for doc_id, text in ROWS:
+        own = sorted((p for p in pieces if p.doc_id == doc_id), key=lambda p: p.start)
+        assert [p.start for p in own] == [sum(q.length for q in own[:i]) for i in range(len(own))]
+        assert sum(p.length for p in own) == own[0].doc_tokens and (text or own[0].doc_tokens == 1)
+    taken = sorted((p.sequence_id, p.offset, p.length) for p in pieces)
+    at = 0
+    for sequence, offset, length in taken:
+        assert sequence * 64 + offset == at
+        at += length
