@@ -139,16 +139,17 @@ def _compare(width: int):
         around = table["around"].to_pylist()
         keys, number = np.unique(np.stack([doc, text_hash], 1), axis=0, return_inverse=True)
         number = number.reshape(-1)
-        seen: dict[bytes, int] = {}
+        seen: dict[bytes, tuple[int, int]] = {}
         out, left = [], []
-        for row in np.lexsort((begin, number)):  # equal surroundings need no suffix array
-            if seen.setdefault(around[row], row) != row:
-                out.append((number[row], begin[row], begin[row] + len(around[row])))
+        for row in np.lexsort((begin, number)):  # equal surroundings at another place need no suffix array
+            place = int(number[row]), int(begin[row])
+            if seen.setdefault(around[row], place) != place:
+                out.append((*place, place[1] + len(around[row])))
             else:
                 left.append(row)
         left = np.array(left)
         _, which, counts = np.unique(gram[left], return_inverse=True, return_counts=True)
-        left = left[counts[which] > 1]
+        left = left[counts[which] > 1]  # a piece that holds its anchor twice comes once for each
         found = np.array(out, np.int64).reshape(-1, 3)
         if len(left):
             found = np.concatenate([found, np.stack(repeats(number[left], begin[left], [around[i] for i in left], width), 1)])

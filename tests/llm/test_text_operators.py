@@ -20,10 +20,11 @@ def test_similar_groups(spark):
     assert got == {1: (58, 1), 2: (58, 1), 3: (59, 1), 4: (0, 4), 5: (0, 5), 6: (0, 6), 7: (1, 7), 8: (1, 7), 9: (got[9][0], 9)}
 
 
-def test_remove_repeats_equals_brute_force(spark):
-    got = {r.doc_id: r for r in repeated_text.remove_repeats(spark.createDataFrame(ROWS, DOCS)).collect()}
+def check_repeats(spark, rows):
+    """Compare with a search through all strings of 100 bytes, in the order of ids and then of rows."""
+    got = {r.doc_id: r for r in repeated_text.remove_repeats(spark.createDataFrame(rows, DOCS)).collect()}
     seen = set()
-    for doc_id, text in ROWS:
+    for doc_id, text in dict.fromkeys(rows):
         data = (text or "").encode()
         gone = np.zeros(len(data), bool)
         for i in range(len(data) - 99):
@@ -33,6 +34,20 @@ def test_remove_repeats_equals_brute_force(spark):
         assert got[doc_id].kept_text == bytes(b for b, g in zip(data, gone) if not g).decode()
 
 
+def test_remove_repeats_equals_brute_force(spark):
+    check_repeats(spark, ROWS)
+
+
+def test_repeated_rows_keep_their_text(spark):
+    check_repeats(spark, [(1, WORDS), (1, WORDS), (2, "more " + WORDS)])
+    unnamed = repeated_text.remove_repeats(spark.createDataFrame([(None, WORDS), (None, WORDS)], DOCS)).collect()
+    assert [r.kept_text for r in unnamed] == [WORDS, WORDS]
+
+
+def test_first_period_of_a_periodic_text_stays(spark):
+    check_repeats(spark, [(1, "x" * 120), (2, "abcdefg" * 20), (3, "0123456789" * 50)])
+
+
 def test_shards_are_even_and_gapless(spark):
     rows = sharding.shard_documents(spark.createDataFrame(ROWS, DOCS), 4).collect()
     slots = [sorted(r.slot for r in rows if r.shard == s) for s in range(4)]
