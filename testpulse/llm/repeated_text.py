@@ -2,9 +2,10 @@
 
 A byte goes if a string of ``width`` bytes that covers it also starts earlier. Every such string
 holds at least one anchor: the short run of bytes with the smallest hash in it, which is the same in
-each copy. Anchors seen once can't lie in a repeat. The surroundings of the others are sent to the
-shard of their anchor, so all copies of a string meet in one shard. There a suffix array is refined
-by doubling until suffixes are told apart by ``width`` bytes; suffixes that still tie are repeats.
+each copy. Anchors seen once can't lie in a repeat. The surroundings of the others are sorted by
+anchor and cut into runs of bounded length. In each run a suffix array is refined by doubling until
+suffixes are told apart by ``width`` bytes; suffixes that still tie are repeats. An anchor may go on
+in other runs, so the strings around a run's first and last anchor are compared across runs as well.
 """
 
 from __future__ import annotations
@@ -116,27 +117,38 @@ def suffix_ranks(data: np.ndarray, width: int) -> np.ndarray:
     return ranks
 
 
-def repeats(docs: np.ndarray, begins: np.ndarray, pieces: list[bytes], width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Document number, begin and end of all runs whose strings also start earlier in ``pieces``."""
+def repeats(docs: np.ndarray, begins: np.ndarray, pieces: list[bytes], goes_on: np.ndarray,
+            width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Runs whose strings also start earlier in ``pieces``, and strings to compare with other pieces.
+
+    Runs are rows of document number, begin and end. The strings are those of the pieces that
+    ``goes_on`` marks, each once, with document number and begin of its earliest start.
+    """
     sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))
-    ranks = suffix_ranks(np.frombuffer(b"".join(pieces), np.uint8), width)
+    data = np.frombuffer(b"".join(pieces), np.uint8)
+    ranks = suffix_ranks(data, width)
     piece = np.repeat(np.arange(len(pieces)), sizes)
     place = np.arange(len(ranks)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
     whole = np.flatnonzero(place + width <= sizes[piece])
     start = (docs[piece[whole]] << 32) + begins[piece[whole]] + place[whole]
     order = np.lexsort((start, ranks[whole]))
-    rank, start = ranks[whole][order], start[order]
-    new = np.r_[True, np.diff(rank) != 0]
-    later = np.unique(start[start > start[np.maximum.accumulate(np.where(new, np.arange(len(rank)), 0))]])
+    whole, start = whole[order], start[order]
+    heads = np.flatnonzero(np.r_[True, np.diff(ranks[whole]) != 0])
+    later = np.unique(start[start > np.repeat(start[heads], np.diff(np.r_[heads, len(start)]))])
     cut = np.flatnonzero(np.diff(later) > width)
     first, last = later[np.r_[0, cut + 1]] if len(later) else later, later[np.r_[cut, -1]] if len(later) else later
-    return first >> 32, first & 0xFFFFFFFF, (last & 0xFFFFFFFF) + width
+    heads = heads[np.logical_or.reduceat(goes_on[piece[whole]], heads)]
+    strings = np.lib.stride_tricks.sliding_window_view(data, width)[whole[heads]]
+    return (np.stack([first >> 32, first & 0xFFFFFFFF, (last & 0xFFFFFFFF) + width], 1),
+            np.stack([start[heads] >> 32, start[heads] & 0xFFFFFFFF], 1), strings)
 
 
 def _compare(width: int):
-    def settle(table: pa.Table) -> pa.RecordBatch:
-        gram, doc, text_hash, begin = (table[c].to_numpy() for c in ("gram", "doc", "text_hash", "begin"))
-        around = table["around"].to_pylist()
+    """Settle each batch, which is one run of the sorted surroundings."""
+
+    def settle(batch: pa.RecordBatch) -> pa.RecordBatch:
+        gram, doc, text_hash, begin = (batch[c].to_numpy() for c in ("gram", "doc", "text_hash", "begin"))
+        around = batch["around"].to_pylist()
         keys, number = np.unique(np.stack([doc, text_hash], 1), axis=0, return_inverse=True)
         number = number.reshape(-1)
         seen: dict[bytes, tuple[int, int]] = {}
@@ -149,31 +161,46 @@ def _compare(width: int):
                 left.append(row)
         left = np.array(left)
         _, which, counts = np.unique(gram[left], return_inverse=True, return_counts=True)
-        left = left[counts[which] > 1]  # a piece that holds its anchor twice comes once for each
-        found = np.array(out, np.int64).reshape(-1, 3)
+        goes_on = (gram[left] == gram[0]) | (gram[left] == gram[-1])
+        used = (counts[which] > 1) | goes_on  # a piece that holds its anchor twice comes once for each
+        left = left[used]
+        found, firsts, strings = np.empty((0, 3), np.int64), np.empty((0, 2), np.int64), np.empty((0, width), np.uint8)
         if len(left):
-            found = np.concatenate([found, np.stack(repeats(number[left], begin[left], [around[i] for i in left], width), 1)])
+            found, firsts, strings = repeats(number[left], begin[left], [around[i] for i in left], goes_on[used], width)
+        found = np.concatenate([np.array(out, np.int64).reshape(-1, 3), found, np.c_[firsts, firsts[:, 1] + width]])
+        strings = pa.Array.from_buffers(pa.binary(width), len(strings), [None, pa.py_buffer(np.ascontiguousarray(strings))])
         return pa.RecordBatch.from_arrays(
-            [pa.array(keys[found[:, 0], 0]), pa.array(keys[found[:, 0], 1]), pa.array(found[:, 1]), pa.array(found[:, 2])],
-            ["doc", "text_hash", "begin", "end"])
+            [pa.array(keys[found[:, 0], 0]), pa.array(keys[found[:, 0], 1]), pa.array(found[:, 1]), pa.array(found[:, 2]),
+             pa.concat_arrays([pa.nulls(len(found) - len(strings), pa.binary()), strings.cast(pa.binary())])],
+            ["doc", "text_hash", "begin", "end", "string"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rest = None
         for batch in batches:
-            table = pa.Table.from_batches([batch] if rest is None else [*rest.to_batches(), batch])
-            if not table.num_rows:
-                continue
-            cuts = np.flatnonzero(np.diff(table["gram"].to_numpy()))
-            last = int(cuts[-1]) + 1 if len(cuts) else 0  # the last anchor may go on in the next batch
-            rest = table.slice(last)
-            if last:
-                yield settle(table.slice(0, last))
-        if rest is not None:
-            yield settle(rest)
+            if batch.num_rows:
+                yield settle(batch)
 
     return run
 
 
+def _listed(hashes: np.ndarray):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(bloom.may_contain(hashes, batch["hash"].to_numpy().view(np.uint64))))
+
+    return run
+
+
+def _later_across_runs(firsts: DataFrame) -> DataFrame:
+    """Starts of each string but the earliest, from one start per string and run."""
+    hashed = firsts.select(F.xxhash64("string").alias("hash"), "string", "doc", "text_hash", "begin", "end")
+    # Most strings are in one run only. They go before whole strings are sent around and compared.
+    shared = bloom.build(hashed.groupBy("hash").count().where("count > 1").select("hash"))
+    places = hashed.mapInArrow(_listed(shared), hashed.schema).groupBy("string").agg(
+        F.collect_set(F.struct("doc", "text_hash", "begin", "end")).alias("places"))
+    return places.select(F.array_min("places").alias("first"), F.explode("places").alias("place")).where(
+        "place > first").select("place.*")
+
+
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = []
@@ -211,9 +238,14 @@ def remove_repeats(docs: DataFrame, width: int = 100) -> DataFrame:
     found = stored(docs.select(order.alias("doc"), data.alias("data")).mapInArrow(
         _surroundings(width, repeated),
         "gram bigint, doc bigint, text_hash bigint, begin bigint, end bigint, around binary"), "surroundings")
-    compared = found.where("gram is not null").select("gram", "doc", "text_hash", "begin", "around").repartition(
-        "gram").sortWithinPartitions("gram").mapInArrow(_compare(width), "doc bigint, text_hash bigint, begin bigint, end bigint")
-    spans = found.where("gram is null").select("doc", "text_hash", "begin", "end").union(compared).groupBy("doc", "text_hash").agg(
+    order_of_runs = ["gram", "doc", "text_hash", "begin"]
+    # Ranges, unlike hashes, spread the rows of a frequent anchor over many tasks.
+    compared = stored(found.where("gram is not null").select(*order_of_runs, "around").repartitionByRange(
+        *order_of_runs).sortWithinPartitions(*order_of_runs).mapInArrow(
+        _compare(width), "doc bigint, text_hash bigint, begin bigint, end bigint, string binary"), "compared")
+    span = ["doc", "text_hash", "begin", "end"]
+    spans = found.where("gram is null").select(span).union(compared.where("string is null").select(span)).union(
+        _later_across_runs(compared.where("string is not null"))).groupBy("doc", "text_hash").agg(
         F.collect_set(F.struct("begin", "end")).alias("spans"))
     results = ["n_bytes", "n_removed", "n_spans", "kept_sha256", "kept_text"]
     others = docs.drop(*results)

@@ -48,6 +48,21 @@ def test_first_period_of_a_periodic_text_stays(spark):
     check_repeats(spark, [(1, "x" * 120), (2, "abcdefg" * 20), (3, "0123456789" * 50)])
 
 
+def test_repeats_are_found_across_runs(spark):
+    shared = " ".join(f"shared{i}" for i in range(40))
+    rows = [(i, f"{i * 7919} begins {shared[i % 5 :]} ends {i * 104729}") for i in range(60)]
+    usual = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        check_repeats(spark, rows)
+        found = spark.createDataFrame([(1, i, i, 0, shared[:168].encode()) for i in range(60)],
+                                      "gram bigint, doc bigint, text_hash bigint, begin bigint, around binary")
+        runs = found.coalesce(1).mapInArrow(repeated_text._compare(100), "doc bigint, text_hash bigint, begin bigint, end bigint, string binary")
+        assert runs.where("string is not null").count() == 9 * 69  # nine runs of at most seven rows
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", usual)
+
+
 def test_shards_are_even_and_gapless(spark):
     rows = sharding.shard_documents(spark.createDataFrame(ROWS, DOCS), 4).collect()
     slots = [sorted(r.slot for r in rows if r.shard == s) for s in range(4)]
