@@ -90,8 +90,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, words: int = 8, share: f
     copies = found.join(items, "window").groupBy("doc_id", "item_id", (F.col("place") - F.col("item_place")).alias("shift")).agg(
         F.countDistinct("item_place").alias("matched"), F.max("item_windows").alias("item_windows"),
         F.array_distinct(F.flatten(F.collect_set(pairs))).alias("values"))
-    old, new = F.col("values.item_slots"), F.col("values.slots")
-    consistent = (F.size(F.array_distinct(old)) == F.size("values")) & (F.size(F.array_distinct(new)) == F.size("values"))
+    consistent = F.size(F.array_distinct("values.item_slots")) == F.size("values")
     return copies.where(consistent & ((F.col("matched") >= enough) | (F.col("matched") >= share * F.col("item_windows")))).groupBy(
         "doc_id", "item_id").agg(F.max("matched").alias("matched"), F.max("item_windows").alias("item_windows"),
                                  F.max(F.exists("values", lambda x: x["item_slots"] != x["slots"])).alias("reworded"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from testpulse.llm import embedding_dedup, jaccard_join, licenses, packing, repeated_text, sharding, toxicity, url_filter
+from testpulse.llm import decontaminate, embedding_dedup, jaccard_join, licenses, packing, repeated_text, sharding, toxicity, url_filter
 from testpulse.llm.queries import tokenizer_file
 
 DOCS = "doc_id bigint, text string"
@@ -121,3 +121,15 @@ def test_packed_pieces_cover_each_document_once(spark):
     for sequence, offset, length in taken:
         assert sequence * 64 + offset == at
         at += length
+
+
+def reworded_copies(spark, question, texts):
+    """Numbers of the ``texts`` in which the question is found with other values."""
+    found = decontaminate.contaminated(spark.createDataFrame(list(enumerate(texts)), DOCS),
+                                       spark.createDataFrame([(1, question)], "item_id bigint, text string"))
+    return sorted(r.doc_id for r in found.collect() if r.reworded)
+
+
+def test_different_numbers_may_become_equal(spark):
+    question = "A shop sells {} pens and {} books each day, so how many things does it sell in a week?"
+    assert reworded_copies(spark, question.format(3, 5), [question.format(4, 4), question.format(3, 5), WORDS]) == [0]
