@@ -36,8 +36,14 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents shuffled into 24 shards of equal row counts."""
-    return sharding.shard_documents(_table(spark, folder, "documents"))
+    """All documents shuffled into 24 shards of equal row counts: size and checksum of each text, as it lies there.
+
+    The size is that of the UTF-8 bytes and a header of 8 bytes.
+    """
+    text = F.coalesce("text", F.lit(""))
+    return sharding.shard_documents(_table(spark, folder, "documents").select("doc_id", "text")).select(
+        "doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(F.encode(text, "UTF-8")).alias("text_crc32"),
+        F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
 
 
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:

@@ -75,10 +75,10 @@ def shard(docs: DataFrame, key: Column, shards: int, payload: dict[str, Column],
 
 
 def shard_documents(docs: DataFrame, shards: int = 24, seed: int = 0) -> DataFrame:
-    """Each document's size (UTF-8 bytes plus an 8-byte header), checksum, shard and slot."""
-    text = F.coalesce("text", F.lit(""))
-    return shard(docs, F.xxhash64("doc_id", "text"), shards, {
-        "doc_id": F.col("doc_id"), "size": (F.octet_length(text) + 8).cast("long"),
-        "text_crc32": F.crc32(F.encode(text, "UTF-8"))}, seed).select(
-        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
-        F.lit(None).cast("int").alias("grown_shard"))
+    """The documents themselves, text and all other columns, with their ``shard`` and ``slot``.
+
+    Columns of ``docs`` named like these two are replaced.
+    """
+    docs = docs.drop("shard", "slot")
+    return shard(docs, F.xxhash64("doc_id", "text"), shards, {"row": F.struct(*[docs[c] for c in docs.columns])}, seed).select(
+        "row.*", "shard", "slot")

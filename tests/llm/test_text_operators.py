@@ -66,7 +66,7 @@ def test_repeats_are_found_across_runs(spark):
 def test_shards_are_even_and_gapless(spark):
     rows = sharding.shard_documents(spark.createDataFrame(ROWS, DOCS), 4).collect()
     slots = [sorted(r.slot for r in rows if r.shard == s) for s in range(4)]
-    assert sorted(r.doc_id for r in rows) == list(range(1, 10))
+    assert sorted((r.doc_id, r.text) for r in rows) == ROWS
     assert all(s == list(range(len(s))) for s in slots) and {len(s) for s in slots} == {2, 3}
 
 
