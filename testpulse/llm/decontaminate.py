@@ -3,6 +3,9 @@
 Texts become templates: numbers, names and units turn into typed placeholders. Windows of a template
 are joined by hash with those of the benchmark. Windows that lie at the same distance belong to one
 copy, and a copy counts only if the same benchmark value always stands for the same new value.
+
+A capital at the start of a sentence may or may not begin a name. Windows with such words are hashed
+both ways, and a copy counts if it holds with or without those that take them for names.
 """
 
 from __future__ import annotations
@@ -21,8 +24,10 @@ from testpulse.llm.tables import stored
 
 _TOKEN = re.compile(r"\d+(?:[.,]\d+)*|[^\W\d]+")
 _NUMBER = re.compile(r"\d+(?:[.,]\d+)*")
+# The last two ranges are Osage and Adlam.
+_CAPITALS = "".join(c for c in map(chr, range(1 << 16)) if c.isupper() and c.isalpha()) + "\U000104B0-\U000104D3\U0001E900-\U0001E921"
 # Capitalised words that don't start a sentence.
-_NAME = re.compile(r"(?<=[^\W_][ ,;:])[A-ZÀ-ÖØ-Þ][^\W\d]*|(?<=[,;:] )[A-ZÀ-ÖØ-Þ][^\W\d]*")
+_NAME = re.compile(rf"(?<=[^\W_][ ,;:])[{_CAPITALS}][^\W\d]*|(?<=[,;:] )[{_CAPITALS}][^\W\d]*")
 _UNIT = re.compile(r"(?<=0 )(?:mm|cm|m|km|mg|g|kg|ml|l|s|min|h|inches|feet|miles|pounds|ounces|"
                    r"metres|meters|grams|litres|liters|seconds|minutes|hours|days|weeks|years|dollars|euros)\b")
 # Letters of no living alphabet's words stand for a name and a unit, a zero for a number.
@@ -38,31 +43,39 @@ def template(text: str) -> list[str]:
 def _windows(words: int, lengths: list[int], listed: np.ndarray | None):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, hashes, places, slots, totals = [], [], [], [], []
+            ids, hashes, places, slots, totals, initials = [], [], [], [], [], []
             for row, text in enumerate(batch.column(1)):
-                text = text.as_py() or ""
-                values = word_hashes([x.encode() for x in template(text)])
-                literal = np.r_[0, np.cumsum(~np.isin(values, _MARKS))]
-                real = None
-                for width in lengths or [min(words, len(values))]:
-                    if not 0 < width <= len(values):
+                text = (text.as_py() or "").replace("İ", "I")  # its lower case would be two characters
+                plain = word_hashes([x.encode() for x in template(text)])
+                real = _TOKEN.findall(text)
+                first = np.fromiter((x[0].isupper() for x in real), bool, len(real)) & ~np.isin(plain, _MARKS)
+                before = np.r_[0, np.cumsum(first)]
+                for width in lengths or [min(words, len(plain))]:
+                    if not 0 < width <= len(plain):
                         continue
-                    found = run_hashes(values, width)
-                    good = 2 * (literal[width:] - literal[:-width]) >= width  # mostly words, not placeholders
-                    total = int(good.sum())
-                    if listed is not None:
-                        good &= bloom.may_contain(listed, found)
-                    for at in np.flatnonzero(good).tolist():
-                        real = real or _TOKEN.findall(text)
-                        ids.append(row)
-                        places.append(at)
-                        hashes.append(found[at])
-                        totals.append(total)
-                        slots.append([real[i].lower() if literal[i] == literal[i + 1] else None for i in range(at, at + width)])
+                    total = None
+                    for values in [plain, np.where(first, _MARKS[0], plain)] if first.any() else [plain]:
+                        literal = np.r_[0, np.cumsum(~np.isin(values, _MARKS))]
+                        found = run_hashes(values, width)
+                        good = 2 * (literal[width:] - literal[:-width]) >= width  # mostly words, not placeholders
+                        if values is plain:
+                            total = int(good.sum())
+                        else:
+                            good &= before[width:] > before[:-width]
+                        if listed is not None:
+                            good &= bloom.may_contain(listed, found)
+                        for at in np.flatnonzero(good).tolist():
+                            ids.append(row)
+                            places.append(at)
+                            hashes.append(found[at])
+                            totals.append(total)
+                            initials.append(values is not plain)
+                            slots.append([real[i].lower() if literal[i] == literal[i + 1] else None for i in range(at, at + width)])
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(ids, pa.int64())), pa.array(np.array(hashes, np.uint64).view(np.int64)),
-                 pa.array(places, pa.int64()), pa.array(slots, pa.list_(pa.string())), pa.array(totals, pa.int64())],
-                ["id", "window", "place", "slots", "total"])
+                 pa.array(places, pa.int64()), pa.array(slots, pa.list_(pa.string())), pa.array(totals, pa.int64()),
+                 pa.array(initials, pa.bool_())],
+                ["id", "window", "place", "slots", "total", "initials"])
 
     return run
 
@@ -78,18 +91,21 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, words: int = 8, share: f
     def windows(table: DataFrame, key: str, lengths: list[int], listed: np.ndarray | None) -> DataFrame:
         kind = table.schema[key].dataType.simpleString()
         return table.where(F.col(key).isNotNull()).select(F.col(key).alias("id"), "text").mapInArrow(
-            _windows(words, lengths, listed), f"id {kind}, window bigint, place bigint, slots array<string>, total bigint")
+            _windows(words, lengths, listed), f"id {kind}, window bigint, place bigint, slots array<string>, total bigint, initials boolean")
 
     items = stored(windows(benchmark, "item_id", [], None).where(F.size("slots") >= min(4, words)).toDF(
-        "item_id", "window", "item_place", "item_slots", "item_windows").distinct(), "items")
+        "item_id", "window", "item_place", "item_slots", "item_windows", "item_initials").distinct(), "items")
     lengths = [r[0] for r in items.select(F.size("item_slots")).distinct().collect()]  # at most `words` of them
     if not lengths:
         lengths = [words]
     found = windows(docs, "doc_id", lengths, bloom.build(items.select("window"))).drop("total").withColumnRenamed("id", "doc_id")
     pairs = F.filter(F.arrays_zip("item_slots", "slots"), lambda x: x["item_slots"].isNotNull())
     copies = found.join(items, "window").groupBy("doc_id", "item_id", (F.col("place") - F.col("item_place")).alias("shift")).agg(
-        F.countDistinct("item_place").alias("matched"), F.max("item_windows").alias("item_windows"),
-        F.array_distinct(F.flatten(F.collect_set(pairs))).alias("values"))
+        F.max("item_windows").alias("item_windows"), F.array(*[F.struct(
+            F.size(F.collect_set(F.when(taken, F.col("item_place")))).cast("long").alias("matched"),
+            F.array_distinct(F.flatten(F.collect_set(F.when(taken, pairs)))).alias("values")) for taken in (
+                ~(F.col("initials") | F.col("item_initials")), F.lit(True))]).alias("ways")).select(
+        "doc_id", "item_id", "item_windows", F.inline("ways"))
     consistent = F.size(F.array_distinct("values.item_slots")) == F.size("values")
     return copies.where(consistent & ((F.col("matched") >= enough) | (F.col("matched") >= share * F.col("item_windows")))).groupBy(
         "doc_id", "item_id").agg(F.max("matched").alias("matched"), F.max("item_windows").alias("item_windows"),

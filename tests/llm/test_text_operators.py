@@ -133,3 +133,11 @@ def reworded_copies(spark, question, texts):
 def test_different_numbers_may_become_equal(spark):
     question = "A shop sells {} pens and {} books each day, so how many things does it sell in a week?"
     assert reworded_copies(spark, question.format(3, 5), [question.format(4, 4), question.format(3, 5), WORDS]) == [0]
+
+
+def test_names_at_the_start_of_a_sentence_are_values(spark):
+    question = "{0} has {1} apples. {0} buys {2} more. How many apples does {0} have now?"
+    names = ["Anna", "Żaneta", "Ольга", "İpek"]
+    assert reworded_copies(spark, question.format("Tom", 3, 4), [question.format(n, 5, 7) for n in names] + [WORDS]) == [0, 1, 2, 3]
+    only_first = "{0} has {1} apples. {0} buys {2} more. {0} eats {1} of them. {0} sells {2} to a friend."
+    assert reworded_copies(spark, only_first.format("Tom", 3, 4), [only_first.format("Anna", 5, 7)]) == [0]
