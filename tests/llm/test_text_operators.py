@@ -141,3 +141,10 @@ def test_names_at_the_start_of_a_sentence_are_values(spark):
     assert reworded_copies(spark, question.format("Tom", 3, 4), [question.format(n, 5, 7) for n in names] + [WORDS]) == [0, 1, 2, 3]
     only_first = "{0} has {1} apples. {0} buys {2} more. {0} eats {1} of them. {0} sells {2} to a friend."
     assert reworded_copies(spark, only_first.format("Tom", 3, 4), [only_first.format("Anna", 5, 7)]) == [0]
+
+
+def test_all_notices_are_found_whole(spark):
+    docs = [(i, f"{WORDS} {notice} {WORDS}") for i, (_, notice) in enumerate(licenses.NOTICES)]
+    got = {(r.doc_id, r.license) for r in licenses.find_licenses(spark.createDataFrame(docs, DOCS), licenses.notices(spark)).collect()}
+    assert {(i, name) for i, (name, _) in enumerate(licenses.NOTICES)} <= got
+    assert {"MIT", "BSD-3-Clause", "GPL-3.0"} <= {name for name, notice in licenses.NOTICES if len(notice) > 200}
