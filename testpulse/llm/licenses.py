@@ -1,7 +1,8 @@
 """Find licence notices in documents with Spark SQL functions only.
 
 Texts are cut into overlapping windows of word shingles, as long as the notices looked for. Windows
-and notices that share a min-hash are candidates; those that hold enough of a notice's shingles stay.
+and notices that share a min-hash are candidates. Those stay that, with a little text on both sides,
+hold enough of a notice's shingles, so it doesn't matter where in its window a copy begins.
 """
 
 from __future__ import annotations
@@ -115,7 +116,7 @@ def _bands(window: Column, bands: int) -> Column:
 def find_licenses(docs: DataFrame, templates: DataFrame, words: int = 5, containment: float = 0.8, bands: int = 6) -> DataFrame:
     """``(doc_id, license, containment)`` for each notice of ``templates(license, notice)`` in a document.
 
-    At least ``containment`` of the notice's shingles must lie within one window. A window as long as
+    At least ``containment`` of the notice's shingles must lie within one window and a quarter of its length on both sides. A window as long as
     the notice and within half its length of it has a Jaccard similarity of 0.4 or more, so six bands
     miss at most one in twenty, and the copy's other windows are tried as well. Notices shorter than
     ``words`` words, null and empty texts match nothing. Repeated rows give one result. Notices that differ in one word,
@@ -134,11 +135,12 @@ def find_licenses(docs: DataFrame, templates: DataFrame, words: int = 5, contain
     def windows(width: int) -> Column:
         step = max(1, width // 4)
         return F.transform(F.sequence(F.lit(1), F.size("grams"), F.lit(step)), lambda i: F.struct(
-            F.lit(width).alias("width"), F.slice("grams", i, width).alias("window")))
+            F.lit(width).alias("width"), F.slice("grams", i, width).alias("window"),
+            F.slice("grams", F.greatest(F.lit(1), i - step), F.lit(width + step) + F.least(F.lit(step), i - 1)).alias("stretch")))
 
     cut = texts.select("doc_id", F.explode(F.filter(F.concat(*map(windows, widths)) if widths else F.array().cast(
-        "array<struct<width:int,window:array<bigint>>>"), lambda w: F.arrays_overlap(w["window"], marks))).alias("w")).select("doc_id", "w.*")
-    hits = cut.select("doc_id", "width", "window", F.inline(_bands(F.col("window"), bands))).join(keys, ["width", "band", "low"])
-    share = F.size(F.array_intersect("notice", "window")) / F.size(F.array_distinct("notice"))
+        "array<struct<width:int,window:array<bigint>,stretch:array<bigint>>>"), lambda w: F.arrays_overlap(w["window"], marks))).alias("w")).select("doc_id", "w.*")
+    hits = cut.select("doc_id", "width", "stretch", F.inline(_bands(F.col("window"), bands))).join(keys, ["width", "band", "low"])
+    share = F.size(F.array_intersect("notice", "stretch")) / F.size(F.array_distinct("notice"))
     return hits.select("doc_id", "license", share.alias("containment")).where(F.col("containment") >= containment).groupBy(
         "doc_id", "license").agg(F.max("containment").alias("containment"))

@@ -148,3 +148,11 @@ def test_all_notices_are_found_whole(spark):
     got = {(r.doc_id, r.license) for r in licenses.find_licenses(spark.createDataFrame(docs, DOCS), licenses.notices(spark)).collect()}
     assert {(i, name) for i, (name, _) in enumerate(licenses.NOTICES)} <= got
     assert {"MIT", "BSD-3-Clause", "GPL-3.0"} <= {name for name, notice in licenses.NOTICES if len(notice) > 200}
+
+
+def test_containment_does_not_depend_on_where_a_copy_begins(spark):
+    notice = " ".join(f"term{i}" for i in range(124))  # 120 shingles, of which the copy holds 100
+    copy = " ".join(f"term{i}" for i in range(104))
+    docs = [(i, " ".join(f"before{j}" for j in range(i)) + f" {copy} {WORDS} {WORDS}") for i in range(0, 60, 4)]
+    got = licenses.find_licenses(spark.createDataFrame(docs, DOCS), spark.createDataFrame([("own", notice)], "license string, notice string"))
+    assert {r.doc_id: round(r.containment * 120) for r in got.collect()} == {i: 100 for i, _ in docs}
