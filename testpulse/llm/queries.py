@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from testpulse.llm import decontaminate, embedding_dedup, jaccard_join, licenses, packing, repeated_text, sharding, toxicity
+from testpulse.llm import (decontaminate, embedding_dedup, jaccard_join, licenses, packing, repeated_text, resampling, sharding,
+                           spelling_variants, toxicity)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -65,3 +66,14 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Documents grouped by a Jaccard similarity of 0.9 or more of their word trigrams."""
     return jaccard_join.similar_groups(_table(spark, folder, "documents"), words=3, percent=90)
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A quarter of the documents, drawn by how much their words and word pairs are like the benchmark's."""
+    return resampling.resample(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def word_forms(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of the documents that occur three times or more, each with the form it is a variant of."""
+    return spelling_variants.group_variants(spelling_variants.count_words(_table(spark, folder, "documents"))).select(
+        "word", "form", "root", "n", "n_near", "form_n")
