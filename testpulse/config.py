@@ -90,6 +90,8 @@ class ReportParams:
     days: int = 7
     history_start: date = date(2025, 5, 1)
     history_end: date = date(2025, 6, 30)
+    # First day whose pipelines are forecast; earlier runs are learned from.
+    forecast_from: date = date(2025, 6, 17)
     backfill_first: date = date(2025, 6, 1)
     backfill_last: date = date(2025, 6, 30)
     now: datetime = datetime(2025, 7, 1, 0, 0, 0)

@@ -6,8 +6,9 @@ no Python worker.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from testpulse.config import DEFAULT_CONFIG, Config
 
@@ -193,6 +194,27 @@ def detail_link(uri, base: str, lower: bool) -> Column:
     return F.concat(F.lit(base), url_path_encode(u))
 
 
+def _leaves(schema: StructType, path: str = "") -> list[Column]:
+    """Every field of a schema that is not a struct itself, structs told from null ones."""
+    out = []
+    for field in schema:
+        name = f"{path}`{field.name}`"
+        if isinstance(field.dataType, StructType):
+            out += [F.col(name).isNull(), *_leaves(field.dataType, f"{name}.")]
+        else:
+            out.append(F.col(name))
+    return out
+
+
+def fingerprint(df: DataFrame) -> list[Column]:
+    """Two 64-bit hashes of a whole row, ``_hash0`` and ``_hash1``, to tell repeated rows without moving them.
+
+    A hash passes over NULLs, so which fields are NULL is hashed too.
+    """
+    leaves = _leaves(df.schema)
+    return [F.xxhash64(F.lit(seed), *leaves, *(c.isNull() for c in leaves)).alias(f"_hash{seed}") for seed in (0, 1)]
+
+
 def week_start(day) -> Column:
     """The Monday on or before a date."""
     d = _col(day)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from testpulse.config import DEFAULT_CONFIG, Config
-from testpulse.functions.columns import labels_text
+from testpulse.functions.columns import labels_text, parent_uri
 from testpulse.operators import filters as flt
 from testpulse.operators.joins import resolve_uris
 from testpulse.sources.tables import Tracker
@@ -197,6 +197,33 @@ def unresolved_stories(
     )
 
 
+def test_inventory(
+    fields: DataFrame, cases: DataFrame, registry: DataFrame, runs: DataFrame, probes: DataFrame, config: Config = DEFAULT_CONFIG
+) -> DataFrame:
+    """Every test URI that any source knows: where it is tracked and registered, when last defined, run and probed.
+
+    URIs compare ignoring case. A run belongs to every URI that the change log or the registry pairs with
+    its version id. Both logs are reduced to one row per id or URI before any join.
+    """
+    text = F.col("test_uri")
+    stories = flt.issue_attribute(fields, config.uri_field, "uri").select(F.lower("uri").alias("test_uri"), F.col("issue_id").alias("story"))
+    defined = cases.select(F.lower("msg.uri").alias("test_uri"), F.col("msg.uuid").alias("uuid"), F.col("datestr").alias("last_defined"))
+    registered = registry.select(F.lower("uri").alias("test_uri"), "uuid", "suite")
+    pairs = defined.select("test_uri", "uuid").union(registered.select("test_uri", "uuid")).where(F.col("uuid") != "").distinct()
+    ran = flt.counted_runs(runs, config).groupBy(F.col("msg.testcase_uuid").alias("uuid")).agg(F.max("datestr").alias("last_run"))
+    probed = probes.groupBy(F.lower(parent_uri("msg.traitsmap.test")).alias("test_uri")).agg(F.max("datestr").alias("last_probe"))
+    facts = (
+        stories.distinct()
+        .unionByName(defined.groupBy("test_uri").agg(F.max("last_defined").alias("last_defined")), allowMissingColumns=True)
+        .unionByName(registered.select("test_uri", "suite").distinct(), allowMissingColumns=True)
+        .unionByName(pairs.join(ran, "uuid").select("test_uri", "last_run"), allowMissingColumns=True)
+        .unionByName(probed, allowMissingColumns=True)
+    )
+    return facts.where(text.isNotNull() & (text != "")).groupBy("test_uri").agg(
+        F.count("story").alias("stories"), F.count("suite").alias("suites"), F.max("last_defined").alias("last_defined"),
+        F.max("last_run").alias("last_run"), F.max("last_probe").alias("last_probe"))
+
+
 def current_unsound_inputs(
     tracker: Tracker, cases: DataFrame, suite: str, as_of: date, config: Config = DEFAULT_CONFIG
 ) -> tuple[DataFrame, DataFrame]:

@@ -12,7 +12,7 @@ import dataclasses
 from pyspark.sql import DataFrame, SparkSession
 
 from testpulse.config import ReportParams
-from testpulse.plans import catalog, insights, registry_sync, reports, risk
+from testpulse.plans import catalog, failures, forecast, history, insights, outages, quarantine, registry_sync, reports, risk, story_repairs
 from testpulse.sources import loaders
 from testpulse.sources.tables import TableSource
 from testpulse.streaming import counts, upsert
@@ -500,3 +500,72 @@ def probe_reliability_with_summary(
     t = TableSource(spark, tables_dir)
     report = reports.probe_reliability(t.probe_results(), t.registry(), suite, start, end, max_days=max_days)
     return report, reports.run_reliability_buckets(report)
+
+
+# ----------------------------------------------------------------- causes and history of failures
+
+
+def failing_error_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Errors of each failing test of ``suite``, numbers aside, and whether they are new."""
+    t, p = _setup(spark, tables_dir)
+    return failures.failing_error_summary(t.test_runs(), t.registry(), p.suite, p.days, p.as_of, p.config)
+
+
+def same_change_flakes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Registered tests that both passed and failed on the same change."""
+    t, p = _setup(spark, tables_dir)
+    return failures.same_change_flakes(t.test_runs(), t.registry(), p.config)
+
+
+def tests_failing_together_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of registered tests that fail in the same pipelines, compared with chance."""
+    t, p = _setup(spark, tables_dir)
+    return failures.tests_failing_together(t.test_runs(), t.registry(), p.config)
+
+
+def build_failure_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The flat failure report of all suites, written by day under the shared checkpoint folder."""
+    t, p = _setup(spark, tables_dir)
+    return failures.build_failure_report(spark, t.test_runs(), t.registry(), work_folder(spark, "failure_report"), p.config)
+
+
+def reliability_shifts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The day on which each registered test's pass rate changed most."""
+    t, p = _setup(spark, tables_dir)
+    return history.reliability_shifts(t.test_runs(), t.registry(), p.config)
+
+
+def reliability_by_version_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pass rate of every version of each registered test, next to the version before it."""
+    t, p = _setup(spark, tables_dir)
+    return history.reliability_by_version(t.test_runs(), t.test_cases(), t.registry(), p.config)
+
+
+def probe_city_outages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spans in which a city failed probe after probe across several tests."""
+    t, p = _setup(spark, tables_dir)
+    return outages.probe_city_outages(t.probe_results(), t.registry(), config=p.config)
+
+
+def run_failure_forecast_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Chance of failure and run order of every test in each pipeline from ``forecast_from`` on."""
+    t, p = _setup(spark, tables_dir)
+    return forecast.run_failure_forecast(t.test_runs(), t.pipeline_runs(), p.forecast_from, p.config)
+
+
+def quarantine_plan_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The flaky tests to take out of the gate first."""
+    t, p = _setup(spark, tables_dir)
+    return quarantine.quarantine_plan(t.test_runs(), config=p.config)
+
+
+def story_uri_repairs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Suite stories that discovery can't find, with their last definition or the URI they probably mean."""
+    t, p = _setup(spark, tables_dir)
+    return story_repairs.story_uri_repairs(t.tracker(), t.test_cases(), p.as_of, p.config)
+
+
+def test_inventory_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every test that any source knows, with where it is known and when it last ran."""
+    t, p = _setup(spark, tables_dir)
+    return catalog.test_inventory(t.table("issue_fields"), t.test_cases(), t.registry(), t.test_runs(), t.probe_results(), p.config)

@@ -3,11 +3,12 @@
 Sync appends newly discovered tests keyed by URI only: a URI already registered for the
 suite never receives a new version id, a new URI with several current versions adds each,
 and nothing is updated or deleted. Reruns add nothing twice because the new rows are always
-computed against the registry as it stands.
+computed against the registry as it stands. :func:`refresh_registry` replaces outdated version ids.
 """
 
 from __future__ import annotations
 
+import uuid
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,12 +22,12 @@ from testpulse.operators import filters as flt
 from testpulse.plans import catalog
 from testpulse.session import checkpoint_folder
 from testpulse.sources import registry_store as store
+from testpulse.sources.folders import path_exists, publish
 from testpulse.sources.tables import Tracker
 
-# Work table of a backfill: the rows added on each day, partitioned by that day.
+# Plan of a backfill: the rows to add and their days.
 ADDED = StructType(
     [
-        StructField("suite", StringType()),
         StructField("uri", StringType()),
         StructField("uuid", StringType()),
         StructField("added_on", DateType()),
@@ -72,23 +73,31 @@ def sync_registry(
 ) -> DataFrame:
     """Append newly discovered tests to the registry and return the rows added.
 
-    ``suite`` names one epic (or its short alias); ``None`` syncs every suite epic in one
-    job. The new rows are fixed with a reliable checkpoint before the append, so the
-    returned DataFrame does not change once the registry holds them. The optional JSON
-    export is written before the append; a rerun after a failure between the two recomputes
-    the same rows.
+    ``suite`` names one epic (or its short alias); ``None`` syncs every suite epic in one job.
+    Each suite's registry is replaced in one step, so suites don't wait for each other and a sync
+    that stops leaves every suite either done or as it was; running it again does the rest.
+
+    The optional export is written first, as JSON lines for the version that a suite is about to
+    get. A sync that breaks off in between leaves its new tests there, and the next one registers
+    exactly those for that suite. The returned rows are fixed before the registry changes.
     """
     if suite is not None:
         suite = config.resolve_suite(suite)
     store.ensure_registry(spark, registry_path)
-    with store.writer_lock(spark, registry_path):
-        registry = store.read_registry(spark, registry_path, suite)
-        checkpoint_folder(spark)
-        rows = sync_rows(tracker, cases, registry, as_of, now, suite, config).checkpoint(eager=True)
-        if export_path is not None:
-            store.export_new_tests(rows, export_path)
-        store.append_registry(rows, registry_path)
-    return rows
+    registry = store.open_registry(spark, registry_path)
+    rows = sync_rows(tracker, cases, flt.for_suite(registry.rows(), suite), as_of, now, suite, config)
+    checkpoint_folder(spark)
+    if export_path is None:
+        rows = rows.checkpoint(eager=True)
+    else:
+        exports = store.open_exports(spark, export_path)
+        saved = flt.for_suite(store.unregistered_exports(registry, exports), suite).withColumn(
+            "last_updated", F.lit(now).cast("timestamp_ntz"))
+        new = rows.join(saved.select("suite").distinct(), "suite", "left_anti").select(saved.columns).checkpoint(eager=True)
+        exports.publish(new, after=registry.versions)
+        rows = new.unionByName(saved)
+    store.add_to_registry(registry, rows)
+    return rows.select("suite", "uri", "uuid", "last_updated")
 
 
 def sync_summary(
@@ -116,12 +125,6 @@ def sync_summary(
     ).select(F.lit(suite).alias("suite"), "existing_uris", "discovered", "added")
 
 
-def _day_range(first: date, last: date) -> list[date]:
-    if first > last:
-        raise ValueError(f"first day {first} is later than last day {last}")
-    return [first + timedelta(days=i) for i in range((last - first).days + 1)]
-
-
 def discovered_by_day(
     tracker: Tracker, cases: DataFrame, suite: str, first: date, last: date, config: Config = DEFAULT_CONFIG
 ) -> DataFrame:
@@ -189,50 +192,64 @@ def registry_backfill(
     """Replay a daily sync from ``first`` to ``last`` and report the day each test was added.
 
     The result equals running :func:`sync_registry` once per day in order, but every day is
-    computed in one pass. Each day's additions are written as their own partition
-    ``work_path/added/added_on=<day>`` and then appended to the registry stamped with that
-    day; a marker per finished day lets a rerun skip finished days and resume at the first
-    unfinished one. Rows that an interrupted attempt already appended are recognised by
-    their presence in the work table, so a rerun neither loses nor doubles them. Returns
-    ``(uri, uuid, added_on)`` for every row added over the span.
+    computed in one pass and saved as a plan, ``work_path/plan``. The registry then gets one
+    version per day with new tests, stamped with that day. A rerun with the same ``work_path``
+    keeps to the plan and goes on after the last day that the registry holds.
+    Returns ``(uri, uuid, added_on)`` for every row added over the span.
     """
     suite = config.resolve_suite(suite)
-    days = _day_range(first, last)
+    if first > last:
+        raise ValueError(f"first day {first} is later than last day {last}")
     store.ensure_registry(spark, registry_path)
-    work = work_path.rstrip("/")
-    added_path = f"{work}/added"
-    with store.writer_lock(spark, registry_path):
-        todo = [d for d in days if not store.path_exists(spark, f"{work}/_done/{d.isoformat()}")]
-        if todo:
-            start = todo[0]
-            registry = store.read_registry(spark, registry_path, suite)
-            if store.path_exists(spark, added_path):
-                earlier_attempt = (
-                    spark.read.schema(ADDED).parquet(added_path)
-                    .where(F.col("added_on") >= F.lit(start))
-                    .select("uri", "uuid")
-                )
-                registry = registry.join(earlier_attempt, ["uri", "uuid"], "left_anti")
-            discovered = discovered_by_day(tracker, cases, suite, start, last, config)
-            additions = backfill_additions(discovered, registry).withColumn("suite", F.lit(suite))
-            checkpoint_folder(spark)
-            additions = additions.checkpoint(eager=True)
-            (
-                additions.select("suite", "uri", "uuid", "added_on")
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("added_on")
-                .parquet(added_path)
-            )
-            current = store.read_registry(spark, registry_path, suite).select("suite", "uri", "uuid")
-            pending = additions.join(current, ["suite", "uri", "uuid"], "left_anti").select(
-                "suite", "uri", "uuid", F.col("added_on").cast("timestamp_ntz").alias("last_updated")
-            )
-            store.append_registry(pending, registry_path)
-            for d in todo:
-                store.create_marker(spark, f"{work}/_done/{d.isoformat()}")
-    added = spark.read.schema(ADDED).parquet(added_path).where(F.col("added_on").between(F.lit(first), F.lit(last)))
-    return added.select("uri", "uuid", F.col("added_on").cast("date").alias("added_on"))
+    registry = store.open_registry(spark, registry_path)
+    current = flt.for_suite(registry.rows(), suite)
+    plan = f"{work_path.rstrip('/')}/plan"
+    if not path_exists(spark, plan):
+        staged = f"{plan}-{uuid.uuid4().hex}"
+        backfill_additions(discovered_by_day(tracker, cases, suite, first, last, config), current).write.parquet(staged)
+        publish(spark, staged, plan)
+    added = spark.read.schema(ADDED).parquet(plan)
+    todo = added.join(current.select("uri", "uuid"), ["uri", "uuid"], "left_anti").withColumn("step", F.datediff("added_on", F.lit(first)))
+    days = todo.select("step").distinct()
+    # A version holds the earlier rows and the new ones of all days up to its own.
+    rows = todo.select(F.lit(suite).alias("suite"), "uri", "uuid", F.col("added_on").cast("timestamp_ntz").alias("last_updated"), F.col("step").alias("from"))
+    rows = rows.unionByName(current.withColumn("from", F.lit(0))).withColumn("step", F.explode(F.sequence(F.col("from"), F.lit((last - first).days))))
+    registry.publish(rows.join(days, "step", "left_semi"), step="step")
+    return added
+
+
+def refreshed_entries(registry: DataFrame, cases: DataFrame, as_of: date, now: datetime, config: Config = DEFAULT_CONFIG) -> DataFrame:
+    """``(suite, uri, uuid, change, last_updated)``: the registry with every URI on its current version ids.
+
+    ``change`` is ``kept``, ``added`` or ``removed``. URIs meet their current versions ignoring case;
+    those without any keep the ids they have. Repeated registry rows become one entry.
+    """
+    current = catalog.current_test_cases(cases, as_of, config.catalog_horizon_days).where(F.col("uuid") != "").select(
+        F.lower("uri").alias("lower_uri"), "uuid").distinct()
+    before = registry.groupBy("suite", "uri", "uuid").agg(F.max("last_updated").alias("last_updated"))
+    uris = before.select("suite", "uri").distinct().withColumn("lower_uri", F.lower("uri"))
+    after = uris.join(current, "lower_uri").select("suite", "uri", "uuid", F.lit(True).alias("current"))
+    updated = after.select("suite", "uri", F.lit(True).alias("updated")).distinct()
+    both = before.withColumn("registered", F.lit(True)).join(after, ["suite", "uri", "uuid"], "full_outer").join(updated, ["suite", "uri"], "left")
+    change = F.when(F.col("registered").isNull(), "added").when(F.col("updated") & F.col("current").isNull(), "removed").otherwise("kept")
+    return both.select("suite", "uri", "uuid", change.alias("change"),
+                       F.when(F.col("registered").isNull(), F.lit(now).cast("timestamp_ntz")).otherwise(F.col("last_updated")).alias("last_updated"))
+
+
+def refresh_registry(
+    spark: SparkSession, cases: DataFrame, registry_path: str, as_of: date, now: datetime, config: Config = DEFAULT_CONFIG
+) -> DataFrame:
+    """Put every registered URI on its current version ids, and return what was kept, added and removed.
+
+    Reports look up runs by version id, so tests that were edited since they were registered would
+    otherwise drop out of them. Each suite changes in one step: a stop leaves its old or its new
+    registry, and running again refreshes the suites that are left.
+    """
+    registry = store.open_registry(spark, registry_path)
+    checkpoint_folder(spark)
+    entries = refreshed_entries(registry.rows(), cases, as_of, now, config).checkpoint(eager=True)
+    registry.publish(entries.where(F.col("change") != "removed"))
+    return entries
 
 
 def registry_uri_map_report(registry: DataFrame) -> DataFrame:

@@ -1,97 +1,50 @@
-"""The registry table: tests registered per suite, stored as Parquet partitioned by ``suite``.
+"""The registry: tests registered per suite, where a suite's rows are always replaced in one step.
 
-The table is append-only. Appends go through Spark's file commit protocol, so a failed job
-leaves no rows behind and readers never see a half-written append. Writers of one registry
-serialise on a lock file created atomically through the Hadoop file system API, which works
-the same on local disk, HDFS and object stores with atomic create.
+See :class:`testpulse.sources.folders.VersionedTable` for how stops and concurrent writers are handled.
 """
 
 from __future__ import annotations
 
-import contextlib
-import time
-import uuid as _uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from testpulse.sources.folders import VersionedTable, make_folder
 from testpulse.sources.schemas import REGISTRY
 
-REGISTRY_COLUMNS = ["suite", "uri", "uuid", "last_updated"]
-
-
-def _fs_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs_path(spark, path)
-    return bool(fs.exists(p))
+def open_registry(spark: SparkSession, path: str) -> VersionedTable:
+    """The registry as it stands now; it need not exist."""
+    return VersionedTable(spark, path, "suite", REGISTRY)
 
 
-def create_marker(spark: SparkSession, path: str) -> bool:
-    """Create an empty file atomically; False if it already exists."""
-    fs, p = _fs_path(spark, path)
-    return bool(fs.createNewFile(p))
+def ensure_registry(spark: SparkSession, path: str) -> None:
+    """Create an empty registry at ``path`` unless one exists. Idempotent."""
+    make_folder(spark, path)
 
 
-def take_over_marker(spark: SparkSession, path: str, older_than_s: float) -> bool:
-    """Renew a marker that its owner left behind; only one caller wins, the others get False."""
-    fs, p = _fs_path(spark, path)
-    if not fs.exists(p):
-        return create_marker(spark, path)
-    made = fs.getFileStatus(p).getModificationTime()
-    if time.time() * 1000 - made < older_than_s * 1000 or not create_marker(spark, f"{path}.{made}"):
-        return False
-    fs.create(p, True).close()
-    return True
+def read_registry(spark: SparkSession, path: str, suite: str | None = None) -> DataFrame:
+    """Registry rows, of one suite or all; a missing registry reads as empty."""
+    rows = open_registry(spark, path).rows()
+    return rows if suite is None else rows.where(F.col("suite") == suite)
 
 
-def remove_marker(spark: SparkSession, path: str) -> None:
-    fs, p = _fs_path(spark, path)
-    fs.delete(p, False)
+def add_to_registry(registry: VersionedTable, rows: DataFrame) -> None:
+    """Give each suite in ``rows`` a version with its earlier rows and these."""
+    suites = rows.select("suite").distinct()
+    registry.publish(registry.rows().join(suites, "suite", "left_semi").unionByName(rows.select(registry.schema.fieldNames())))
 
 
-def ensure_registry(spark: SparkSession, path: str) -> None:
-    """Create an empty registry at ``path`` unless one exists. Idempotent."""
-    if not path_exists(spark, path):
-        spark.createDataFrame([], REGISTRY).write.mode("append").partitionBy("suite").parquet(path)
+def append_registry(rows: DataFrame, path: str) -> None:
+    """Append ``(suite, uri, uuid, last_updated)`` rows to the registry at ``path``."""
+    add_to_registry(open_registry(rows.sparkSession, path), rows)
 
 
-def read_registry(spark: SparkSession, path: str, suite: str | None = None) -> DataFrame:
-    """Registry rows, of one suite or all; a missing registry reads as empty."""
-    if not path_exists(spark, path):
-        df = spark.createDataFrame([], REGISTRY)
-    else:
-        df = spark.read.schema(REGISTRY).parquet(path).select(*REGISTRY_COLUMNS)
-    return df if suite is None else df.where(F.col("suite") == suite)
+def open_exports(spark: SparkSession, path: str) -> VersionedTable:
+    """New ``{uri, uuid}`` records as JSON lines, one folder per suite and registry version."""
+    return VersionedTable(spark, path, "suite", StructType([REGISTRY[c] for c in ("suite", "uri", "uuid")]), "json")
 
 
-def append_registry(rows: DataFrame, path: str) -> None:
-    """Append ``(suite, uri, uuid, last_updated)`` rows, partitioned by suite."""
-    rows.select(*REGISTRY_COLUMNS).write.mode("append").partitionBy("suite").parquet(path)
-
-
-def export_new_tests(rows: DataFrame, path: str) -> None:
-    """Write the added ``{uri, uuid}`` records as JSON lines (replacing an earlier export)."""
-    rows.select("uri", "uuid").write.mode("overwrite").json(path)
-
-
-@contextlib.contextmanager
-def writer_lock(spark: SparkSession, registry_path: str, abandoned_after_s: float = 6 * 3600):
-    """Hold the registry's writer lock for the duration of the block.
-
-    The lock is a file created with an atomic create-if-absent. If another writer holds it,
-    this raises instead of waiting. A lock older than ``abandoned_after_s`` was left by a crashed
-    writer and is taken over, so choose a time that no sync reaches.
-    """
-    lock = f"{registry_path.rstrip('/')}/_writer.lock"
-    if not create_marker(spark, lock) and not take_over_marker(spark, lock, abandoned_after_s):
-        raise RuntimeError(f"registry {registry_path} is locked by another writer ({lock})")
-    token = _uuid.uuid4().hex
-    try:
-        yield token
-    finally:
-        remove_marker(spark, lock)
+def unregistered_exports(registry: VersionedTable, exports: VersionedTable) -> DataFrame:
+    """Tests that a sync exported for a suite's next version before it broke off."""
+    return exports.rows([part for part, number in exports.versions.items() if number == registry.versions.get(part, 0) + 1])

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from testpulse.plans import catalog, registry_sync
+from testpulse.sources import folders
 from testpulse.sources import registry_store as store
 from testpulse.sources.tables import TableSource
 from tests.builders import case, cases_df, issue, registry_df, tracker_dfs
@@ -44,6 +45,16 @@ def seeded_registry(spark, folder):
     return path
 
 
+def exported_tests(folder):
+    found = []
+    for place, _, names in os.walk(folder):
+        for name in names:
+            if name.endswith(".json") and "_staged" not in place:
+                with open(os.path.join(place, name)) as lines:
+                    found += [json.loads(line) for line in lines]
+    return sorted((e["uri"], e["uuid"]) for e in found)
+
+
 def test_sync_adds_new_uris_only_and_second_run_adds_nothing(spark, scratch_dir):
     path = seeded_registry(spark, scratch_dir)
     export = os.path.join(scratch_dir, "export")
@@ -55,12 +66,7 @@ def test_sync_adds_new_uris_only_and_second_run_adds_nothing(spark, scratch_dir)
         (SUITE, "test://s/new", "n1", NOW),
         (SUITE, "test://s/new", "n2", NOW),
     ]
-    exported = []
-    for name in os.listdir(export):
-        if name.endswith(".json"):
-            with open(os.path.join(export, name)) as fh:
-                exported += [json.loads(line) for line in fh]
-    assert sorted((e["uri"], e["uuid"]) for e in exported) == [(r[1], r[2]) for r in rows]
+    assert exported_tests(export) == [(r[1], r[2]) for r in rows]
     registry = store.read_registry(spark, path, SUITE)
     assert registry.count() == 4
     again = registry_sync.sync_registry(spark, small_tracker(spark), small_cases(spark), path, AS_OF, NOW, SUITE)
@@ -75,23 +81,49 @@ def test_sync_creates_missing_registry(spark, scratch_dir):
     assert store.read_registry(spark, path, SUITE).count() == 4
 
 
-def test_writer_lock_refuses_a_second_writer(spark, scratch_dir):
-    path = seeded_registry(spark, scratch_dir)
-    with store.writer_lock(spark, path):
-        with pytest.raises(RuntimeError):
-            registry_sync.sync_registry(spark, small_tracker(spark), small_cases(spark), path, AS_OF, NOW, SUITE)
-    assert registry_sync.sync_registry(spark, small_tracker(spark), small_cases(spark), path, AS_OF, NOW,
-                                       SUITE).count() == 3
+def sync(spark, path, suite=SUITE, **options):
+    return registry_sync.sync_registry(spark, small_tracker(spark), small_cases(spark), path, AS_OF, NOW, suite, **options)
+
+
+class Stopped(Exception):
+    """Stands for a job that dies."""
+
+
+def stop_at(monkeypatch, call):
+    """Let the given renaming of a finished folder (1, 2, ...) and all later ones fail."""
+    calls, rename = [], folders.publish
 
+    def publish(*args):
+        calls.append(args)
+        if len(calls) >= call:
+            raise Stopped
+        return rename(*args)
 
-def test_abandoned_lock_is_taken_over_once(spark, scratch_dir):
+    monkeypatch.setattr(folders, "publish", publish)
+    monkeypatch.setattr(registry_sync, "publish", publish)
+
+
+@pytest.mark.parametrize("step", [1, 2])
+def test_sync_that_stops_is_completed_by_the_next(spark, scratch_dir, monkeypatch, step):
+    path, export = seeded_registry(spark, scratch_dir), os.path.join(scratch_dir, "export")
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        stop_at(patch, step)
+        sync(spark, path, export_path=export)
+    assert store.read_registry(spark, path).count() == 1
+    assert len(exported_tests(export)) == (0 if step == 1 else 3)
+    assert sync(spark, path, export_path=export).count() == 3
+    assert store.read_registry(spark, path).count() == 4 and len(exported_tests(export)) == 3
+    assert sync(spark, path, export_path=export).count() == 0  # and the export stays
+    assert store.read_registry(spark, path).count() == 4 and len(exported_tests(export)) == 3
+
+
+def test_writers_of_one_suite_exclude_each_other(spark, scratch_dir):
     path = seeded_registry(spark, scratch_dir)
-    lock = f"{path}/_writer.lock"
-    assert store.create_marker(spark, lock)  # as left by a writer that died
-    assert not store.take_over_marker(spark, lock, 3600)
-    with store.writer_lock(spark, path, abandoned_after_s=0):
-        assert store.path_exists(spark, lock)
-    assert not store.path_exists(spark, lock)
+    first, second = store.open_registry(spark, path), store.open_registry(spark, path)
+    store.add_to_registry(first, registry_df(spark, [(SUITE, "test://s/x", "x", NOW)]))
+    with pytest.raises(folders.ConcurrentChange, match=SUITE):
+        store.add_to_registry(second, registry_df(spark, [(SUITE, "test://s/y", "y", NOW), ("suite-b", "test://s/y", "y", NOW)]))
+    assert {(r.suite, r.uuid) for r in store.read_registry(spark, path).collect()} == {(SUITE, "k1"), (SUITE, "x"), ("suite-b", "y")}
 
 
 def test_sync_summary_counts(spark):
@@ -129,21 +161,40 @@ def test_backfill_matches_day_by_day_sync(spark, scratch_dir):
         F.col("suite") == suite).count() + len(got_rows)
 
 
-def test_backfill_resumes_after_an_interrupted_append(spark, scratch_dir):
-    """An attempt that wrote its day rows and appended them, but marked no day, is resumed."""
-    tracker, cases = small_tracker(spark), small_cases(spark)
-    path = seeded_registry(spark, scratch_dir)
-    work = os.path.join(scratch_dir, "work")
-    first = registry_sync.registry_backfill(spark, tracker, cases, path, work, SUITE, date(2025, 6, 1),
-                                            date(2025, 6, 3))
-    first_rows = sorted(tuple(r) for r in first.collect())
-    for d in ("2025-06-01", "2025-06-02", "2025-06-03"):
-        store.remove_marker(spark, f"{work}/_done/{d}")
-    again = registry_sync.registry_backfill(spark, tracker, cases, path, work, SUITE, date(2025, 6, 1),
-                                            date(2025, 6, 3))
-    assert sorted(tuple(r) for r in again.collect()) == first_rows
-    assert [r[2] for r in first_rows] == [date(2025, 6, 1)] * 3
-    assert store.read_registry(spark, path, SUITE).count() == 4
+@pytest.mark.parametrize("step", [1, 2, 3, 4])
+def test_backfill_resumes_after_the_last_stored_day(spark, scratch_dir, monkeypatch, step):
+    path, work = seeded_registry(spark, scratch_dir), os.path.join(scratch_dir, "work")
+    cases = cases_df(spark, [case(f"2025-06-0{d}", f"v{d}", uri) for d, uri in ((1, "test://s/new"), (2, "test://s/new"), (3, "test://s/other"))])
+
+    def backfill():
+        return sorted(tuple(r) for r in registry_sync.registry_backfill(
+            spark, small_tracker(spark), cases, path, work, SUITE, date(2025, 6, 1), date(2025, 6, 4)).collect())
+
+    want = [("test://s/Other", "v3", date(2025, 6, 3)), ("test://s/new", "v1", date(2025, 6, 1))]
+    if step < 4:  # the plan and two days are renamed into place
+        with monkeypatch.context() as patch, pytest.raises(Stopped):
+            stop_at(patch, step)
+            backfill()
+    assert store.read_registry(spark, path).count() == (2 if step == 3 else 1)
+    assert backfill() == want == backfill()
+    added = [(r.uri, r.uuid, r.last_updated.date()) for r in store.read_registry(spark, path).collect() if r.uuid != "k1"]
+    assert sorted(added) == want
+
+
+def test_refresh_replaces_outdated_versions(spark, scratch_dir):
+    path, old = os.path.join(scratch_dir, "registry"), datetime(2025, 1, 1)
+    store.append_registry(registry_df(spark, [
+        (SUITE, "test://s/Known", "k1", old), (SUITE, "test://s/Known", "k1", None), (SUITE, "test://s/new", "n1", None),
+        (SUITE, "test://s/gone", "g", old), ("suite-b", "test://s/other", "x", old)]), path)
+
+    def refresh():
+        return sorted(tuple(r) for r in registry_sync.refresh_registry(spark, small_cases(spark), path, AS_OF, NOW).collect())
+
+    kept = [(SUITE, "test://s/gone", "g", "kept", old), (SUITE, "test://s/new", "n1", "kept", None)]
+    assert refresh() == sorted([*kept, (SUITE, "test://s/Known", "k1", "removed", old), (SUITE, "test://s/Known", "k2", "added", NOW),
+                                (SUITE, "test://s/new", "n2", "added", NOW), ("suite-b", "test://s/other", "x", "removed", old),
+                                ("suite-b", "test://s/other", "o1", "added", NOW)])
+    assert {r[3] for r in refresh()} == {"kept"} and store.read_registry(spark, path).count() == 5
 
 
 def test_backfill_of_one_day_equals_sync(spark, scratch_dir):
