@@ -51,13 +51,15 @@ def suite_scorecard(
     """
     flt.check_range(start, end)
     flt.check_days(days)
+    window_start = as_of - timedelta(days=int(days))
     in_range = flt.day_between(start, end)
-    in_window = flt.day_between(as_of - timedelta(days=int(days)), as_of)
+    in_window = flt.day_between(window_start, as_of)
     status = F.col("msg.status")
     final = status.isin(*config.final_statuses)
     uuid = F.col("msg.testcase_uuid")
     per_uuid = (
-        runs.where((in_range | in_window) & (F.col("msg.runner") == config.runner) & uuid.isNotNull())
+        flt.date_range(runs, min(start, window_start), max(end, as_of))
+        .where((in_range | in_window) & (F.col("msg.runner") == config.runner) & uuid.isNotNull())
         .groupBy(uuid.alias("testcase_uuid"))
         .agg(
             count_where(in_range & final & (status == config.passed_status)).alias("_passed"),
@@ -309,29 +311,31 @@ def run_data_quality(
     """Per arrival day: rows, repeated rows, missing ids, non-final statuses, unregistered and late rows.
 
     Identical rows are folded first (NULLs equal), then counted per day and version with
-    their multiplicity, so the registry join sees one row per day and version. Counting
-    repeats exactly means grouping on whole rows, the widest shuffle of the library; a daily
+    their multiplicity, so the registry join sees one row per day and version. Identical rows
+    are found by a 128-bit fingerprint, so their texts are read but not shuffled. A daily
     job passes ``start`` and ``end`` to profile only the days that arrived, which prunes the
     scan to those days. Without them every day is profiled.
     """
     if start is not None or end is not None:
         runs = runs.where(flt.day_between(start, end))
-    folded = runs.groupBy("datestr", "ts", "msg").agg(F.count(F.lit(1)).alias("n"))
-    uuid = F.col("msg.testcase_uuid")
     status = F.col("msg.status")
+    facts = runs.select(
+        "datestr", F.col("msg.testcase_uuid").alias("testcase_uuid"),
+        (status.isNull() | ~status.isin(*config.final_statuses)).alias("non_final"),
+        (C.event_day("datestr") > F.to_date("ts")).alias("late"), *C.fingerprint(runs))
+    folded = facts.groupBy(*facts.columns).agg(F.count(F.lit(1)).alias("n"))
+    uuid = F.col("testcase_uuid")
     missing = uuid.isNull() | (uuid == "")
-    non_final = status.isNull() | ~status.isin(*config.final_statuses)
-    late = C.event_day("datestr") > F.to_date("ts")
 
     def n_where(cond):
         return F.sum(F.when(cond, F.col("n")).otherwise(F.lit(0))).cast("long")
 
-    per = folded.groupBy("datestr", uuid.alias("testcase_uuid")).agg(
+    per = folded.groupBy("datestr", "testcase_uuid").agg(
         F.sum("n").alias("rows"),
         F.count(F.lit(1)).alias("distinct_rows"),
         n_where(missing).alias("missing_uuid"),
-        n_where(non_final).alias("non_final_status"),
-        n_where(late).alias("late_rows"),
+        n_where(F.col("non_final")).alias("non_final_status"),
+        n_where(F.col("late")).alias("late_rows"),
     )
     known = registry.select(F.col("uuid").alias("testcase_uuid")).distinct().withColumn("_known", F.lit(True))
     flagged = per.join(known, "testcase_uuid", "left")

@@ -345,14 +345,15 @@ def failing_action_counts(failing: DataFrame) -> DataFrame:
     actions = F.coalesce(C.failed_actions("msg.test_scopes"), F.array().cast("array<string>"))
     with_run_marker = F.concat(F.array(F.lit(None).cast("string")), actions)
     return (
-        failing.select(_uuid().alias("testcase_uuid"), F.explode(with_run_marker).alias("action"), "datestr", "ts", "msg")
+        failing.select(
+            _uuid().alias("testcase_uuid"), F.explode(with_run_marker).alias("action"), "datestr", "ts",
+            *(f"msg.{name}" for name in ("status", "test_stability_type", "tenancy", "stdout_uri", "stderr_uri")),
+        )
         .groupBy("testcase_uuid", "action")
         .agg(
             F.count(F.lit(1)).alias("occurrences"),
             pick(
-                ["datestr", "ts", "msg.stdout_uri"],
-                ["msg.status", "msg.test_stability_type", "msg.tenancy", "msg.stdout_uri", "msg.stderr_uri"],
-                last=True,
+                ["datestr", "ts", "stdout_uri"], ["status", "test_stability_type", "tenancy", "stdout_uri", "stderr_uri"], last=True
             ).alias("_newest"),
         )
     )
@@ -568,7 +569,8 @@ def change_scoped_reliability(
     """
     flt.check_range(start, end)
     case_mult = cases.groupBy("uuid", "uri").agg(F.count(F.lit(1)).alias("_case_rows"))
-    counted = flt.counted_runs(flt.date_range(runs, start, end), config)
+    versions = cases.select(F.col("uuid").alias("_uuid")).distinct()
+    counted = flt.counted_runs(flt.date_range(runs, start, end), config).join(versions, _uuid() == F.col("_uuid"), "left_semi")
     run_counts = counted.groupBy(
         _uuid().alias("uuid"), F.col("msg.pipelinerun_uuid").alias("_pipeline_uuid")
     ).agg(count_where(_is_passed(config)).alias("_passed"), F.count(F.lit(1)).alias("_total"))
