@@ -2,10 +2,14 @@
 
 The join is a sparse product of the document by n-gram matrix with itself, cut down by bounds that
 follow from set sizes. Two sets of similarity ``t`` share one of their ``n - ceil(t n) + 1`` rarest
-n-grams, so only those columns are multiplied, and only for pairs whose sizes allow ``t``. Equal
-sets are one row of the matrix. Groups of close copies are first linked through a leader that shares
+n-grams, so only those columns are multiplied, in blocks of rows, and only for pairs whose sizes allow
+``t``. For pairs that meet, the overlap is then added up over 256 blocks of n-grams, as the smaller of both
+counts in each block; that sum is never too small, so pairs below the bound are dropped. What is left is
+checked on full sets.
+
+Equal sets are one row of the matrix. Groups of close copies are first linked through a leader that shares
 a min-hash band with them; the product then only looks for links between such groups, so a group of
-``m`` copies costs about ``m`` comparisons, not their square. Every link is checked on full sets.
+``m`` copies costs about ``m`` comparisons, not their square.
 """
 
 from __future__ import annotations
@@ -14,18 +18,21 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from testpulse.llm import bloom
 from testpulse.llm.components import components
 from testpulse.llm.hashing import mix, run_hashes, word_hashes
-from testpulse.llm.tables import stored
+from testpulse.llm.tables import scratch_folder, stored
 
 _LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 # N-grams are counted in so many hashed cells; the counts only decide which n-grams come first.
 _CELLS = 1 << 18
 _BANDS, _BAND_ROWS = 6, 2
+_BLOCK_ROWS = 2000
+_PAIRS_AT_ONCE = 1 << 21
 
 
 def shingles(text: bytes | None, words: int) -> np.ndarray:
@@ -55,61 +62,118 @@ def _count_cells(words: int) -> Callable:
     return run
 
 
+def _overlap_blocks(grams: np.ndarray) -> bytes:
+    """How many n-grams lie in each of 256 blocks of n-grams; 255 stands for more, too."""
+    return np.minimum(np.bincount((grams >> np.uint64(8)).astype(np.uint8), minlength=256), 255).astype(np.uint8).tobytes()
+
+
 def _describe(words: int, percent: int, counts: np.ndarray) -> Callable:
-    """Per document: set size, class, its rarest n-grams and its min-hash bands."""
+    """Per document: set size, class, counts by block, its rarest n-grams and its min-hash bands."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, classes, rare, bands = [], [], [], []
-            for text in batch.column(1):
+            sizes, classes, blocks, rare, bands = [], [], [], [], []
+            for text in batch.column(2):
                 grams = shingles(text.as_py(), words)
                 n = len(grams)
                 sizes.append(n)
                 classes.append(_class(grams) if n else None)
+                blocks.append(_overlap_blocks(grams) if n else None)
                 first = n - -(-percent * n // 100) + 1
                 rare.append(grams[np.lexsort((grams, counts[_cell(grams)]))[:first]].view(np.int64) if n else [])
                 lows = [mix(grams ^ np.uint64(7919 * (i + 1))).min() for i in range(_BANDS * _BAND_ROWS)] if n else []
                 bands.append(run_hashes(np.array(lows, np.uint64), _BAND_ROWS)[::_BAND_ROWS].view(np.int64) if n else [])
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(classes, pa.binary()),
+                [batch.column(0), batch.column(1), pa.array(sizes, pa.int64()), pa.array(classes, pa.binary()), pa.array(blocks, pa.binary()),
                  pa.array(rare, pa.list_(pa.int64())), pa.array(bands, pa.list_(pa.int64()))],
-                ["id", "n", "class", "rare", "bands"])
+                ["id", "text_hash", "n", "class", "blocks", "rare", "bands"])
 
     return run
 
 
-def _cross_pairs(percent: int) -> Callable:
-    """From rows sorted by n-gram, pairs of one n-gram's sets that lie in different groups."""
+def _may_link(rows: pa.Table, i: np.ndarray, j: np.ndarray, percent: int) -> np.ndarray:
+    """Which pairs lie in different groups and can still share enough n-grams.
+
+    If the n-gram they meet at is the first that they share, they share at most what follows it in the
+    smaller rest of both sets.
+    """
+    n, left, group = (rows[c].to_numpy() for c in ("n", "left", "group"))
+    return (group[i] != group[j]) & (np.minimum(left[i], left[j]) * (100 + percent) >= percent * (n[i] + n[j]))
+
+
+def _pairs_within(rows: pa.Table, ends: np.ndarray, percent: int) -> Iterator[pa.RecordBatch]:
+    """Pairs of each row with the later ones of its n-gram; ``ends`` has where the n-gram's rows end."""
+    partners = ends - np.arange(len(ends)) - 1
+    total, at = np.concatenate([[0], np.cumsum(partners)]), 0
+    while at < len(ends):
+        to = max(at + 1, int(np.searchsorted(total, total[at] + _PAIRS_AT_ONCE, "right")) - 1)
+        i = np.repeat(np.arange(at, to), partners[at:to])
+        j = i + 1 + np.arange(len(i)) - np.repeat(total[at:to] - total[at], partners[at:to])
+        fits = _may_link(rows, i, j, percent)
+        yield _as_pairs(rows, i[fits], rows, j[fits])
+        at = to
+
+
+def _as_pairs(a: pa.Table, i: np.ndarray, b: pa.Table, j: np.ndarray) -> pa.RecordBatch:
+    """Distinct pairs of classes, the smaller first, in the columns of :data:`_MEETINGS`."""
+    x, y = a["class"].combine_chunks().take(pa.array(i)), b["class"].combine_chunks().take(pa.array(j))
+    swap = pc.less(y, x)
+    pairs = pa.table({"a": pc.if_else(swap, y, x), "b": pc.if_else(swap, x, y)}).group_by(["a", "b"]).aggregate([])
+    nothing = [pa.nulls(len(pairs), kind) for kind in (pa.int64(), pa.int32(), pa.binary())]
+    return pa.RecordBatch.from_arrays([*(pairs[c].combine_chunks() for c in ("a", "b")), *nothing], ["a", "b", "gram", "block", "rows"])
+
 
-    def pairs(group: np.ndarray, n: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        for i in range(len(n) - 1):
-            other = n[i + 1 :]
-            fits = (group[i + 1 :] != group[i]) & (100 * np.minimum(other, n[i]) >= percent * np.maximum(other, n[i]))
-            j = np.flatnonzero(fits) + i + 1
-            if len(j):
-                yield np.full(len(j), i), j
+_MEETINGS = "a binary, b binary, gram bigint, block int, rows binary"
+
+
+def _packed(rows: pa.Table) -> bytes:
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, rows.schema) as writer:
+        writer.write_table(rows)
+    return sink.getvalue().to_pybytes()
+
+
+def _meet(percent: int) -> Callable:
+    """From rows sorted by n-gram, pairs of one n-gram's sets that may link.
+
+    An n-gram with more than :data:`_BLOCK_ROWS` rows is passed on in blocks, whose pairs are left to other
+    tasks, so no task holds or compares more.
+    """
+
+    def block(gram: int, number: int, rows: pa.Table) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.nulls(1, pa.binary()), pa.nulls(1, pa.binary()), pa.array([gram]), pa.array([number], pa.int32()),
+                                           pa.array([_packed(rows)], pa.binary())], ["a", "b", "gram", "block", "rows"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rest = None
+        rest, number = None, 0  # rows of the last n-gram so far, and how many of its blocks are out
         for batch in _with_end(batches):
-            rows = [x for x in (rest, batch) if x is not None and x.num_rows]
-            if not rows:
+            parts = [x for x in (rest, None if batch is None else pa.Table.from_batches([batch])) if x is not None and len(x)]
+            if not parts:
                 continue
-            table = pa.Table.from_batches(rows).combine_chunks()
-            gram = table["gram"].to_numpy()
-            cuts = np.flatnonzero(np.diff(gram)) + 1
-            if batch is not None:  # the last n-gram may go on in the next batch
-                last = int(cuts[-1]) if len(cuts) else 0
-                rest, table, gram = table.slice(last).to_batches()[0], table.slice(0, last), gram[:last]
-                cuts = cuts[:-1]
-            starts, ends = np.r_[0, cuts], np.r_[cuts, len(gram)]
-            many = ends - starts > 1
-            classes = table["class"].combine_chunks() if table.num_rows else None
-            groups = table["group"].combine_chunks().dictionary_encode().indices.to_numpy() if table.num_rows else None
-            sizes = table["n"].to_numpy()
-            for a, b in zip(starts[many], ends[many]):
-                for i, j in pairs(groups[a:b], sizes[a:b]):
-                    yield pa.RecordBatch.from_arrays([classes.take(pa.array(i + a)), classes.take(pa.array(j + a))], ["a", "b"])
+            rows = pa.concat_tables(parts).combine_chunks()
+            gram = rows["gram"].to_numpy()
+            starts = np.append(0, np.flatnonzero(gram[1:] != gram[:-1]) + 1)
+            ends = np.append(starts[1:], len(gram))
+            whole = len(starts) if batch is None else len(starts) - 1
+            first = 0
+            if number and whole:  # the end of an n-gram that is in blocks already
+                yield block(gram[0], number, rows.slice(0, ends[0]))
+                first, number = 1, 0
+            large = np.flatnonzero(ends[first:whole] - starts[first:whole] > _BLOCK_ROWS) + first
+            for g in large:
+                for k, at in enumerate(range(starts[g], ends[g], _BLOCK_ROWS)):
+                    yield block(gram[at], k, rows.slice(at, min(_BLOCK_ROWS, ends[g] - at)))
+            kept = np.setdiff1d(np.arange(first, whole), large)
+            kept = kept[ends[kept] - starts[kept] > 1]
+            sizes = ends[kept] - starts[kept]
+            if len(kept):
+                after = np.cumsum(sizes)
+                chosen = np.arange(after[-1]) + np.repeat(starts[kept] - (after - sizes), sizes)
+                yield from _pairs_within(rows.take(pa.array(chosen)), np.repeat(after, sizes), percent)
+            rest = None if batch is None else rows.slice(starts[-1])
+            while rest is not None and len(rest) > _BLOCK_ROWS:
+                yield block(gram[-1], number, rest.slice(0, _BLOCK_ROWS))
+                rest, number = rest.slice(_BLOCK_ROWS), number + 1
 
     return run
 
@@ -119,19 +183,59 @@ def _with_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | No
     yield None
 
 
+def _meet_blocks(percent: int) -> Callable:
+    """Pairs between two blocks of one n-gram, or within one."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for x, y in zip(batch.column(0), batch.column(1)):
+                a = pa.ipc.open_stream(x.as_py()).read_all()
+                if y.as_py() is None:
+                    yield from _pairs_within(a, np.full(len(a), len(a)), percent)
+                    continue
+                b = pa.ipc.open_stream(y.as_py()).read_all()
+                both = pa.concat_tables([a, b]).combine_chunks()
+                i, j = (k.ravel() for k in np.meshgrid(np.arange(len(a)), np.arange(len(b)) + len(a), indexing="ij"))
+                fits = _may_link(both, i, j, percent)
+                yield _as_pairs(both, i[fits], both, j[fits])
+
+    return run
+
+
+def _across(postings: DataFrame, percent: int, folder: str) -> DataFrame:
+    """Pairs ``(a, b)`` of classes of different groups that share one of their rarest n-grams."""
+    met = stored(postings.repartition("gram").sortWithinPartitions("gram").mapInArrow(_meet(percent), _MEETINGS), "meetings", folder)
+    blocks = met.where("gram is not null")
+    other = blocks.select("gram", F.col("block").alias("other"), F.col("rows").alias("other_rows"))
+    between = blocks.join(other, "gram").where("other >= block").select("rows", F.when(F.col("other") > F.col("block"), F.col("other_rows")).alias("other_rows"))
+    return met.where("gram is null").union(between.repartition(F.rand(1)).mapInArrow(_meet_blocks(percent), _MEETINGS)).select("a", "b")
+
+
+def _bounded(percent: int) -> Callable:
+    """Pairs whose overlap, added up over the blocks of n-grams, can be large enough."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            x, y = (np.frombuffer(b"".join(batch[c].to_pylist()), np.uint8).reshape(-1, 256) for c in ("blocks_a", "blocks_b"))
+            least = np.minimum(x, y)
+            most = least.sum(axis=1, dtype=np.int64)
+            enough = most * (100 + percent) >= percent * (batch["n_a"].to_numpy() + batch["n_b"].to_numpy())
+            yield batch.select(["a", "b", "hash_a", "hash_b"]).filter(pa.array(enough | (least == 255).any(axis=1)))
+
+    return run
+
+
 def _sets(words: int, wanted: np.ndarray) -> Callable:
+    """Sets of the texts whose hash may be wanted, each with its class."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            classes, sets = [], []
-            seen = set()
-            for text in batch.column(0):
-                grams = shingles(text.as_py(), words)
-                key = _class(grams)
-                if len(grams) and key not in seen and bloom.may_contain(wanted, np.frombuffer(key[:8], ">u8").astype(np.uint64))[0]:
-                    seen.add(key)
-                    classes.append(key)
-                    sets.append(grams.tobytes())
-            yield pa.RecordBatch.from_arrays([pa.array(classes, pa.binary()), pa.array(sets, pa.binary())], ["class", "grams"])
+            found = bloom.may_contain(wanted, batch.column(0).to_numpy().view(np.uint64))
+            sets = [shingles(text.as_py(), words) for text in batch.column(1).filter(pa.array(found))]
+            yield pa.RecordBatch.from_arrays([pa.array([_class(x) for x in sets], pa.binary()), pa.array([x.tobytes() for x in sets], pa.binary())],
+                                             ["class", "grams"])
 
     return run
 
@@ -149,15 +253,17 @@ def _similar(percent: int) -> Callable:
     return run
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+def _verified(pairs: DataFrame, classes: DataFrame, texts: DataFrame, words: int, percent: int, folder: str) -> DataFrame:
     """The pairs of classes whose full sets are similar enough."""
-    pairs = stored(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a <> b").distinct(), "pairs")
-    ends = pairs.select("a").union(pairs.select("b"))
-    key = F.conv(F.hex(F.substring("a", 1, 8)), 16, -10).cast("long")
-    wanted = bloom.build(ends.select(key))
-    sets = stored(texts.mapInArrow(_sets(words, wanted), "class binary, grams binary").dropDuplicates(["class"]), "sets")
+    pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a <> b").distinct()
+    for side in ("a", "b"):
+        pairs = pairs.join(classes.select(F.col("class").alias(side), F.col("n").alias(f"n_{side}"), F.col("blocks").alias(f"blocks_{side}"),
+                                          F.col("text_hash").alias(f"hash_{side}")), side)
+    pairs = stored(pairs.mapInArrow(_bounded(percent), "a binary, b binary, hash_a bigint, hash_b bigint"), "pairs", folder)
+    wanted = bloom.build(pairs.select("hash_a").union(pairs.select("hash_b")))
+    sets = stored(texts.mapInArrow(_sets(words, wanted), "class binary, grams binary").dropDuplicates(["class"]), "sets", folder)
     return stored(pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b").select("a", "b", "x", "y").mapInArrow(
-        _similar(percent), "a binary, b binary"), "similar")
+        _similar(percent), "a binary, b binary"), "similar", folder)
 
 
 def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_column: str = "doc_id",
@@ -167,31 +273,38 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_column
     Documents link when their sets' Jaccard similarity is at least ``percent`` / 100. Words are runs
     without ASCII white space, A-Z lower-cased. Null, empty and blank texts have no n-grams and link
     with nothing. Repeated rows are documents of their own. A null id never names a component unless
-    all of its ids are null. Other columns are ignored.
+    all of its ids are null. No documents give no rows. Texts may have any length. Other columns are
+    ignored. Intermediate tables are removed before the result is returned.
     """
-    texts = docs.select(F.col(text_column).cast("binary").alias("text"))
-    counted = texts.mapInArrow(_count_cells(words), "cell bigint, n bigint").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    with scratch_folder(docs.sparkSession) as folder:
+        return stored(_groups(docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("binary").alias("text")), words, percent, folder).select(
+            F.col("id").alias(id_column), F.col("n").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id")), "groups")
+
+
+def _groups(docs: DataFrame, words: int, percent: int, folder: str) -> DataFrame:
+    counted = docs.select("text").mapInArrow(_count_cells(words), "cell bigint, n bigint").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros(_CELLS, np.int64)
     counts[counted["cell"].to_numpy()] = counted["n"].to_numpy()
 
-    id_type = docs.schema[id_column].dataType.simpleString()
-    rows = stored(docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("binary").alias("text")).mapInArrow(
-        _describe(words, percent, counts), f"id {id_type}, n bigint, class binary, rare array<bigint>, bands array<bigint>"), "rows")
-    classes = rows.where("class is not null").dropDuplicates(["class"])
+    texts = docs.select(F.xxhash64("text").alias("text_hash"), "text")
+    rows = stored(docs.select("id", F.xxhash64("text").alias("text_hash"), "text").mapInArrow(
+        _describe(words, percent, counts), f"id {docs.schema['id'].dataType.simpleString()}, text_hash bigint, n bigint, class binary, blocks binary, "
+        "rare array<bigint>, bands array<bigint>"), "rows", folder)
+    classes = stored(rows.where("class is not null").drop("id").dropDuplicates(["class"]), "classes", folder)
 
     banded = classes.select("class", F.posexplode("bands").alias("band", "low"))
     leaders = banded.groupBy("band", "low").agg(F.min("class").alias("leader"), F.count("*").alias("m")).where("m > 1")
     close = _verified(banded.join(leaders, ["band", "low"]).select(F.col("class").alias("a"), F.col("leader").alias("b")),
-                      texts, words, percent)
-    groups = stored(components(close), "groups")
+                      classes, texts, words, percent, folder)
+    groups = stored(components(close, folder), "groups", folder)
 
+    # Hashes stand for groups here: two groups with one hash would not be compared, which takes 64 equal bits.
     postings = classes.join(groups.withColumnRenamed("id", "class"), "class", "left").select(
-        F.explode("rare").alias("gram"), "class", F.coalesce("component_id", "class").alias("group"), "n")
-    across = postings.repartition("gram").sortWithinPartitions("gram").mapInArrow(_cross_pairs(percent), "a binary, b binary")
-    links = close.union(_verified(across, texts, words, percent))
+        "class", F.xxhash64(F.coalesce("component_id", "class")).alias("group"), "n", F.posexplode("rare").alias("place", "gram")).select(
+        "gram", "class", "group", "n", (F.col("n") - F.col("place")).alias("left"))
+    links = close.union(_verified(_across(postings, percent, folder), classes, texts, words, percent, folder))
 
-    joined = rows.join(components(links).toDF("class", "group"), "class", "left").withColumn(
+    joined = rows.select("id", "n", "class").join(components(links, folder).toDF("class", "group"), "class", "left").withColumn(
         "group", F.coalesce("group", "class"))
     smallest = joined.where("group is not null").groupBy("group").agg(F.min("id").alias("component_id"))
-    return joined.join(smallest, "group", "left").select(
-        F.col("id").alias(id_column), F.col("n").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id"))
+    return joined.join(smallest, "group", "left")
