@@ -12,7 +12,7 @@ import dataclasses
 from pyspark.sql import DataFrame, SparkSession
 
 from testpulse.config import ReportParams
-from testpulse.plans import catalog, failures, forecast, history, insights, outages, quarantine, registry_sync, reports, risk, story_repairs
+from testpulse.plans import catalog, error_families, failures, forecast, history, insights, outages, quarantine, registry_sync, reports, risk, story_repairs
 from testpulse.sources import loaders
 from testpulse.sources.tables import TableSource
 from testpulse.streaming import counts, upsert
@@ -529,6 +529,12 @@ def build_failure_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return failures.build_failure_report(spark, t.test_runs(), t.registry(), work_folder(spark, "failure_report"), p.config)
 
 
+def error_families_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Families of failures with nearly the same error trace, across tests and suites."""
+    t, p = _setup(spark, tables_dir)
+    return error_families.error_families(t.failure_report())
+
+
 def reliability_shifts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The day on which each registered test's pass rate changed most."""
     t, p = _setup(spark, tables_dir)
