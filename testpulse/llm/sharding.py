@@ -1,9 +1,9 @@
 """Shuffle rows uniformly into shards whose row counts differ by at most one.
 
-Rows fall into buckets by hash. How many rows each bucket sends to each shard is drawn from the
-multivariate hypergeometric distribution, which is how a uniform shuffle of all rows would spread
-them. Rows are put in random order within their bucket and dealt out by those counts, and put in
-random order again within their shard. Only row counts reach Spark's driver.
+Every task puts its own rows in random order. How many of them go to each shard is drawn from the
+multivariate hypergeometric distribution, which is how a uniform shuffle of all rows would spread them.
+The rows are dealt out by those counts, exchanged once, and put in random order again within their shard.
+Only row counts reach Spark's driver.
 """
 
 from __future__ import annotations
@@ -14,71 +14,82 @@ from pyspark.sql import functions as F
 
 from testpulse.llm.tables import stored
 
-ROWS_PER_BUCKET = 20_000
+ROWS_PER_PIECE = 20_000
+# Numpy draws from urns of fewer balls than this.
+_LARGEST_URN = 1_000_000_000
 
 
-def communication_matrix(bucket_rows: list[int], shards: int, seed: int) -> np.ndarray:
-    """Rows that each bucket sends to each shard; rows and columns have their exact totals."""
-    total = sum(bucket_rows)
+def communication_matrix(part_rows: list[int], shards: int, seed: int) -> np.ndarray:
+    """Rows that each part sends to each shard; rows and columns have their exact totals."""
+    total = sum(part_rows)
     left = np.array([total // shards + (s < total % shards) for s in range(shards)], np.int64)
-    draw, out = np.random.default_rng(seed), np.zeros((len(bucket_rows), shards), np.int64)
-    for bucket, rows in enumerate(bucket_rows):
+    draw, out = np.random.default_rng(seed), np.zeros((len(part_rows), shards), np.int64)
+    for part, rows in enumerate(part_rows):
         for shard in range(shards - 1):  # one binary split after another
             rest = int(left[shard + 1 :].sum())
-            out[bucket, shard] = _draw(draw, int(left[shard]), rest, rows)
-            rows -= out[bucket, shard]
-        out[bucket, -1] = rows
-        left -= out[bucket]
+            out[part, shard] = _draw(draw, int(left[shard]), rest, rows)
+            rows -= out[part, shard]
+        out[part, -1] = rows
+        left -= out[part]
     return out
 
 
 def _draw(draw: np.random.Generator, good: int, bad: int, rows: int) -> int:
-    """A hypergeometric draw; a rounded normal one from a billion rows on, which numpy doesn't take."""
-    if good + bad < 1_000_000_000:
-        return int(draw.hypergeometric(good, bad, rows)) if rows and good else 0
-    # Normal approximation: its error is far below one row's share at such counts.
-    total = good + bad
-    mean = rows * good / total
-    sd = (mean * bad / total * (total - rows) / (total - 1)) ** 0.5
-    return int(min(max(round(draw.normal(mean, sd)), rows - bad, 0), good, rows))
+    """How many of ``rows`` balls drawn from an urn are good: a hypergeometric draw, exact at any size.
 
-
-def _bucketed(rows: DataFrame, group: list[str], order: Column) -> DataFrame:
-    return rows.withColumn("place", F.row_number().over(Window.partitionBy(*group).orderBy(order, "key", "tie")))
-
-
-def shard(docs: DataFrame, key: Column, shards: int, payload: dict[str, Column], seed: int = 0) -> DataFrame:
+    From a large urn every ball is first taken or left by itself, which gives about ``rows`` balls. Random
+    ones of them are put back, or random others taken, until there are as many as asked for.
+    """
+    taken = 0
+    while good + bad >= _LARGEST_URN:
+        if rows < 50:
+            for _ in range(rows):
+                hit = int(draw.integers(good + bad) < good)
+                taken, good, bad = taken + hit, good - hit, bad - 1 + hit
+            return taken
+        share = rows / (good + bad)
+        x, y = int(draw.binomial(good, share)), int(draw.binomial(bad, share))
+        if x + y >= rows:
+            return taken + x - _draw(draw, x, y, x + y - rows)
+        taken, good, bad, rows = taken + x, good - x, bad - y, rows - x - y
+    return taken + (int(draw.hypergeometric(good, bad, rows)) if rows and good else 0)
+
+
+def shard(docs: DataFrame, shards: int, payload: dict[str, Column], seed: int = 0) -> DataFrame:
     """``payload`` columns of every row with its ``shard`` (from 0) and ``slot`` (gapless from 0).
 
-    ``key`` is a 64-bit hash that tells rows apart. Rows with equal keys are still dealt out one by
-    one, and a key that many rows share is spread over buckets. No rows give an empty table.
+    Equal rows are dealt out one by one. No rows give an empty table.
     """
     if shards < 1:
         raise ValueError("shards must be at least 1")
-    rows = stored(docs.select(key.alias("key"), F.monotonically_increasing_id().alias("tie"), *[
-        column.alias(name) for name, column in payload.items()]), "rows")
-    buckets = max(1, -(-rows.count() // ROWS_PER_BUCKET))
-    rows = rows.withColumn("bucket", F.pmod(F.xxhash64(F.lit(seed), "key", "tie"), F.lit(buckets)).cast("int"))
-    counts = {r["bucket"]: r["count"] for r in rows.groupBy("bucket").count().toLocalIterator()}
-    matrix = communication_matrix([counts.get(b, 0) for b in range(buckets)], shards, seed)
-    ends = rows.sparkSession.createDataFrame(
-        [(b, line) for b, line in enumerate(matrix.cumsum(axis=1).tolist())], "bucket int, ends array<bigint>")
-    dealt = _bucketed(rows, ["bucket"], F.xxhash64(F.lit(seed + 1), "key", "tie")).join(ends, "bucket").withColumn(
-        "shard", F.size(F.filter("ends", lambda end: end < F.col("place"))))
-    # The second shuffle: random pieces of each shard, each in random order.
-    pieces = max(1, buckets // shards)
-    dealt = dealt.withColumn("piece", F.pmod(F.xxhash64(F.lit(seed + 2), "key", "tie"), F.lit(pieces)).cast("int")).drop("place")
+    # After the local sort a row's number within its task is its place in the random order. Both are stored,
+    # so later scans may split the files as they like.
+    number = F.monotonically_increasing_id()
+    rows = stored(
+        docs.select(number.alias("number"), *(column.alias(name) for name, column in payload.items()))
+        .sortWithinPartitions(F.xxhash64(F.lit(seed), "number")).drop("number").withColumn("number", number)
+        .withColumns({"part": F.shiftright("number", 33).cast("int"), "place": F.col("number").bitwiseAND((1 << 33) - 1)}), "rows")
+    counts = {r["part"]: r["count"] for r in rows.groupBy("part").count().toLocalIterator()}
+    matrix = communication_matrix(list(counts.values()), shards, seed)
+    # One row per task of the job above, with a number per shard: small enough for every task.
+    ends = F.broadcast(rows.sparkSession.createDataFrame(list(zip(counts, matrix.cumsum(axis=1).tolist())), "part int, ends array<bigint>"))
+    pieces = max(1, sum(counts.values()) // shards // ROWS_PER_PIECE)
+    dealt = rows.join(ends, "part").withColumns({
+        "shard": F.size(F.filter("ends", lambda end: end <= F.col("place"))),
+        "piece": F.pmod(F.xxhash64(F.lit(seed + 1), "number"), F.lit(pieces)).cast("int")})
     sizes = dealt.groupBy("shard", "piece").agg(F.count("*").alias("n"))
     before = sizes.select("shard", "piece", (F.sum("n").over(Window.partitionBy("shard").orderBy("piece")) - F.col("n")).alias("before"))
-    return _bucketed(dealt, ["shard", "piece"], F.xxhash64(F.lit(seed + 3), "key", "tie")).join(before, ["shard", "piece"]).select(
-        *payload, "shard", (F.col("before") + F.col("place") - 1).alias("slot"))
+    order = Window.partitionBy("shard", "piece").orderBy(F.xxhash64(F.lit(seed + 2), "number"), "number")
+    return dealt.select(*payload, "shard", "piece", F.row_number().over(order).alias("at")).join(before, ["shard", "piece"]).select(
+        *payload, "shard", (F.col("before") + F.col("at") - 1).alias("slot"))
 
 
 def shard_documents(docs: DataFrame, shards: int = 24, seed: int = 0) -> DataFrame:
     """The documents themselves, text and all other columns, with their ``shard`` and ``slot``.
 
-    Columns of ``docs`` named like these two are replaced.
+    Columns of ``docs`` named like these two are replaced. Null and empty texts are rows like any other, and
+    texts may have any length.
     """
     docs = docs.drop("shard", "slot")
-    return shard(docs, F.xxhash64("doc_id", "text"), shards, {"row": F.struct(*[docs[c] for c in docs.columns])}, seed).select(
+    return shard(docs, shards, {"row": F.struct(*[docs[c] for c in docs.columns])}, seed).select(
         "row.*", "shard", "slot")
