@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from testpulse.llm import (decontaminate, embedding_dedup, jaccard_join, licenses, packing, repeated_text, resampling, sharding,
-                           spelling_variants, toxicity)
+                           spelling_variants, toxicity, warc)
+from testpulse.llm.tables import shared_path
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -47,6 +48,11 @@ def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
         F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
 
 
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """All pages written to an archive and read back: size and digest of each payload, and which records are revisits."""
+    return warc.archived(_table(spark, folder, "pages"), shared_path(spark, "archives")).drop("intact")
+
+
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """Usual licence notices found in documents."""
     return licenses.find_licenses(_table(spark, folder, "documents"), licenses.notices(spark))
