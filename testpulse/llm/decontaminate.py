@@ -40,16 +40,26 @@ def template(text: str) -> list[str]:
     return _TOKEN.findall(_UNIT.sub(_UNIT_MARK, _NUMBER.sub(_NUMBER_MARK, _NAME.sub(_NAME_MARK, text).lower())))
 
 
-def _windows(words: int, lengths: list[int], listed: np.ndarray | None):
+def _windows(words: int, lengths: list[int], listed: np.ndarray | None, verbatim: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, hashes, places, slots, totals, initials = [], [], [], [], [], []
+            ids, hashes, places, slots, totals, initials, exacts = [], [], [], [], [], [], []
             for row, text in enumerate(batch.column(1)):
                 text = (text.as_py() or "").replace("İ", "I")  # its lower case would be two characters
                 plain = word_hashes([x.encode() for x in template(text)])
                 real = _TOKEN.findall(text)
                 first = np.fromiter((x[0].isupper() for x in real), bool, len(real)) & ~np.isin(plain, _MARKS)
                 before = np.r_[0, np.cumsum(first)]
+
+                def keep(at: int, window: int, total: int, values: list, initial: bool = False, exact: bool = False) -> None:
+                    ids.append(row)
+                    places.append(at)
+                    hashes.append(window)
+                    totals.append(total)
+                    initials.append(initial)
+                    slots.append(values)
+                    exacts.append(exact)
+
                 for width in lengths or [min(words, len(plain))]:
                     if not 0 < width <= len(plain):
                         continue
@@ -65,17 +75,26 @@ def _windows(words: int, lengths: list[int], listed: np.ndarray | None):
                         if listed is not None:
                             good &= bloom.may_contain(listed, found)
                         for at in np.flatnonzero(good).tolist():
-                            ids.append(row)
-                            places.append(at)
-                            hashes.append(found[at])
-                            totals.append(total)
-                            initials.append(values is not plain)
-                            slots.append([real[i].lower() if literal[i] == literal[i + 1] else None for i in range(at, at + width)])
+                            keep(at, found[at], total, [real[i].lower() if literal[i] == literal[i + 1] else None for i in range(at, at + width)],
+                                 initial=values is not plain)
+                    # A text of hardly anything but values is only known by the values themselves.
+                    if verbatim if listed is not None else not total:
+                        marked = np.isin(plain, _MARKS)
+                        exact = plain.copy()
+                        exact[marked] = word_hashes([real[i].lower().encode() for i in np.flatnonzero(marked)])
+                        found = run_hashes(exact, width)
+                        most = np.r_[0, np.cumsum(marked)]
+                        good = 2 * (most[width:] - most[:-width]) > width
+                        total = int(good.sum())
+                        if listed is not None:
+                            good &= bloom.may_contain(listed, found)
+                        for at in np.flatnonzero(good).tolist():
+                            keep(at, found[at], total, [None] * width, exact=True)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(ids, pa.int64())), pa.array(np.array(hashes, np.uint64).view(np.int64)),
                  pa.array(places, pa.int64()), pa.array(slots, pa.list_(pa.string())), pa.array(totals, pa.int64()),
-                 pa.array(initials, pa.bool_())],
-                ["id", "window", "place", "slots", "total", "initials"])
+                 pa.array(initials, pa.bool_()), pa.array(exacts, pa.bool_())],
+                ["id", "window", "place", "slots", "total", "initials", "exact"])
 
     return run
 
@@ -85,20 +104,22 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, words: int = 8, share: f
 
     An item is found where ``share`` of its windows of ``words`` words, or ``enough`` of them, match
     in one copy. ``reworded`` tells whether values differ. Items shorter than a window are one window;
-    those of fewer than four words, null and empty texts match nothing. Null ids are ignored, and rows
+    those of fewer than four words, null and empty texts match nothing. Items that are mostly numbers, names
+    and units are found only with the same values. Null ids are ignored, and rows
     with the same id count as one document.
     """
-    def windows(table: DataFrame, key: str, lengths: list[int], listed: np.ndarray | None) -> DataFrame:
+    def windows(table: DataFrame, key: str, lengths: list[int], listed: np.ndarray | None, verbatim: bool) -> DataFrame:
         kind = table.schema[key].dataType.simpleString()
         return table.where(F.col(key).isNotNull()).select(F.col(key).alias("id"), "text").mapInArrow(
-            _windows(words, lengths, listed), f"id {kind}, window bigint, place bigint, slots array<string>, total bigint, initials boolean")
+            _windows(words, lengths, listed, verbatim), f"id {kind}, window bigint, place bigint, slots array<string>, total bigint, initials boolean, exact boolean")
 
-    items = stored(windows(benchmark, "item_id", [], None).where(F.size("slots") >= min(4, words)).toDF(
-        "item_id", "window", "item_place", "item_slots", "item_windows", "item_initials").distinct(), "items")
+    items = stored(windows(benchmark, "item_id", [], None, True).where(F.size("slots") >= min(4, words)).toDF(
+        "item_id", "window", "item_place", "item_slots", "item_windows", "item_initials", "item_exact").distinct(), "items")
     lengths = [r[0] for r in items.select(F.size("item_slots")).distinct().collect()]  # at most `words` of them
     if not lengths:
         lengths = [words]
-    found = windows(docs, "doc_id", lengths, bloom.build(items.select("window"))).drop("total").withColumnRenamed("id", "doc_id")
+    verbatim = not items.where("item_exact").isEmpty()
+    found = windows(docs, "doc_id", lengths, bloom.build(items.select("window")), verbatim).drop("total", "exact").withColumnRenamed("id", "doc_id")
     pairs = F.filter(F.arrays_zip("item_slots", "slots"), lambda x: x["item_slots"].isNotNull())
     copies = found.join(items, "window").groupBy("doc_id", "item_id", (F.col("place") - F.col("item_place")).alias("shift")).agg(
         F.max("item_windows").alias("item_windows"), F.array(*[F.struct(
