@@ -135,9 +135,3 @@ def require_keys(df: DataFrame, cols: list[str], non_empty: bool = False) -> Dat
         if non_empty:
             cond = cond & (F.col(c) != "")
     return df.where(cond)
-
-
-def flatten_payload(df: DataFrame, fields: list[str], keep: tuple[str, ...] = ("datestr",)) -> DataFrame:
-    """Project nested payload fields to top-level columns named after their last part."""
-    cols = [F.col(k) for k in keep] + [F.col(f).alias(f.split(".")[-1]) for f in fields]
-    return df.select(*cols)

@@ -28,28 +28,6 @@ def registered_uris(registry: DataFrame, suite: str | None) -> DataFrame:
     return _for_suite(registry, suite).select("suite", "uri").distinct()
 
 
-def registered_runs(runs: DataFrame, registry: DataFrame, suite: str | None) -> DataFrame:
-    """Runs whose test-case version is registered (for ``suite``, or for any suite).
-
-    A semi join, so repeated registry rows or a version registered in two suites never
-    multiply the runs.
-    """
-    uuids = _for_suite(registry, suite).select(F.col("uuid").alias("_reg_uuid"))
-    return runs.join(uuids, F.col("msg.testcase_uuid") == F.col("_reg_uuid"), "left_semi")
-
-
-def registered_by_uri(df: DataFrame, registry: DataFrame, suite: str | None, key: str = "test_uri") -> DataFrame:
-    """Rows whose computed test URI is registered; exact, case-sensitive match."""
-    uris = _for_suite(registry, suite).select(F.col("uri").alias("_reg_uri"))
-    return df.join(uris, F.col(key) == F.col("_reg_uri"), "left_semi")
-
-
-def in_set(df: DataFrame, members: DataFrame, df_key: str, member_key: str) -> DataFrame:
-    """``df_key IN (SELECT member_key FROM members)`` as a semi join."""
-    m = members.select(F.col(member_key).alias("_member_key"))
-    return df.join(m, F.col(df_key) == F.col("_member_key"), "left_semi")
-
-
 def registry_uri_map(registry: DataFrame, suite: str | None = None) -> DataFrame:
     """One URI per ``(suite, uuid)``: the URI of the newest registry row.
 
@@ -91,11 +69,6 @@ def resolve_uris(members: DataFrame, versions: DataFrame, member_key: str = "tes
     return members.join(v, F.lower(member_key) == F.col("_lower_uri"), "inner").drop("_lower_uri")
 
 
-def unregistered_tests(discovered: DataFrame, registry: DataFrame, keys: list[str]) -> DataFrame:
-    """Discovered rows whose key (e.g. ``suite, uri``) is absent from the registry."""
-    return discovered.join(registry.select(*keys).distinct(), keys, "left_anti")
-
-
 def runs_with_pipelines(
     runs: DataFrame, pipelines: DataFrame, start: date | None, end: date | None, excluded_service: str
 ) -> DataFrame:
