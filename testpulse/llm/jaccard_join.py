@@ -32,7 +32,9 @@ _LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 _CELLS = 1 << 18
 _BANDS, _BAND_ROWS = 6, 2
 _BLOCK_ROWS = 2000
-_PAIRS_AT_ONCE = 1 << 21
+_PAIRS_AT_ONCE = 1 << 19
+_COMPARED_AT_ONCE = 1 << 14
+_BLOCKS = 256
 
 
 def shingles(text: bytes | None, words: int) -> np.ndarray:
@@ -64,7 +66,7 @@ def _count_cells(words: int) -> Callable:
 
 def _overlap_blocks(grams: np.ndarray) -> bytes:
     """How many n-grams lie in each of 256 blocks of n-grams; 255 stands for more, too."""
-    return np.minimum(np.bincount((grams >> np.uint64(8)).astype(np.uint8), minlength=256), 255).astype(np.uint8).tobytes()
+    return np.minimum(np.bincount((grams >> np.uint64(8)).astype(np.uint8), minlength=_BLOCKS), 255).astype(np.uint8).tobytes()
 
 
 def _describe(words: int, percent: int, counts: np.ndarray) -> Callable:
@@ -92,13 +94,46 @@ def _describe(words: int, percent: int, counts: np.ndarray) -> Callable:
 
 
 def _may_link(rows: pa.Table, i: np.ndarray, j: np.ndarray, percent: int) -> np.ndarray:
-    """Which pairs lie in different groups and can still share enough n-grams.
+    """Positions of the pairs that lie in different groups and can share enough n-grams.
 
     If the n-gram they meet at is the first that they share, they share at most what follows it in the
-    smaller rest of both sets.
+    smaller rest of both sets. For what is left, the overlap is added up over the blocks of n-grams.
     """
     n, left, group = (rows[c].to_numpy() for c in ("n", "left", "group"))
-    return (group[i] != group[j]) & (np.minimum(left[i], left[j]) * (100 + percent) >= percent * (n[i] + n[j]))
+    fits = np.flatnonzero((group[i] != group[j]) & (np.minimum(left[i], left[j]) * (100 + percent) >= percent * (n[i] + n[j])))
+    blocks = np.frombuffer(b"".join(rows["blocks"].to_pylist()), np.uint8).reshape(-1, _BLOCKS)
+    kept = [np.empty(0, np.int64)]
+    for at in range(0, len(fits), _COMPARED_AT_ONCE):
+        part = fits[at : at + _COMPARED_AT_ONCE]
+        least = np.minimum(blocks[i[part]], blocks[j[part]])
+        enough = least.sum(axis=1, dtype=np.int64) * (100 + percent) >= percent * (n[i[part]] + n[j[part]])
+        kept.append(part[enough | (least == 255).any(axis=1)])
+    return np.concatenate(kept)
+
+
+def _shared_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From rows sorted by n-gram, those of n-grams that more than one group has.
+
+    Of an n-gram with more than :data:`_BLOCK_ROWS` rows all may pass, so that none waits for the end.
+    """
+    rest, passed = None, None
+    for batch in _with_end(batches):
+        parts = [x for x in (rest, None if batch is None else pa.Table.from_batches([batch])) if x is not None and len(x)]
+        if not parts:
+            continue
+        rows = pa.concat_tables(parts).combine_chunks()
+        gram, group = rows["gram"].to_numpy(), rows["group"].to_numpy()
+        starts = np.append(0, np.flatnonzero(gram[1:] != gram[:-1]) + 1)
+        sizes = np.diff(np.append(starts, len(gram)))
+        kept = np.minimum.reduceat(group, starts) != np.maximum.reduceat(group, starts)
+        kept[0] |= gram[0] == passed
+        rest = None
+        if batch is not None:
+            if sizes[-1] > _BLOCK_ROWS or gram[-1] == passed:
+                kept[-1], passed = True, gram[-1]
+            else:
+                rest, kept[-1] = rows.slice(starts[-1]), False
+        yield from rows.filter(pa.array(np.repeat(kept, sizes))).to_batches()
 
 
 def _pairs_within(rows: pa.Table, ends: np.ndarray, percent: int) -> Iterator[pa.RecordBatch]:
@@ -202,9 +237,11 @@ def _meet_blocks(percent: int) -> Callable:
     return run
 
 
-def _across(postings: DataFrame, percent: int, folder: str) -> DataFrame:
+def _across(postings: DataFrame, classes: DataFrame, percent: int, folder: str) -> DataFrame:
     """Pairs ``(a, b)`` of classes of different groups that share one of their rarest n-grams."""
-    met = stored(postings.repartition("gram").sortWithinPartitions("gram").mapInArrow(_meet(percent), _MEETINGS), "meetings", folder)
+    shared = postings.repartition("gram").sortWithinPartitions("gram").mapInArrow(_shared_grams, postings.schema)
+    met = stored(shared.join(classes.select("class", "blocks"), "class").repartition("gram").sortWithinPartitions("gram").mapInArrow(
+        _meet(percent), _MEETINGS), "meetings", folder)
     blocks = met.where("gram is not null")
     other = blocks.select("gram", F.col("block").alias("other"), F.col("rows").alias("other_rows"))
     between = blocks.join(other, "gram").where("other >= block").select("rows", F.when(F.col("other") > F.col("block"), F.col("other_rows")).alias("other_rows"))
@@ -218,7 +255,7 @@ def _bounded(percent: int) -> Callable:
         for batch in batches:
             if not batch.num_rows:
                 continue
-            x, y = (np.frombuffer(b"".join(batch[c].to_pylist()), np.uint8).reshape(-1, 256) for c in ("blocks_a", "blocks_b"))
+            x, y = (np.frombuffer(b"".join(batch[c].to_pylist()), np.uint8).reshape(-1, _BLOCKS) for c in ("blocks_a", "blocks_b"))
             least = np.minimum(x, y)
             most = least.sum(axis=1, dtype=np.int64)
             enough = most * (100 + percent) >= percent * (batch["n_a"].to_numpy() + batch["n_b"].to_numpy())
@@ -302,7 +339,7 @@ def _groups(docs: DataFrame, words: int, percent: int, folder: str) -> DataFrame
     postings = classes.join(groups.withColumnRenamed("id", "class"), "class", "left").select(
         "class", F.xxhash64(F.coalesce("component_id", "class")).alias("group"), "n", F.posexplode("rare").alias("place", "gram")).select(
         "gram", "class", "group", "n", (F.col("n") - F.col("place")).alias("left"))
-    links = close.union(_verified(_across(postings, percent, folder), classes, texts, words, percent, folder))
+    links = close.union(_verified(_across(postings, classes, percent, folder), classes, texts, words, percent, folder))
 
     joined = rows.select("id", "n", "class").join(components(links, folder).toDF("class", "group"), "class", "left").withColumn(
         "group", F.coalesce("group", "class"))

@@ -66,7 +66,8 @@ def test_frequent_grams_are_passed_on_in_blocks(monkeypatch, batch, block):
 
     monkeypatch.setattr(jaccard_join, "_BLOCK_ROWS", block)
     grams = np.sort(np.random.default_rng(2).choice([-9, 1, 1, 1, 2, 3, 4, 5], 60))
-    rows = pa.table({"gram": grams, "class": pa.array([bytes([i]) for i in range(60)]), "group": np.arange(60) % 7, "n": np.full(60, 10), "left": np.full(60, 10)})
+    rows = pa.table({"gram": grams, "class": pa.array([bytes([i]) for i in range(60)]), "group": np.arange(60) % 7, "n": np.full(60, 10), "left": np.full(60, 10),
+                     "blocks": pa.array([bytes([10]) + bytes(255)] * 60)})
     pairs, blocks = set(), {}
     for out in jaccard_join._meet(80)(iter(rows.to_batches(max_chunksize=batch))):
         for row in out.to_pylist():
@@ -83,3 +84,18 @@ def test_frequent_grams_are_passed_on_in_blocks(monkeypatch, batch, block):
                     pairs |= {(r["a"], r["b"]) for out in jaccard_join._meet_blocks(80)(iter([given])) for r in out.to_pylist()}
     assert pairs == {(bytes([i]), bytes([j])) for i in range(60) for j in range(i + 1, 60) if grams[i] == grams[j] and i % 7 != j % 7}
     assert bool(blocks) == (block == 4)
+
+
+@pytest.mark.parametrize("batch, block", [(5, 4), (50, 4), (5, 1000)])
+def test_grams_of_one_group_are_dropped(monkeypatch, batch, block):
+    import numpy as np
+    import pyarrow as pa
+
+    monkeypatch.setattr(jaccard_join, "_BLOCK_ROWS", block)
+    grams = np.sort(np.random.default_rng(2).integers(0, 12, 60))
+    groups = np.where(grams % 3 == 0, 7, np.arange(60) % 5)
+    rows = pa.table({"gram": grams, "group": groups, "class": np.arange(60)})
+    got = [r["class"] for out in jaccard_join._shared_grams(iter(rows.to_batches(max_chunksize=batch))) for r in out.to_pylist()]
+    mixed = {i for i in range(60) if len(set(groups[grams == grams[i]])) > 1}
+    assert len(got) == len(set(got)) and mixed <= set(got)
+    assert set(got) == mixed or block == 4
