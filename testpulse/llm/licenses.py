@@ -7,7 +7,7 @@ hold enough of a notice's shingles, so it doesn't matter where in its window a c
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from testpulse.llm.tables import stored
@@ -113,19 +113,31 @@ def _bands(window: Column, bands: int) -> Column:
         window, lambda x: F.struct(F.xxhash64(x, F.lit(b)).alias("hash"), x.alias("low"))))["low"].alias("low")) for b in range(bands)])
 
 
+def _explanations(listed: DataFrame, containment: float) -> DataFrame:
+    """``(id, others)``: the notices of other licences that hold so much of a notice that they look like it."""
+    other = listed.select(F.col("id").alias("other"), F.col("license").alias("other_license"), F.col("notice").alias("other_notice"), F.col("width").alias("other_width"))
+    share = F.size(F.array_intersect("notice", "other_notice")) / F.size(F.array_distinct("notice"))
+    pairs = listed.join(other, F.arrays_overlap("notice", "other_notice") & (F.col("license") != F.col("other_license"))).withColumn("share", share)
+    return pairs.where(F.col("share") >= containment).groupBy("id").agg(
+        F.collect_list(F.struct("other", "share", (F.col("other_width") > F.col("width")).alias("longer"))).alias("others"))
+
+
 def find_licenses(docs: DataFrame, templates: DataFrame, words: int = 5, containment: float = 0.8, bands: int = 6) -> DataFrame:
     """``(doc_id, license, containment)`` for each notice of ``templates(license, notice)`` in a document.
 
     At least ``containment`` of the notice's shingles must lie within one window and a quarter of its length on both sides. A window as long as
     the notice and within half its length of it has a Jaccard similarity of 0.4 or more, so six bands
     miss at most one in twenty, and the copy's other windows are tried as well. Notices shorter than
-    ``words`` words, null and empty texts match nothing. Repeated rows give one result. Notices that differ in one word,
-    such as a version, can both match; the greater ``containment`` tells which one is there.
+    ``words`` words, null and empty texts match nothing. Repeated rows give one result. Texts may have any length,
+    no documents give no rows, and other columns are ignored.
+
+    Notices can hold most of another licence's notice, or differ from it in a version only. One whose matches
+    are all explained by such a notice, which fits the document better, is not reported.
     """
     listed = stored(templates.select("license", _shingles(F.col("notice"), words).alias("notice")).where("size(notice) > 0").withColumn(
-        "width", F.size("notice")), "notices")
+        "width", F.size("notice")).withColumn("id", F.xxhash64("license", "notice")).dropDuplicates(["id"]), "notices")
     widths = sorted(r[0] for r in listed.select("width").distinct().collect())
-    keys = listed.select("license", "notice", "width", F.inline(_bands(F.col("notice"), bands)))
+    keys = listed.select("id", "license", "notice", "width", F.inline(_bands(F.col("notice"), bands)))
     # A window can only share a min-hash that it holds, so all others are dropped before any is hashed.
     marks = F.array(*[F.lit(r[0]) for r in keys.select("low").distinct().collect()]).cast("array<bigint>")
     # As the output of explode, the shingles are computed once, not again in each place that uses them.
@@ -142,5 +154,17 @@ def find_licenses(docs: DataFrame, templates: DataFrame, words: int = 5, contain
         "array<struct<width:int,window:array<bigint>,stretch:array<bigint>>>"), lambda w: F.arrays_overlap(w["window"], marks))).alias("w")).select("doc_id", "w.*")
     hits = cut.select("doc_id", "width", "stretch", F.inline(_bands(F.col("window"), bands))).join(keys, ["width", "band", "low"])
     share = F.size(F.array_intersect("notice", "stretch")) / F.size(F.array_distinct("notice"))
-    return hits.select("doc_id", "license", share.alias("containment")).where(F.col("containment") >= containment).groupBy(
-        "doc_id", "license").agg(F.max("containment").alias("containment"))
+    found = hits.select("doc_id", "id", "license", share.alias("containment")).where(F.col("containment") >= containment).groupBy(
+        "doc_id", "id", "license").agg(F.max("containment").alias("containment"))
+    # A document has at most one row per notice here, so all of them fit in a list.
+    beside = F.collect_list(F.struct("id", "containment")).over(Window.partitionBy("doc_id"))
+
+    def explained(notice: Column) -> Column:
+        def fuller(other: Column) -> Column:
+            return (other["id"] == notice["other"]) & (
+                (other["containment"] > F.col("containment")) | ((other["containment"] == F.col("containment")) & notice["longer"]))
+
+        return (F.col("containment") <= notice["share"]) & F.exists("beside", fuller)
+
+    return found.withColumn("beside", beside).join(_explanations(listed, containment), "id", "left").where(
+        ~F.coalesce(F.exists("others", explained), F.lit(False))).groupBy("doc_id", "license").agg(F.max("containment").alias("containment"))

@@ -19,7 +19,9 @@ from pyspark.sql import functions as F
 
 _TOKEN = re.compile(r"[^\W_]+|[.!?\n]")
 FEATURES = 1 << 18
-_REMEMBERED_WORDS = 1_000_000
+_REMEMBERED_WORDS = 300_000
+# Sentence scores up to this are those of ordinary sentences.
+HARMLESS = 0.02
 
 
 class _Features(dict):
@@ -56,6 +58,18 @@ class Model:
         return 1 / (1 + np.exp(-np.clip(z, -30, 30)))
 
 
+def document_score(by_sentence: np.ndarray) -> float:
+    """Noisy-or of a document's sentences: the worst counts in full, others by what exceeds :data:`HARMLESS`.
+
+    Every sentence of a clean text has some small probability. Added up over a long text, those alone would
+    make it toxic.
+    """
+    worst = by_sentence.argmax()
+    excess = np.maximum(by_sentence - HARMLESS, 0) / (1 - HARMLESS)
+    excess[worst] = by_sentence[worst]
+    return float(-np.expm1(np.log1p(-excess).sum()))
+
+
 def fit(words: list[np.ndarray], sentences: list[np.ndarray], toxic: np.ndarray, steps: int = 300,
         rate: float = 0.1, sparsity: float = 2e-4, least_documents: int = 3) -> Model:
     """Fit sentence scores to document labels by Adam steps with a pull of unneeded weights to zero.
@@ -119,7 +133,8 @@ def scores(model: Model) -> Callable[[Column], Column]:
     """A function from a text column to a struct of ``score`` (0 to 1) and ``worst_sentence``.
 
     ``worst_sentence`` counts the sentence ends (``.``, ``!``, ``?``, new line) before the sentence
-    that offends most. Null and empty texts score like one sentence of unknown words.
+    that offends most. Null and empty texts score like one sentence of unknown words, and clean texts of any
+    length like their worst sentence.
     """
 
     @F.pandas_udf("score double, worst_sentence int")
@@ -127,7 +142,7 @@ def scores(model: Model) -> Callable[[Column], Column]:
         rows = []
         for text in texts:
             by_sentence = model.sentence_scores(*sentence_words(text))
-            rows.append((float(-np.expm1(np.log1p(-by_sentence).sum())), int(by_sentence.argmax())))
+            rows.append((document_score(by_sentence), int(by_sentence.argmax())))
         return pd.DataFrame(rows, columns=["score", "worst_sentence"])
 
     return run

@@ -146,7 +146,7 @@ def test_names_at_the_start_of_a_sentence_are_values(spark):
 def test_all_notices_are_found_whole(spark):
     docs = [(i, f"{WORDS} {notice} {WORDS}") for i, (_, notice) in enumerate(licenses.NOTICES)]
     got = {(r.doc_id, r.license) for r in licenses.find_licenses(spark.createDataFrame(docs, DOCS), licenses.notices(spark)).collect()}
-    assert {(i, name) for i, (name, _) in enumerate(licenses.NOTICES)} <= got
+    assert {(i, name) for i, (name, _) in enumerate(licenses.NOTICES)} == got  # and no other licence
     assert {"MIT", "BSD-3-Clause", "GPL-3.0"} <= {name for name, notice in licenses.NOTICES if len(notice) > 200}
 
 
@@ -156,3 +156,43 @@ def test_containment_does_not_depend_on_where_a_copy_begins(spark):
     docs = [(i, " ".join(f"before{j}" for j in range(i)) + f" {copy} {WORDS} {WORDS}") for i in range(0, 60, 4)]
     got = licenses.find_licenses(spark.createDataFrame(docs, DOCS), spark.createDataFrame([("own", notice)], "license string, notice string"))
     assert {r.doc_id: round(r.containment * 120) for r in got.collect()} == {i: 100 for i, _ in docs}
+
+
+def test_two_similar_notices_are_both_found(spark):
+    wanted = [notice for name, notice in licenses.NOTICES if name in ("GPL-3.0", "LGPL-3.0") and len(notice) > 200]
+    docs = spark.createDataFrame([(1, f" {WORDS} ".join(wanted))], DOCS)
+    assert {r.license for r in licenses.find_licenses(docs, licenses.notices(spark)).collect()} == {"GPL-3.0", "LGPL-3.0"}
+
+
+def test_long_clean_texts_stay_clean():
+    model = toxicity.Model(np.zeros(toxicity.FEATURES), -6.0)
+    model.weights[toxicity.sentence_words("idiot")[0]] = 5.0
+    clean, bad = ("All is well. " * 5000, "You idiot! " * 3)  # made up for the test
+
+    def score(text):
+        return toxicity.document_score(model.sentence_scores(*toxicity.sentence_words(text)))
+
+    assert score(clean) == score("All is well.") < 0.01
+    assert score(clean + "You idiot!") == score("You idiot!") < score(clean + bad)
+
+
+def test_items_of_numbers_are_found_with_the_same_values(spark):
+    item = "Compute 12 + 7 * 3 - 4 + 25 for me."
+    texts = [f"{WORDS}. {item} {WORDS}", f"{WORDS}. {item.replace('12', '13')} {WORDS}", WORDS]
+    found = decontaminate.contaminated(spark.createDataFrame(list(enumerate(texts)), DOCS), spark.createDataFrame([(1, item)], "item_id bigint, text string"))
+    assert [(r.doc_id, r.matched, r.reworded) for r in found.collect()] == [(0, 1, False)]
+
+
+def test_empty_tables_and_clashing_columns(spark):
+    docs = spark.createDataFrame([], DOCS)
+    clashing = spark.createDataFrame([(*r, 1, "x") for r in ROWS], DOCS + ", n int, license string")
+    benchmark = spark.createDataFrame([(1, WORDS)], "item_id bigint, text string")
+    for table in (docs, clashing):
+        full = table is clashing
+        assert licenses.find_licenses(table, licenses.notices(spark)).count() == 0
+        assert decontaminate.contaminated(table, benchmark).count() == (4 if full else 0)
+        assert decontaminate.contaminated(table, benchmark.limit(0)).count() == 0
+        assert packing.pack(table, tokenizer_file()).select("doc_id").distinct().count() == (9 if full else 0)
+        labels = table.selectExpr("doc_id", "1 toxic")
+        assert toxicity.score_held_out(table, labels).count() == (9 if full else 0)
+        assert repeated_text.remove_repeats(table).count() == (9 if full else 0)
