@@ -1,10 +1,11 @@
 """Link embeddings whose cosine similarity reaches a threshold.
 
-Equal vectors are one row. Distinct ones are dealt into tiles, and each pair of tiles is one product
+Equal vectors are one row. Distinct ones are packed into tiles, and each pair of tiles is one product
 of vectors quantised to 8 bits. Every vector knows the length of its quantisation error, which bounds
 how far a product can be off; only pairs that this bound leaves open are computed in full precision.
 A tile pair returns link counts and one link per vector that keeps linked vectors together, so its
-result never exceeds the rows of two tiles. The work still grows with the square of distinct vectors.
+result never exceeds the rows of two tiles. Tiles are written once and read by every task that needs
+them, so disk grows with the vectors; the work still grows with the square of distinct vectors.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,8 +22,9 @@ from testpulse.llm.components import components
 from testpulse.llm.tables import stored
 
 TILE_ROWS = 2048
-_PAIRS_PER_TASK = 8
-_ROUNDING = 1e-6
+# Tasks take the tiles of two parts; there are at most the square of this many tasks.
+_TILES_PER_PART, _MOST_PARTS = 4, 300
+_TILE = "size int, first bigint, keys binary, copies binary, vectors binary"
 
 
 def quantise(unit: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -34,12 +37,11 @@ def quantise(unit: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def linked_pairs(x: np.ndarray, y: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
     """Row numbers of all pairs of unit vectors with ``x . y >= threshold``."""
     (qx, sx, ex), (qy, sy, ey) = quantise(x), quantise(y)
-    # Products of 8-bit numbers stay exact in 32-bit floats up to 1,000 dimensions.
-    kind = np.float32 if x.shape[1] <= 1000 else np.float64
-    near = (qx.astype(kind) @ qy.astype(kind).T) * sx[:, None] * sy
-    slack = ex[:, None] + (1 + ex)[:, None] * ey + _ROUNDING
-    i, j = np.nonzero(near + slack >= threshold)
-    open_ = np.flatnonzero((near - slack)[i, j] < threshold)
+    rounding = (x.shape[1] + 8) * 2.0**-23  # of a product in 32-bit floats
+    near = (qx * sx[:, None].astype(np.float32)) @ (qy * sy[:, None].astype(np.float32)).T
+    widest = ex.max() + (1 + ex.max()) * ey.max() + rounding
+    i, j = np.divmod(np.flatnonzero(near >= np.float32(threshold - widest - rounding)), len(y))
+    open_ = np.flatnonzero(near[i, j] - (ex[i] + (1 + ex[i]) * ey[j] + rounding) < threshold)
     keep = np.ones(len(i), bool)
     for at in range(0, len(open_), 100_000):
         part = open_[at : at + 100_000]
@@ -47,18 +49,45 @@ def linked_pairs(x: np.ndarray, y: np.ndarray, threshold: float) -> tuple[np.nda
     return i[keep], j[keep]
 
 
-def _tile(batch: pa.RecordBatch, row: int, side: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    rows = batch.column(side)[row].values
-    vectors = rows.field("vector").flatten().to_numpy().reshape(len(rows), -1)
+def _tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows of :data:`TILE_ROWS` vectors of one length; ``first`` is a key that no other tile has."""
+    waiting: dict[int, pa.Table] = {}
+
+    def tile(size: int, rows: pa.Table) -> pa.RecordBatch:
+        keys, copies = rows["key"].to_numpy(), rows["copies"].to_numpy()
+        vectors = rows["vector"].combine_chunks().flatten().to_numpy()
+        short = vectors.astype(np.float32)
+        vectors = short if (short == vectors).all() else vectors  # half the bytes, where none is lost
+        return pa.RecordBatch.from_arrays([pa.array([size], pa.int32()), pa.array(keys[:1]), *(pa.array([x.tobytes()], pa.binary()) for x in (
+            keys, copies, vectors))], ["size", "first", "keys", "copies", "vectors"])
+
+    for batch in batches:
+        table = pa.Table.from_batches([batch])
+        for size in pc.unique(table["size"]).to_pylist():
+            rows = table.filter(pc.equal(table["size"], size))
+            rows = pa.concat_tables([waiting.pop(size), rows]) if size in waiting else rows
+            while len(rows) >= TILE_ROWS:
+                yield tile(size, rows.slice(0, TILE_ROWS))
+                rows = rows.slice(TILE_ROWS)
+            if len(rows):
+                waiting[size] = rows
+    for size, rows in waiting.items():
+        yield tile(size, rows)
+
+
+def _read_tile(batch: pa.RecordBatch, row: int, side: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    keys, copies = (np.frombuffer(batch.column(f"{c}_{side}")[row].as_py(), np.int64) for c in ("keys", "copies"))
+    data, size = batch.column(f"vectors_{side}")[row].as_py(), batch.column("size")[row].as_py()
+    vectors = np.frombuffer(data, np.float32 if len(data) == 4 * size * len(keys) else np.float64).reshape(-1, size).astype(np.float64)
     vectors = vectors / np.abs(vectors).max(axis=1, keepdims=True)  # no overflow in the squares
-    return rows.field("key").to_numpy(), rows.field("copies").to_numpy(), vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    return keys, copies, vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
 def _products(threshold: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
-                (kx, cx, x), (ky, cy, y) = _tile(batch, row, "x"), _tile(batch, row, "y")
+                (kx, cx, x), (ky, cy, y) = _read_tile(batch, row, "x"), _read_tile(batch, row, "y")
                 i, j = linked_pairs(x, y, threshold)
                 if batch.column("same")[row].as_py():
                     i, j = i[i < j], j[i < j]
@@ -79,6 +108,19 @@ def _products(threshold: float):
     return run
 
 
+def tile_pairs(tiles: DataFrame) -> DataFrame:
+    """Each pair of tiles of one vector length once, also each tile with itself.
+
+    The hint has tasks read the tiles of two parts where they lie; other joins would write every tile
+    once per partner.
+    """
+    parts = min(_MOST_PARTS, tiles.count() // _TILES_PER_PART + 1)
+    x, y = (tiles.repartition(parts).select(*(F.col(c).alias(f"{c}_{side}") for c in tiles.columns)) for side in "xy")
+    return x.join(y.hint("shuffle_replicate_nl"), (F.col("size_x") == F.col("size_y")) & (F.col("first_x") <= F.col("first_y"))).select(
+        F.col("size_x").alias("size"), (F.col("first_x") == F.col("first_y")).alias("same"),
+        *(f"{c}_{side}" for side in "xy" for c in ("keys", "copies", "vectors")))
+
+
 def near_duplicates(vectors: DataFrame, threshold: float = 0.95, id_column: str = "vec_id",
                     vector_column: str = "embedding") -> DataFrame:
     """Per row: id, ``n_links`` (other rows linked directly), ``component_id`` and ``kept``.
@@ -94,15 +136,8 @@ def near_duplicates(vectors: DataFrame, threshold: float = 0.95, id_column: str
         "key", F.when(usable, F.xxhash64("vector")))
     distinct = stored(rows.where("key is not null").groupBy("key").agg(
         F.first("vector").alias("vector"), F.count("*").alias("copies")).withColumn("size", F.size("vector")), "vectors")
-    sizes = distinct.groupBy("size").agg(F.ceil(F.count("*") / TILE_ROWS).alias("tiles"))
-    tiles = stored(distinct.join(sizes, "size").groupBy("size", F.pmod("key", "tiles").alias("tile")).agg(
-        F.collect_list(F.struct("key", "copies", "vector")).alias("rows")), "tiles")
-    grid = sizes.select("size", "tiles", F.explode(F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1)).alias("i")).select(
-        "size", "i", F.explode(F.sequence("i", F.col("tiles") - 1)).alias("j"))
-    tasks = max(1, grid.count() // _PAIRS_PER_TASK)
-    pairs = grid.join(tiles.toDF("size", "i", "x"), ["size", "i"]).join(tiles.toDF("size", "j", "y"), ["size", "j"]).select(
-        (F.col("i") == F.col("j")).alias("same"), "x", "y").repartition(tasks)
-    found = stored(pairs.mapInArrow(_products(threshold), "a bigint, b bigint, links bigint"), "found")
+    tiles = stored(distinct.mapInArrow(_tiles, _TILE), "tiles")
+    found = stored(tile_pairs(tiles).mapInArrow(_products(threshold), "a bigint, b bigint, links bigint"), "found")
 
     links = found.groupBy(F.col("a").alias("key")).agg(F.sum("links").alias("links"))
     groups = components(found.select("a", "b")).toDF("key", "group")

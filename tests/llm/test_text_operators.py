@@ -93,6 +93,26 @@ def test_embeddings_without_direction_link_with_nothing(spark):
     assert got == {1: (2, 1), 2: (2, 1), 7: (2, 1), **{i: (0, i) for i in (3, 4, 5, 6)}}
 
 
+def test_embeddings_in_many_tiles_equal_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "TILE_ROWS", 16)
+    draw = np.random.default_rng(5)
+    x = np.repeat(draw.normal(size=(40, 12)), 5, axis=0) + draw.normal(size=(200, 12)) * 0.2
+    x[7] = x[3]
+    other = [(200 + i, v) for i, v in enumerate([[1.0, 0.1], [1.0, 0.1000000001], [0.0, 1.0]])]
+    got = embedding_dedup.near_duplicates(spark.createDataFrame([*enumerate(x.tolist()), *other], "vec_id bigint, embedding array<double>")).collect()
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    want = dict(enumerate((unit @ unit.T >= 0.95).sum(axis=1) - 1)) | {200: 1, 201: 1, 202: 0}
+    assert {r.vec_id: r.n_links for r in got} == want and len(got) == 203
+
+
+def test_pairs_of_tiles_are_not_written(spark):
+    tiles = spark.createDataFrame([(2, i, b"", b"", b"") for i in range(30)], embedding_dedup._TILE)
+    pairs = embedding_dedup.tile_pairs(tiles)
+    above = pairs._jdf.queryExecution().executedPlan().toString().split("CartesianProduct")
+    assert len(above) == 2 and "Exchange" not in above[0]
+    assert pairs.count() == 30 * 31 // 2 and pairs.where("same").count() == 30
+
+
 def test_licence_notice_is_found_inside_a_text(spark):
     noted = f"{WORDS} Released under the MIT License. {WORDS}"  # made up for the test
     docs = spark.createDataFrame([(100, noted), (100, noted), *ROWS], DOCS)
