@@ -3,9 +3,10 @@
 The join is a sparse product of the document by n-gram matrix with itself, cut down by bounds that
 follow from set sizes. Two sets of similarity ``t`` share one of their ``n - ceil(t n) + 1`` rarest
 n-grams, so only those columns are multiplied, in blocks of rows, and only for pairs whose sizes allow
-``t``. For pairs that meet, the overlap is then added up over 256 blocks of n-grams, as the smaller of both
-counts in each block; that sum is never too small, so pairs below the bound are dropped. What is left is
-checked on full sets.
+``t``. N-grams lie in 256 blocks, and each set knows in which of them it has an odd number. Where two sets
+that meet differ in that, they differ in an n-gram, so most pairs are dropped before they are written. For
+the rest, the overlap is added up over the blocks, as the smaller of both counts in each; that sum is never
+too small, so pairs below the bound are dropped. What is left is checked on full sets.
 
 Equal sets are one row of the matrix. Groups of close copies are first linked through a leader that shares
 a min-hash band with them; the product then only looks for links between such groups, so a group of
@@ -30,10 +31,9 @@ from testpulse.llm.tables import scratch_folder, stored
 _LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 # N-grams are counted in so many hashed cells; the counts only decide which n-grams come first.
 _CELLS = 1 << 18
-_BANDS, _BAND_ROWS = 6, 2
+_BANDS, _BAND_ROWS = 4, 3
 _BLOCK_ROWS = 2000
 _PAIRS_AT_ONCE = 1 << 19
-_COMPARED_AT_ONCE = 1 << 14
 _BLOCKS = 256
 
 
@@ -69,26 +69,32 @@ def _overlap_blocks(grams: np.ndarray) -> bytes:
     return np.minimum(np.bincount((grams >> np.uint64(8)).astype(np.uint8), minlength=_BLOCKS), 255).astype(np.uint8).tobytes()
 
 
+def _odd_blocks(grams: np.ndarray) -> bytes:
+    """One bit for each block, set if an odd number of n-grams lie in it."""
+    return np.packbits(np.bincount((grams >> np.uint64(8)).astype(np.uint8), minlength=_BLOCKS).astype(np.uint8) & 1).tobytes()
+
+
 def _describe(words: int, percent: int, counts: np.ndarray) -> Callable:
-    """Per document: set size, class, counts by block, its rarest n-grams and its min-hash bands."""
+    """Per document: set size, class, counts by block and which are odd, its rarest n-grams and its min-hash bands."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, classes, blocks, rare, bands = [], [], [], [], []
+            sizes, classes, blocks, odd, rare, bands = [], [], [], [], [], []
             for text in batch.column(2):
                 grams = shingles(text.as_py(), words)
                 n = len(grams)
                 sizes.append(n)
                 classes.append(_class(grams) if n else None)
                 blocks.append(_overlap_blocks(grams) if n else None)
+                odd.append(_odd_blocks(grams) if n else None)
                 first = n - -(-percent * n // 100) + 1
                 rare.append(grams[np.lexsort((grams, counts[_cell(grams)]))[:first]].view(np.int64) if n else [])
                 lows = [mix(grams ^ np.uint64(7919 * (i + 1))).min() for i in range(_BANDS * _BAND_ROWS)] if n else []
                 bands.append(run_hashes(np.array(lows, np.uint64), _BAND_ROWS)[::_BAND_ROWS].view(np.int64) if n else [])
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array(sizes, pa.int64()), pa.array(classes, pa.binary()), pa.array(blocks, pa.binary()),
-                 pa.array(rare, pa.list_(pa.int64())), pa.array(bands, pa.list_(pa.int64()))],
-                ["id", "text_hash", "n", "class", "blocks", "rare", "bands"])
+                 pa.array(odd, pa.binary()), pa.array(rare, pa.list_(pa.int64())), pa.array(bands, pa.list_(pa.int64()))],
+                ["id", "text_hash", "n", "class", "blocks", "odd", "rare", "bands"])
 
     return run
 
@@ -97,18 +103,13 @@ def _may_link(rows: pa.Table, i: np.ndarray, j: np.ndarray, percent: int) -> np.
     """Positions of the pairs that lie in different groups and can share enough n-grams.
 
     If the n-gram they meet at is the first that they share, they share at most what follows it in the
-    smaller rest of both sets. For what is left, the overlap is added up over the blocks of n-grams.
+    smaller rest of both sets. Blocks that are odd in only one of two sets hold an n-gram that the other lacks.
     """
     n, left, group = (rows[c].to_numpy() for c in ("n", "left", "group"))
     fits = np.flatnonzero((group[i] != group[j]) & (np.minimum(left[i], left[j]) * (100 + percent) >= percent * (n[i] + n[j])))
-    blocks = np.frombuffer(b"".join(rows["blocks"].to_pylist()), np.uint8).reshape(-1, _BLOCKS)
-    kept = [np.empty(0, np.int64)]
-    for at in range(0, len(fits), _COMPARED_AT_ONCE):
-        part = fits[at : at + _COMPARED_AT_ONCE]
-        least = np.minimum(blocks[i[part]], blocks[j[part]])
-        enough = least.sum(axis=1, dtype=np.int64) * (100 + percent) >= percent * (n[i[part]] + n[j[part]])
-        kept.append(part[enough | (least == 255).any(axis=1)])
-    return np.concatenate(kept)
+    odd = np.frombuffer(b"".join(rows["blocks"].to_pylist()), np.uint64).reshape(len(rows), -1)
+    differ = np.bitwise_count(odd[i[fits]] ^ odd[j[fits]]).sum(axis=1, dtype=np.int64)
+    return fits[differ * (100 + percent) <= (100 - percent) * (n[i[fits]] + n[j[fits]])]
 
 
 def _shared_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -237,11 +238,10 @@ def _meet_blocks(percent: int) -> Callable:
     return run
 
 
-def _across(postings: DataFrame, classes: DataFrame, percent: int, folder: str) -> DataFrame:
+def _across(postings: DataFrame, percent: int, folder: str) -> DataFrame:
     """Pairs ``(a, b)`` of classes of different groups that share one of their rarest n-grams."""
-    shared = postings.repartition("gram").sortWithinPartitions("gram").mapInArrow(_shared_grams, postings.schema)
-    met = stored(shared.join(classes.select("class", "blocks"), "class").repartition("gram").sortWithinPartitions("gram").mapInArrow(
-        _meet(percent), _MEETINGS), "meetings", folder)
+    meet = _meet(percent)
+    met = stored(postings.repartition("gram").sortWithinPartitions("gram").mapInArrow(lambda rows: meet(_shared_grams(rows)), _MEETINGS), "meetings", folder)
     blocks = met.where("gram is not null")
     other = blocks.select("gram", F.col("block").alias("other"), F.col("rows").alias("other_rows"))
     between = blocks.join(other, "gram").where("other >= block").select("rows", F.when(F.col("other") > F.col("block"), F.col("other_rows")).alias("other_rows"))
@@ -326,7 +326,7 @@ def _groups(docs: DataFrame, words: int, percent: int, folder: str) -> DataFrame
     texts = docs.select(F.xxhash64("text").alias("text_hash"), "text")
     rows = stored(docs.select("id", F.xxhash64("text").alias("text_hash"), "text").mapInArrow(
         _describe(words, percent, counts), f"id {docs.schema['id'].dataType.simpleString()}, text_hash bigint, n bigint, class binary, blocks binary, "
-        "rare array<bigint>, bands array<bigint>"), "rows", folder)
+        "odd binary, rare array<bigint>, bands array<bigint>"), "rows", folder)
     classes = stored(rows.where("class is not null").drop("id").dropDuplicates(["class"]), "classes", folder)
 
     banded = classes.select("class", F.posexplode("bands").alias("band", "low"))
@@ -337,9 +337,9 @@ def _groups(docs: DataFrame, words: int, percent: int, folder: str) -> DataFrame
 
     # Hashes stand for groups here: two groups with one hash would not be compared, which takes 64 equal bits.
     postings = classes.join(groups.withColumnRenamed("id", "class"), "class", "left").select(
-        "class", F.xxhash64(F.coalesce("component_id", "class")).alias("group"), "n", F.posexplode("rare").alias("place", "gram")).select(
-        "gram", "class", "group", "n", (F.col("n") - F.col("place")).alias("left"))
-    links = close.union(_verified(_across(postings, classes, percent, folder), classes, texts, words, percent, folder))
+        "class", F.xxhash64(F.coalesce("component_id", "class")).alias("group"), "n", "odd", F.posexplode("rare").alias("place", "gram")).select(
+        "gram", "class", "group", "n", (F.col("n") - F.col("place")).alias("left"), F.col("odd").alias("blocks"))
+    links = close.union(_verified(_across(postings, percent, folder), classes, texts, words, percent, folder))
 
     joined = rows.select("id", "n", "class").join(components(links, folder).toDF("class", "group"), "class", "left").withColumn(
         "group", F.coalesce("group", "class"))

@@ -99,3 +99,17 @@ def test_grams_of_one_group_are_dropped(monkeypatch, batch, block):
     mixed = {i for i in range(60) if len(set(groups[grams == grams[i]])) > 1}
     assert len(got) == len(set(got)) and mixed <= set(got)
     assert set(got) == mixed or block == 4
+
+
+def test_sets_that_differ_are_told_apart_by_few_bytes():
+    import numpy as np
+    import pyarrow as pa
+
+    draw = np.random.default_rng(3)
+    base = draw.integers(0, 1 << 63, 200, np.uint64)
+    sets = [base, np.append(base[10:], draw.integers(0, 1 << 63, 10, np.uint64)), draw.integers(0, 1 << 63, 200, np.uint64)]
+    odd = [jaccard_join._odd_blocks(x) for x in sets]
+    rows = pa.table({"n": [200] * 3, "left": [200] * 3, "group": [1, 2, 3], "blocks": pa.array(odd)})
+    i, j = np.array([0, 0, 1]), np.array([1, 2, 2])
+    assert {len(x) for x in odd} == {32}
+    assert jaccard_join._may_link(rows, i, j, 90).tolist() == [0]  # 190 of 210 n-grams are shared
