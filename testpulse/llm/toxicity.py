@@ -12,7 +12,6 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -137,13 +136,13 @@ def scores(model: Model) -> Callable[[Column], Column]:
     length like their worst sentence.
     """
 
-    @F.pandas_udf("score double, worst_sentence int")
-    def run(texts: pd.Series) -> pd.DataFrame:
-        rows = []
-        for text in texts:
-            by_sentence = model.sentence_scores(*sentence_words(text))
-            rows.append((document_score(by_sentence), int(by_sentence.argmax())))
-        return pd.DataFrame(rows, columns=["score", "worst_sentence"])
+    @F.arrow_udf("score double, worst_sentence int")
+    def run(texts: pa.Array) -> pa.Array:
+        found, worst = np.zeros(len(texts)), np.zeros(len(texts), np.int32)
+        for row, text in enumerate(texts):  # one at a time: a batch of long texts would fill the worker
+            by_sentence = model.sentence_scores(*sentence_words(text.as_py()))
+            found[row], worst[row] = document_score(by_sentence), by_sentence.argmax()
+        return pa.StructArray.from_arrays([pa.array(found), pa.array(worst)], ["score", "worst_sentence"])
 
     return run
 
