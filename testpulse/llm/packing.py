@@ -27,8 +27,8 @@ TOKEN_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # A space followed by white space or by the text's end, where tokens may span both.
 _ODD_SPACE = re.compile(r" (?=\s|$)")
 _WORD_START = re.compile(r" (?=\S)")
-# Words whose ids a worker remembers before it starts afresh (about 150 bytes each).
-_REMEMBERED_WORDS = 1_500_000
+# Words whose ids a task remembers before it starts afresh (about 150 bytes each).
+_REMEMBERED_WORDS = 400_000
 _ID_BYTES = 4
 
 
@@ -63,21 +63,21 @@ class WordTokens:
 
 
 @functools.lru_cache(maxsize=1)
-def _word_tokens(ranks: bytes) -> WordTokens:
-    """One per Python worker, which keeps it from task to task."""
+def _encoding(ranks: bytes):
+    """The tokenizer; a Python worker keeps it from task to task."""
     import tiktoken
 
     pairs = (line.split() for line in ranks.splitlines())
-    return WordTokens(tiktoken.Encoding(
-        "byte_bpe", pat_str=TOKEN_PATTERN, special_tokens={},
-        mergeable_ranks={base64.b64decode(token): int(rank) for token, rank in pairs}))
+    return tiktoken.Encoding("byte_bpe", pat_str=TOKEN_PATTERN, special_tokens={},
+                             mergeable_ranks={base64.b64decode(token): int(rank) for token, rank in pairs})
 
 
 def _tokenise(ranks: bytes, end_id: int):
     """A function for ``mapInArrow``: (id, text) batches to token rows numbered within the task."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, end = _word_tokens(ranks), np.array([end_id], "<u4").tobytes()
+        # Words are remembered for one task only: the worker goes on to others, which need the memory.
+        words, end = WordTokens(_encoding(ranks)), np.array([end_id], "<u4").tobytes()
         part, start = TaskContext.get().partitionId(), 0
         for batch in batches:
             for at in range(0, batch.num_rows, 500):

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 _TOKEN = re.compile(r"[^\W_]+|[.!?\n]")
 FEATURES = 1 << 18
-_REMEMBERED_WORDS = 300_000
+_REMEMBERED_WORDS = 100_000
 # Sentence scores up to this are those of ordinary sentences.
 HARMLESS = 0.02
 

@@ -2,7 +2,13 @@
 
 from __future__ import annotations
 
+import base64
+import gc
+import weakref
+from types import SimpleNamespace
+
 import numpy as np
+import pyarrow as pa
 
 from testpulse.llm import decontaminate, embedding_dedup, jaccard_join, licenses, packing, repeated_text, sharding, toxicity, url_filter
 from testpulse.llm.queries import tokenizer_file
@@ -216,3 +222,21 @@ def test_empty_tables_and_clashing_columns(spark):
         labels = table.selectExpr("doc_id", "1 toxic")
         assert toxicity.score_held_out(table, labels).count() == (9 if full else 0)
         assert repeated_text.remove_repeats(table).count() == (9 if full else 0)
+
+
+def test_packing_leaves_no_words_in_the_worker(monkeypatch):
+    """A worker that goes on to other tasks must not carry the words of those before."""
+    made = []
+
+    class Watched(packing.WordTokens):
+        def __init__(self, *args):
+            super().__init__(*args)
+            made.append(weakref.ref(self))
+
+    monkeypatch.setattr(packing, "WordTokens", Watched)
+    monkeypatch.setattr(packing, "TaskContext", SimpleNamespace(get=lambda: SimpleNamespace(partitionId=lambda: 0)))
+    ranks = b"".join(b"%s %d\n" % (base64.b64encode(bytes([i])), i) for i in range(256))
+    rows = pa.RecordBatch.from_arrays([pa.array([1]), pa.array(["ab ab"])], ["id", "text"])
+    assert [x["n_tokens"].to_pylist() for x in packing._tokenise(ranks, 0)([rows])] == [[6]]
+    gc.collect()
+    assert len(made) == 1 and made[0]() is None
