@@ -28,27 +28,53 @@ _NUMBER = re.compile(r"\d+(?:[.,]\d+)*")
 _CAPITALS = "".join(c for c in map(chr, range(1 << 16)) if c.isupper() and c.isalpha()) + "\U000104B0-\U000104D3\U0001E900-\U0001E921"
 # Capitalised words that don't start a sentence.
 _NAME = re.compile(rf"(?<=[^\W_][ ,;:])[{_CAPITALS}][^\W\d]*|(?<=[,;:] )[{_CAPITALS}][^\W\d]*")
-_UNIT = re.compile(r"(?<=0 )(?:mm|cm|m|km|mg|g|kg|ml|l|s|min|h|inches|feet|miles|pounds|ounces|"
+_UNIT = re.compile(r"(?<=0 )(?ai:mm|cm|m|km|mg|g|kg|ml|l|s|min|h|inches|feet|miles|pounds|ounces|"
                    r"metres|meters|grams|litres|liters|seconds|minutes|hours|days|weeks|years|dollars|euros)\b")
 # Letters of no living alphabet's words stand for a name and a unit, a zero for a number.
 _NAME_MARK, _UNIT_MARK, _NUMBER_MARK = "ʘ", "ǂ", "0"
 _MARKS = word_hashes([x.encode() for x in (_NAME_MARK, _UNIT_MARK, _NUMBER_MARK)])
 
 
-def template(text: str) -> list[str]:
-    """The text's words in lower case, with placeholders."""
-    return _TOKEN.findall(_UNIT.sub(_UNIT_MARK, _NUMBER.sub(_NUMBER_MARK, _NAME.sub(_NAME_MARK, text).lower())))
+def _marked(text: str) -> list[str]:
+    """The text's words as they are written, with placeholders."""
+    return _TOKEN.findall(_UNIT.sub(_UNIT_MARK, _NUMBER.sub(_NUMBER_MARK, _NAME.sub(_NAME_MARK, text))))
+
+
+class _Numbers(dict):
+    """A number for each word, in the order in which they come up."""
+
+    def __missing__(self, word: str) -> int:
+        self[word] = number = len(self)
+        return number
+
+
+def _numbered(texts: list[str]) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+    """The words of each text by number; by number, the hash of each word in lower case and whether it has a capital."""
+    numbers = _Numbers()
+    found = [np.fromiter(map(numbers.__getitem__, _marked(text)), np.int32) for text in texts]
+    return (found, word_hashes([x.lower().encode() for x in numbers]),
+            np.fromiter((x[0].isupper() for x in numbers), bool, len(numbers)))
+
+
+def _may_match(numbered: list[np.ndarray], hash_of: np.ndarray, capital: np.ndarray, lengths: list[int], listed: np.ndarray) -> np.ndarray:
+    """Positions of the texts with a window that may be listed, found in all texts at once."""
+    numbers, ends = np.concatenate(numbered), np.cumsum([len(x) for x in numbered])
+    plain = hash_of[numbers]
+    at = [np.flatnonzero(bloom.may_contain(listed, run_hashes(values, width)))
+          for values in (plain, np.where(capital[numbers], _MARKS[0], plain)) for width in lengths]
+    return np.unique(np.searchsorted(ends, np.concatenate(at), "right"))
 
 
 def _windows(words: int, lengths: list[int], listed: np.ndarray | None, verbatim: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (whole.slice(at, 1000) for whole in batches for at in range(0, whole.num_rows, 1000)):
             ids, hashes, places, slots, totals, initials, exacts = [], [], [], [], [], [], []
-            for row, text in enumerate(batch.column(1)):
-                text = (text.as_py() or "").replace("İ", "I")  # its lower case would be two characters
-                plain = word_hashes([x.encode() for x in template(text)])
-                real = _TOKEN.findall(text)
-                first = np.fromiter((x[0].isupper() for x in real), bool, len(real)) & ~np.isin(plain, _MARKS)
+            # The lower case of the first would be two characters; that of the second is an ASCII letter.
+            texts = [(text or "").replace("İ", "I").replace("\u212A", "K") for text in batch.column(1).to_pylist()]
+            numbered, hash_of, capital = _numbered(texts)
+            every = listed is None or verbatim
+            for row in range(len(texts)) if every else _may_match(numbered, hash_of, capital, lengths, listed).tolist():
+                text, plain, first, real = texts[row], hash_of[numbered[row]], capital[numbered[row]], None
                 before = np.r_[0, np.cumsum(first)]
 
                 def keep(at: int, window: int, total: int, values: list, initial: bool = False, exact: bool = False) -> None:
@@ -74,11 +100,14 @@ def _windows(words: int, lengths: list[int], listed: np.ndarray | None, verbatim
                             good &= before[width:] > before[:-width]
                         if listed is not None:
                             good &= bloom.may_contain(listed, found)
+                        if good.any():
+                            real = real or _TOKEN.findall(text)
                         for at in np.flatnonzero(good).tolist():
                             keep(at, found[at], total, [real[i].lower() if literal[i] == literal[i + 1] else None for i in range(at, at + width)],
                                  initial=values is not plain)
                     # A text of hardly anything but values is only known by the values themselves.
                     if verbatim if listed is not None else not total:
+                        real = real or _TOKEN.findall(text)
                         marked = np.isin(plain, _MARKS)
                         exact = plain.copy()
                         exact[marked] = word_hashes([real[i].lower().encode() for i in np.flatnonzero(marked)])

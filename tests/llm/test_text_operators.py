@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 
 from testpulse.llm import decontaminate, embedding_dedup, jaccard_join, licenses, packing, repeated_text, sharding, toxicity, url_filter
+from testpulse.llm.hashing import word_hashes
 from testpulse.llm.queries import tokenizer_file
 
 DOCS = "doc_id bigint, text string"
@@ -224,6 +225,16 @@ def test_empty_tables_and_clashing_columns(spark):
         assert repeated_text.remove_repeats(table).count() == (9 if full else 0)
 
 
+def test_windows_hash_each_distinct_word_once(monkeypatch):
+    """Documents share most of their words, so the hashing must not grow with the text."""
+    hashed = []
+    monkeypatch.setattr(decontaminate, "word_hashes", lambda words: hashed.append(len(words)) or word_hashes(words))
+    texts = pa.RecordBatch.from_arrays([pa.array([1, 2, 3, 4]), pa.array([WORDS, f"{WORDS} {WORDS}", None, "In 5 Kg of Flour"])], ["id", "text"])
+    found = pa.Table.from_batches(decontaminate._windows(8, [8], np.full(1 << 20, -1).view(np.uint64), False)([texts]))
+    assert found["id"].to_pylist().count(2) == 2 * len(WORDS.split()) * 2 - 7
+    assert sum(hashed) < 12
+
+
 def test_packing_leaves_no_words_in_the_worker(monkeypatch):
     """A worker that goes on to other tasks must not carry the words of those before."""
     made = []
