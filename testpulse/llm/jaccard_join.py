@@ -32,6 +32,7 @@ _LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 # N-grams are counted in so many hashed cells; the counts only decide which n-grams come first.
 _CELLS = 1 << 18
 _BANDS, _BAND_ROWS = 4, 3
+_LEADER_PASSES = 2
 _BLOCK_ROWS = 2000
 _PAIRS_AT_ONCE = 1 << 19
 _BLOCKS = 256
@@ -318,6 +319,26 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_column
             F.col("id").alias(id_column), F.col("n").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id")), "groups")
 
 
+def _close_copies(classes: DataFrame, texts: DataFrame, words: int, percent: int, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Links of classes to leaders that share a min-hash band with them, and the groups that these form.
+
+    Copies of one text can be close to it, but too far from each other. So every band draws a leader of its own, and
+    what its leaders missed meets new ones in the next pass. A pass compares a class with at most one leader a band.
+    """
+    banded = classes.select("class", F.posexplode("bands").alias("band", "low"))
+    close, groups = None, None
+    for turn in range(_LEADER_PASSES):
+        members = banded.withColumn("group", F.col("class")) if groups is None else banded.join(
+            groups.toDF("class", "group"), "class", "left").withColumn("group", F.coalesce("group", "class"))
+        drawn = F.min(F.struct(F.xxhash64("class", "band", F.lit(turn)), "class", "group"))
+        leaders = members.groupBy("band", "low").agg(drawn.alias("leader"), F.count("*").alias("m")).where("m > 1")
+        found = _verified(members.join(leaders, ["band", "low"]).where("group <> leader.group").select(
+            F.col("class").alias("a"), F.col("leader.class").alias("b")), classes, texts, words, percent, folder)
+        close = found if close is None else close.union(found)
+        groups = stored(components(close, folder), "groups", folder)
+    return close, groups
+
+
 def _groups(docs: DataFrame, words: int, percent: int, folder: str) -> DataFrame:
     counted = docs.select("text").mapInArrow(_count_cells(words), "cell bigint, n bigint").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros(_CELLS, np.int64)
@@ -329,11 +350,7 @@ def _groups(docs: DataFrame, words: int, percent: int, folder: str) -> DataFrame
         "odd binary, rare array<bigint>, bands array<bigint>"), "rows", folder)
     classes = stored(rows.where("class is not null").drop("id").dropDuplicates(["class"]), "classes", folder)
 
-    banded = classes.select("class", F.posexplode("bands").alias("band", "low"))
-    leaders = banded.groupBy("band", "low").agg(F.min("class").alias("leader"), F.count("*").alias("m")).where("m > 1")
-    close = _verified(banded.join(leaders, ["band", "low"]).select(F.col("class").alias("a"), F.col("leader").alias("b")),
-                      classes, texts, words, percent, folder)
-    groups = stored(components(close, folder), "groups", folder)
+    close, groups = _close_copies(classes, texts, words, percent, folder)
 
     # Hashes stand for groups here: two groups with one hash would not be compared, which takes 64 equal bits.
     postings = classes.join(groups.withColumnRenamed("id", "class"), "class", "left").select(

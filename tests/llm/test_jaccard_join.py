@@ -113,3 +113,25 @@ def test_sets_that_differ_are_told_apart_by_few_bytes():
     i, j = np.array([0, 0, 1]), np.array([1, 2, 2])
     assert {len(x) for x in odd} == {32}
     assert jaccard_join._may_link(rows, i, j, 90).tolist() == [0]  # 190 of 210 n-grams are shared
+
+
+def test_links_of_a_large_group_stay_few(spark, monkeypatch):
+    """Made-up copies of one text, half of them too far from each other: links grow with the copies, not their square."""
+    draw, rows = random.Random(5), []
+    for i in range(120):
+        words = [f"w{k}" for k in range(200)]
+        for k in range(1 + i % 2):
+            words[draw.randrange(3, 197)] = f"new{i}x{k}"
+        rows.append((i, " ".join(words), 1))
+    sizes, stored = {}, jaccard_join.stored
+
+    def counted(df, name, *args):
+        table = stored(df, name, *args)
+        sizes[name] = sizes.get(name, 0) + (table.count() if name in ("similar", "meetings") else 0)
+        return table
+
+    monkeypatch.setattr(jaccard_join, "stored", counted)
+    got = jaccard_join.similar_groups(spark.createDataFrame(rows, DOCS), 3, 90).collect()
+    assert {(r.doc_id, r.component_id) for r in got} == {(i, 0) for i in range(120)}
+    assert sizes["similar"] < 8 * 120, sizes
+    assert sizes["meetings"] < 8 * 120, sizes
