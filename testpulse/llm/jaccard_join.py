@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from testpulse.llm import bloom
+from testpulse.llm import bloom, workers
 from testpulse.llm.components import components
 from testpulse.llm.hashing import mix, run_hashes, word_hashes
 from testpulse.llm.tables import scratch_folder, stored
@@ -242,7 +242,7 @@ def _meet_blocks(percent: int) -> Callable:
 def _across(postings: DataFrame, percent: int, folder: str) -> DataFrame:
     """Pairs ``(a, b)`` of classes of different groups that share one of their rarest n-grams."""
     meet = _meet(percent)
-    met = stored(postings.repartition("gram").sortWithinPartitions("gram").mapInArrow(lambda rows: meet(_shared_grams(rows)), _MEETINGS), "meetings", folder)
+    met = stored(postings.repartition("gram").sortWithinPartitions("gram").mapInArrow(workers.tidy(lambda rows: meet(_shared_grams(rows))), _MEETINGS), "meetings", folder)
     blocks = met.where("gram is not null")
     other = blocks.select("gram", F.col("block").alias("other"), F.col("rows").alias("other_rows"))
     between = blocks.join(other, "gram").where("other >= block").select("rows", F.when(F.col("other") > F.col("block"), F.col("other_rows")).alias("other_rows"))
@@ -299,7 +299,7 @@ def _verified(pairs: DataFrame, classes: DataFrame, texts: DataFrame, words: int
                                           F.col("text_hash").alias(f"hash_{side}")), side)
     pairs = stored(pairs.mapInArrow(_bounded(percent), "a binary, b binary, hash_a bigint, hash_b bigint"), "pairs", folder)
     wanted = bloom.build(pairs.select("hash_a").union(pairs.select("hash_b")))
-    sets = stored(texts.mapInArrow(_sets(words, wanted), "class binary, grams binary").dropDuplicates(["class"]), "sets", folder)
+    sets = stored(texts.mapInArrow(workers.tidy(_sets(words, wanted)), "class binary, grams binary").dropDuplicates(["class"]), "sets", folder)
     return stored(pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b").select("a", "b", "x", "y").mapInArrow(
         _similar(percent), "a binary, b binary"), "similar", folder)
 
@@ -340,13 +340,13 @@ def _close_copies(classes: DataFrame, texts: DataFrame, words: int, percent: int
 
 
 def _groups(docs: DataFrame, words: int, percent: int, folder: str) -> DataFrame:
-    counted = docs.select("text").mapInArrow(_count_cells(words), "cell bigint, n bigint").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    counted = docs.select("text").mapInArrow(workers.tidy(_count_cells(words)), "cell bigint, n bigint").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros(_CELLS, np.int64)
     counts[counted["cell"].to_numpy()] = counted["n"].to_numpy()
 
     texts = docs.select(F.xxhash64("text").alias("text_hash"), "text")
     rows = stored(docs.select("id", F.xxhash64("text").alias("text_hash"), "text").mapInArrow(
-        _describe(words, percent, counts), f"id {docs.schema['id'].dataType.simpleString()}, text_hash bigint, n bigint, class binary, blocks binary, "
+        workers.tidy(_describe(words, percent, counts)), f"id {docs.schema['id'].dataType.simpleString()}, text_hash bigint, n bigint, class binary, blocks binary, "
         "odd binary, rare array<bigint>, bands array<bigint>"), "rows", folder)
     classes = stored(rows.where("class is not null").drop("id").dropDuplicates(["class"]), "classes", folder)
 

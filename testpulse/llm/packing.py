@@ -20,6 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from testpulse.llm import workers
 from testpulse.llm.tables import stored
 
 # How byte-level BPE cuts a text before merging (contractions, letters, digits, other signs, space).
@@ -113,7 +114,7 @@ def pack(docs: DataFrame, tokenizer_file: str, window: int = 1024, end_id: int =
     id_type = docs.schema[id_column].dataType.simpleString()
     tokens = stored(
         docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).mapInArrow(
-            _tokenise(ranks, end_id),
+            workers.tidy(_tokenise(ranks, end_id)),
             f"id {id_type}, part int, start bigint, n_tokens bigint, tokens binary"),
         "tokens")
     # One row per task, so the running total fits one task and the result fits every executor.

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from testpulse.llm import bloom
+from testpulse.llm import bloom, workers
 from testpulse.llm.hashing import byte_values, run_hashes
 from testpulse.llm.tables import stored
 
@@ -99,6 +99,7 @@ def suffix_ranks(data: np.ndarray, width: int) -> np.ndarray:
         rank = (rank << np.uint64(8)) | padded[i : i + n]
     order, size = np.argsort(rank, kind="stable"), 8
     new = np.r_[True, np.diff(rank[order]) != 0]
+    del padded, rank  # the ranks by eight bytes are all that the loop needs
     ranks = np.empty(n, np.int64)
     ranks[order] = np.maximum.accumulate(np.where(new, np.arange(n), 0)) + 1
     while size < width:
@@ -111,7 +112,6 @@ def suffix_ranks(data: np.ndarray, width: int) -> np.ndarray:
         suffix, after = suffix[again], after[again]
         order[ties] = suffix
         new[ties] |= np.r_[True, np.diff(after) != 0] if len(ties) else False
-        ranks = ranks.copy()
         ranks[order] = np.maximum.accumulate(np.where(new, np.arange(n), 0)) + 1
         size += step
     return ranks
@@ -232,17 +232,17 @@ def remove_repeats(docs: DataFrame, width: int = 100) -> DataFrame:
     if width < _GRAM:
         raise ValueError(f"width must be at least {_GRAM}")
     data = F.col("text").cast("binary")
-    counts = docs.select(data).mapInArrow(_count_anchors(width), "gram bigint, n bigint")
+    counts = docs.select(data).mapInArrow(workers.tidy(_count_anchors(width)), "gram bigint, n bigint")
     repeated = bloom.build(counts.groupBy("gram").agg(F.sum("n").alias("n")).where("n > 1").select("gram"))
     order = F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST))
     found = stored(docs.select(order.alias("doc"), data.alias("data")).mapInArrow(
-        _surroundings(width, repeated),
+        workers.tidy(_surroundings(width, repeated)),
         "gram bigint, doc bigint, text_hash bigint, begin bigint, end bigint, around binary"), "surroundings")
     order_of_runs = ["gram", "doc", "text_hash", "begin"]
     # Ranges, unlike hashes, spread the rows of a frequent anchor over many tasks.
     compared = stored(found.where("gram is not null").select(*order_of_runs, "around").repartitionByRange(
         *order_of_runs).sortWithinPartitions(*order_of_runs).mapInArrow(
-        _compare(width), "doc bigint, text_hash bigint, begin bigint, end bigint, string binary"), "compared")
+        workers.tidy(_compare(width)), "doc bigint, text_hash bigint, begin bigint, end bigint, string binary"), "compared")
     span = ["doc", "text_hash", "begin", "end"]
     spans = found.where("gram is null").select(span).union(compared.where("string is null").select(span)).union(
         _later_across_runs(compared.where("string is not null"))).groupBy("doc", "text_hash").agg(
@@ -253,6 +253,6 @@ def remove_repeats(docs: DataFrame, width: int = 100) -> DataFrame:
                           F.coalesce(data, F.lit(b"")).alias("data")).withColumn(
         "text_hash", F.shiftrightunsigned(F.xxhash64("data"), 1))
     joined = keyed.join(spans, ["doc", "text_hash"], "left").select("row", "data", "spans")
-    return joined.mapInArrow(_cut, T.StructType([
+    return joined.mapInArrow(workers.tidy(_cut), T.StructType([
         T.StructField("row", joined.schema["row"].dataType), *[T.StructField(c, T.LongType()) for c in results[:3]],
         *[T.StructField(c, T.StringType()) for c in results[3:]]])).select("row.*", *results)
