@@ -7,8 +7,11 @@ an exact join. It is therefore always safe to send to all executors.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_BLOCKS = 1 << 20  # 8 MB
@@ -40,3 +43,14 @@ def may_contain(words: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """Which of the unsigned 64-bit ``keys`` may be in the filter; never false for one that is."""
     bits = _bits(keys)
     return (words[(keys >> np.uint64(20)) & np.uint64(len(words) - 1)] & bits) == bits
+
+
+def contains(keys: DataFrame) -> Callable[[Column], Column]:
+    """A function that tells of a column of 64-bit hashes which may be in the only column of ``keys``."""
+    words = build(keys)
+
+    @F.arrow_udf("boolean")
+    def run(hashes: pa.Array) -> pa.Array:
+        return pa.array(may_contain(words, hashes.to_numpy(zero_copy_only=False).view(np.uint64)))
+
+    return run

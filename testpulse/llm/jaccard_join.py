@@ -293,9 +293,12 @@ def _similar(percent: int) -> Callable:
 
 def _verified(pairs: DataFrame, classes: DataFrame, texts: DataFrame, words: int, percent: int, folder: str) -> DataFrame:
     """The pairs of classes whose full sets are similar enough."""
-    pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a <> b").distinct()
+    pairs = stored(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a <> b").distinct(), "candidates", folder)
+    # Most classes are in no pair. They go before counts by block are sent around.
+    paired = bloom.contains(pairs.select(F.xxhash64("a")).union(pairs.select(F.xxhash64("b"))))
+    described = stored(classes.select("class", "n", "blocks", "text_hash").where(paired(F.xxhash64("class"))), "paired", folder)
     for side in ("a", "b"):
-        pairs = pairs.join(classes.select(F.col("class").alias(side), F.col("n").alias(f"n_{side}"), F.col("blocks").alias(f"blocks_{side}"),
+        pairs = pairs.join(described.select(F.col("class").alias(side), F.col("n").alias(f"n_{side}"), F.col("blocks").alias(f"blocks_{side}"),
                                           F.col("text_hash").alias(f"hash_{side}")), side)
     pairs = stored(pairs.mapInArrow(_bounded(percent), "a binary, b binary, hash_a bigint, hash_b bigint"), "pairs", folder)
     wanted = bloom.build(pairs.select("hash_a").union(pairs.select("hash_b")))
@@ -326,12 +329,15 @@ def _close_copies(classes: DataFrame, texts: DataFrame, words: int, percent: int
     what its leaders missed meets new ones in the next pass. A pass compares a class with at most one leader a band.
     """
     banded = classes.select("class", F.posexplode("bands").alias("band", "low"))
+    # Most bands are one class's own. They go first, so that the passes send only the others around.
+    shared = banded.groupBy("band", "low").count().where("count > 1").select("band", "low")
+    banded = stored(banded.join(shared, ["band", "low"]), "bands", folder)
     close, groups = None, None
     for turn in range(_LEADER_PASSES):
         members = banded.withColumn("group", F.col("class")) if groups is None else banded.join(
             groups.toDF("class", "group"), "class", "left").withColumn("group", F.coalesce("group", "class"))
         drawn = F.min(F.struct(F.xxhash64("class", "band", F.lit(turn)), "class", "group"))
-        leaders = members.groupBy("band", "low").agg(drawn.alias("leader"), F.count("*").alias("m")).where("m > 1")
+        leaders = members.groupBy("band", "low").agg(drawn.alias("leader"))
         found = _verified(members.join(leaders, ["band", "low"]).where("group <> leader.group").select(
             F.col("class").alias("a"), F.col("leader.class").alias("b")), classes, texts, words, percent, folder)
         close = found if close is None else close.union(found)
@@ -339,6 +345,13 @@ def _close_copies(classes: DataFrame, texts: DataFrame, words: int, percent: int
     return close, groups
 
 
+def _distinct_classes(rows: DataFrame) -> DataFrame:
+    """One row of each class; only rows whose class may come again are sent around."""
+    key = F.xxhash64("class")
+    again = bloom.contains(rows.groupBy(key.alias("key")).count().where("count > 1").select("key"))(key)
+    return rows.where(again).dropDuplicates(["class"]).union(rows.where(~again))
+
+
 def _groups(docs: DataFrame, words: int, percent: int, folder: str) -> DataFrame:
     counted = docs.select("text").mapInArrow(workers.tidy(_count_cells(words)), "cell bigint, n bigint").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros(_CELLS, np.int64)
@@ -348,12 +361,15 @@ def _groups(docs: DataFrame, words: int, percent: int, folder: str) -> DataFrame
     rows = stored(docs.select("id", F.xxhash64("text").alias("text_hash"), "text").mapInArrow(
         workers.tidy(_describe(words, percent, counts)), f"id {docs.schema['id'].dataType.simpleString()}, text_hash bigint, n bigint, class binary, blocks binary, "
         "odd binary, rare array<bigint>, bands array<bigint>"), "rows", folder)
-    classes = stored(rows.where("class is not null").drop("id").dropDuplicates(["class"]), "classes", folder)
+    classes = stored(_distinct_classes(rows.where("class is not null").drop("id")), "classes", folder)
 
     close, groups = _close_copies(classes, texts, words, percent, folder)
 
     # Hashes stand for groups here: two groups with one hash would not be compared, which takes 64 equal bits.
-    postings = classes.join(groups.withColumnRenamed("id", "class"), "class", "left").select(
+    grouped = bloom.contains(groups.select(F.xxhash64("id")))(F.xxhash64("class"))
+    placed = classes.where(grouped).join(groups.withColumnRenamed("id", "class"), "class", "left").unionByName(
+        classes.where(~grouped), allowMissingColumns=True)
+    postings = placed.select(
         "class", F.xxhash64(F.coalesce("component_id", "class")).alias("group"), "n", "odd", F.posexplode("rare").alias("place", "gram")).select(
         "gram", "class", "group", "n", (F.col("n") - F.col("place")).alias("left"), F.col("odd").alias("blocks"))
     links = close.union(_verified(_across(postings, percent, folder), classes, texts, words, percent, folder))

@@ -135,3 +135,20 @@ def test_links_of_a_large_group_stay_few(spark, monkeypatch):
     assert {(r.doc_id, r.component_id) for r in got} == {(i, 0) for i in range(120)}
     assert sizes["similar"] < 8 * 120, sizes
     assert sizes["meetings"] < 8 * 120, sizes
+
+
+def test_texts_without_a_partner_are_not_sent_around(spark, monkeypatch):
+    """Made-up texts that share nothing, and two near copies: only those two are looked up for pairs."""
+    rows = [(i, " ".join(f"w{i}x{k}" for k in range(60)), 1) for i in range(150)]
+    rows.append((150, rows[7][1] + " end", 1))
+    sizes, stored = {}, jaccard_join.stored
+
+    def counted(df, name, *args):
+        table = stored(df, name, *args)
+        sizes.setdefault(name, []).append(table.count() if name in ("bands", "paired") else 0)
+        return table
+
+    monkeypatch.setattr(jaccard_join, "stored", counted)
+    got = jaccard_join.similar_groups(spark.createDataFrame(rows, DOCS), 3, 90).collect()
+    assert {(r.doc_id, r.component_id) for r in got} == {(i, 7 if i == 150 else i) for i in range(151)}
+    assert 0 < sum(sizes["bands"]) <= 8 and max(sizes["paired"]) <= 4, sizes
